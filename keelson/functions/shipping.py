@@ -1,0 +1,17 @@
+"""Shipping Python task code to executors.
+
+Functions run by ``applyInPandas`` or Pandas UDFs are pickled on the driver.
+Registering their module for pickling by value sends the code itself, so
+executors need not have this package installed (``--py-files`` or an
+installed wheel work as well, and then this is a no-op in effect).
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_by_value(module_name: str) -> None:
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
