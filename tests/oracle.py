@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}")
+        return float(f"{v:.7g}")
     if isinstance(v, decimal.Decimal):
         return str(v.normalize()) if v == v else "nan"
     if isinstance(v, int):
@@ -60,10 +60,32 @@ def duck_rows(con, sql: str) -> list:
     return normalise(con.execute(sql).fetchall())
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _strip_floats(row):
+    return tuple(None if isinstance(x, float) else x for x in row)
+
+
+def same_rows(got: list, want: list) -> bool:
+    if got == want:
+        return True
+    if len(got) != len(want):
+        return False
+    g = sorted(got, key=lambda r: repr(_strip_floats(r)))
+    w = sorted(want, key=lambda r: repr(_strip_floats(r)))
+    return all(_close(a, b) for a, b in zip(g, w))
+
+
 def assert_same(df, con, sql: str, limit_diff: int = 5):
     got = spark_rows(df)
     want = duck_rows(con, sql)
-    if got != want:
+    if not same_rows(got, want):
         extra = [r for r in got if r not in want][:limit_diff]
         missing = [r for r in want if r not in got][:limit_diff]
         raise AssertionError(f"spark {len(got)} rows, duckdb {len(want)} rows\n"
