@@ -68,3 +68,18 @@ def profile(df: DataFrame, approximate: bool = False) -> DataFrame:
                      for i, f in enumerate(df.schema.fields)])
     return one.select(F.col("_rows").alias("rows"), F.explode(rows).alias("p")).select(
         "p.ordinal", "p.column_name", "rows", "p.nulls", "p.distinct_values", "p.min_value", "p.max_value")
+
+
+def same_multiset(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two tables hold the same rows, each as often, in one shuffle.
+
+    Rows are tagged +1 (left) and -1 (right) and summed per whole row; the
+    tables are equal as multisets when no sum is non-zero. Partial
+    aggregation runs before the shuffle, so repeated rows travel once per
+    partition. Columns are matched by name.
+    """
+    cols = left.columns
+    tagged = (left.select(*cols, F.lit(1).alias("_tag"))
+              .unionByName(right.select(*cols, F.lit(-1).alias("_tag"))))
+    off = tagged.groupBy(*cols).agg(F.sum("_tag").alias("_n")).filter(F.col("_n") != 0)
+    return off.isEmpty()
