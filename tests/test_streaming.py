@@ -231,3 +231,24 @@ def test_access_report_keeps_second_run_out(spark, tmp_path):
     (root / "run.lock").write_text("")
     with pytest.raises(access_report.RunInProgress):
         access_report.access_hourly_report(spark, data, root=str(root))
+
+
+def test_stream_rate_limit_passes_earliest_events(spark, tmp_path):
+    from keelson.streaming import limits
+
+    data = str(tmp_path / "data")
+    first = [(t(5, 12, 0, s), "gw", "sshd", "auth", 6, f"m{s}") for s in (3, 5, 7, 9)]
+    first += [(t(5, 12, 0, 40), "gw", None, "auth", 6, "no program"), (t(5, 12, 0, 41), "gw", None, "auth", 6, "x")]
+    later = [(t(5, 12, 0, 1), "gw", "sshd", "auth", 6, "late early"),
+             (t(5, 12, 0, 41), "gw", None, "auth", 6, "x"),
+             (t(5, 15, 0, 0), "db", "pg", "daemon", 5, "far later")]
+    land(spark, f"{data}/syslog.parquet", [first, later], SYSLOG_SCHEMA)
+    root = str(tmp_path / "limit")
+    got = {(r["host"], r["program"], r["window_start"]): tuple(r)[3:]
+           for r in limits.stream_rate_limit(spark, data, burst=2, root=root).collect()}
+    assert got == {("gw", "sshd", t(5, 12, 0, 0)): (5, 2, 3), ("gw", None, t(5, 12, 0, 30)): (3, 2, 1),
+                   ("db", "pg", t(5, 15, 0, 0)): (1, 1, 0)}
+    stored = spark.read.parquet(f"{root}/passed").select("program", "message").unionByName(
+        spark.read.parquet(f"{root}/passed_tail").select("program", "message"))
+    passed = stored.filter("program = 'sshd'").select("message").collect()
+    assert sorted(r[0] for r in passed) == ["late early", "m3"]
