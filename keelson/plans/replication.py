@@ -8,6 +8,8 @@ stopped run resumes and a replayed batch changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from keelson.operators.changes import (apply_changes, distinct_changes, events_w
                                        key_events, tables_like)
 from keelson.operators.runs import consecutive_runs, gaps_between
 from keelson.session import run_dir
-from keelson.sources.store import committed, list_children, read_json, write_json, write_parquet
+from keelson.sources.store import exists, list_children, read_json, write_json, write_parquet
 from keelson.sources.tables import read_table
 
 SALES_COLUMNS = ["sales_id", "good_id", "sales_qty", "sold_at"]
@@ -46,38 +48,46 @@ def applied_positions(batch: DataFrame) -> dict[str, tuple[int, int]]:
 class VersionedState:
     """A keyed table kept as numbered, never overwritten versions.
 
-    ``<root>/v<n>/data`` holds the table and ``<root>/v<n>/applied.json`` the
-    last applied seq per publisher; a version counts once that file exists,
-    and it is written after the data, so a crash mid-write leaves the
-    previous version current.
+    ``<root>/v<n>/`` holds the table in a data folder and ``applied.json``
+    with the last applied seq per publisher and the data folder's name. A
+    version counts once that file exists; it is written after the data, so
+    a crash mid-write leaves the previous version current. A version
+    written again after such a crash goes to a new data folder beside the
+    unfinished one, which is left as it is.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _meta(self, version: int):
+        return read_json(self.spark, f"{self.root}/v{version:08d}/applied.json")
+
     def versions(self) -> list[int]:
         out = []
         for name in list_children(self.spark, self.root):
-            if name.startswith("v") and name[1:].isdigit():
-                if read_json(self.spark, f"{self.root}/{name}/applied.json") is not None:
-                    out.append(int(name[1:]))
+            if name.startswith("v") and name[1:].isdigit() and self._meta(int(name[1:])) is not None:
+                out.append(int(name[1:]))
         return sorted(out)
 
+    def is_committed(self, version: int) -> bool:
+        return self._meta(version) is not None
+
     def current(self) -> tuple[int, DataFrame | None, dict[str, int]]:
         vs = self.versions()
         if not vs:
             return 0, None, {}
         v = vs[-1]
-        data = self.spark.read.parquet(f"{self.root}/v{v:08d}/data")
-        return v, data, read_json(self.spark, f"{self.root}/v{v:08d}/applied.json")
+        meta = self._meta(v)
+        data = self.spark.read.parquet(f"{self.root}/v{v:08d}/{meta['data']}")
+        return v, data, meta["applied"]
 
     def commit(self, version: int, data: DataFrame, applied: dict[str, int]) -> DataFrame:
         path = f"{self.root}/v{version:08d}"
-        if not committed(self.spark, f"{path}/data"):
-            write_parquet(data, f"{path}/data", mode="overwrite")
-        write_json(self.spark, f"{path}/applied.json", applied)
-        return self.spark.read.parquet(f"{path}/data")
+        name = "data" if not exists(self.spark, f"{path}/data") else f"data-{uuid.uuid4().hex[:12]}"
+        write_parquet(data, f"{path}/{name}")
+        write_json(self.spark, f"{path}/applied.json", {"applied": applied, "data": name})
+        return self.spark.read.parquet(f"{path}/{name}")
 
 
 def new_changes(batch: DataFrame, applied: dict[str, int]) -> tuple[DataFrame | None, dict[str, int]]:

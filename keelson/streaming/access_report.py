@@ -10,8 +10,9 @@ Every micro-batch stores, under its batch id:
   error count, and hits per client, URL and status;
 * ``errors``: the batch's 4xx/5xx request lines.
 
-A batch replayed after a stop overwrites its own folders, so nothing is
-counted twice or lost. When a run ends, its report (over its own batches)
+Each run writes its batches below its own run id, so nothing written by an
+earlier run is replaced; a batch counts once, from its first complete
+attempt, so a batch replayed after a stop is neither lost nor counted twice. When a run ends, its report (over its own batches)
 and its error lines are written under its run id; the returned report
 combines the partials of every batch so far. Combining sums counts and
 takes min/max times, then ranks clients and URLs: per-client totals are
@@ -71,6 +72,18 @@ class RunLock:
             self.held = False
 
 
+def complete(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/partials/_SUCCESS") and exists(spark, f"{folder}/errors/_SUCCESS")
+
+
+def first_complete(spark: SparkSession, batch_folder: str) -> str | None:
+    """The earliest run's complete attempt at a batch (all attempts hold the same lines)."""
+    for attempt in list_children(spark, batch_folder):
+        if complete(spark, f"{batch_folder}/{attempt}"):
+            return f"{batch_folder}/{attempt}"
+    return None
+
+
 def batch_partials(parsed: DataFrame) -> DataFrame:
     """One batch's share of every report section."""
     ok = well_formed(parsed)
@@ -117,21 +130,22 @@ def access_hourly_report(spark: SparkSession, data_dir: str, root: str | None =
         batches: list[int] = []
 
         def each_batch(batch: DataFrame, batch_id: int) -> None:
-            parsed = access_fields(batch).persist()
-            folder = f"{root}/batches/{batch_id:010d}"
-            write_parquet(batch_partials(parsed), f"{folder}/partials", mode="overwrite")
-            write_parquet(error_requests_of(parsed), f"{folder}/errors", mode="overwrite")
-            parsed.unpersist()
+            folder = f"{root}/batches/{batch_id:010d}/{run_id}"
+            if not complete(spark, folder):
+                parsed = access_fields(batch).persist()
+                write_parquet(batch_partials(parsed), f"{folder}/partials")
+                write_parquet(error_requests_of(parsed), f"{folder}/errors")
+                parsed.unpersist()
             batches.append(batch_id)
 
         run_to_end(lines.writeStream.foreachBatch(each_batch), f"{root}/checkpoint")
         run_folder = f"{root}/runs/{run_id}"
-        mine = [f"{root}/batches/{b:010d}" for b in sorted(set(batches))]
+        mine = [f"{root}/batches/{b:010d}/{run_id}" for b in sorted(set(batches))]
         if mine:
             write_parquet(combine(spark.read.parquet(*[f"{m}/partials" for m in mine]), k), f"{run_folder}/report")
             write_parquet(spark.read.parquet(*[f"{m}/errors" for m in mine]), f"{run_folder}/errors")
-    done = [f"{root}/batches/{b}/partials" for b in list_children(spark, f"{root}/batches")
-            if exists(spark, f"{root}/batches/{b}/partials/_SUCCESS")]
+    done = [f"{f}/partials" for f in (first_complete(spark, f"{root}/batches/{b}")
+                                      for b in list_children(spark, f"{root}/batches")) if f]
     if not done:
         return spark.createDataFrame([], "section string, item string, hits bigint, first_ts timestamp, "
                                          "last_ts timestamp")

@@ -62,3 +62,25 @@ def test_export_and_restore_round_trip(spark, tmp_path):
     shape = {r["table_name"]: tuple(r)[1:] for r in
              storage.restore_tables(spark, data, ["row_changes"], schema_only=True, export_root=export).collect()}
     assert shape == {"row_changes": (0, 2_510, True, False)}
+
+
+def test_range_backfill_resumes_without_loss_or_repeats(spark, data_root, tmp_path):
+    import os
+
+    import pytest
+
+    from keelson.operators.layout import RangeCopy
+    from keelson.plans import segments
+
+    data = os.path.join(data_root, "odd")
+    source = segments.segments(spark, data)
+    root = str(tmp_path / "backfill")
+    copy = RangeCopy(spark, root, size=500, group=2)
+    with pytest.raises(InterruptedError):
+        copy.run(source, "flight_id", stop_after=1)
+    partial = copy.read().count()
+    assert 0 < partial < source.count()
+    copy.run(source, "flight_id")
+    assert same_multiset(copy.read().drop("range_id"), source)
+    report = segments.segments_backfill_ranges(spark, data, size=500, root=root)
+    assert report.agg({"rows": "sum"}).first()[0] == source.count()
