@@ -12,8 +12,9 @@ Every micro-batch stores, under its batch id:
 
 Each run writes its batches below its own run id, so nothing written by an
 earlier run is replaced; a batch counts once, from its first complete
-attempt, so a batch replayed after a stop is neither lost nor counted twice. When a run ends, its report (over its own batches)
-and its error lines are written under its run id; the returned report
+attempt, so a batch replayed after a stop is neither lost nor counted
+twice. When a run ends, its report (over its own batches) and its error
+lines are written under its run id; the returned report
 combines the partials of every batch so far. Combining sums counts and
 takes min/max times, then ranks clients and URLs: per-client totals are
 aggregated with partial aggregation, so one very busy client does not land
