@@ -175,7 +175,12 @@ def knocks(events: DataFrame) -> DataFrame:
 
 def knock_sequence_match(spark: SparkSession, data_dir: str, ports: list[int] | None = None,
                          within: int = 10) -> DataFrame:
-    """Three given ports hit in order by one source within ``within`` seconds.
+    """Three given ports hit in order by one source within ``within`` seconds."""
+    return knock_matches(syslog(spark, data_dir), ports, within)
+
+
+def knock_matches(events: DataFrame, ports: list[int] | None = None, within: int = 10) -> DataFrame:
+    """Knock sequences in ``events``: one row per match (host, src, first_ts, last_ts).
 
     With distinct ports in the sequence two matches can never share a
     knock, so the greedy earliest-first rule reduces to ``lead`` over each
@@ -184,7 +189,7 @@ def knock_sequence_match(spark: SparkSession, data_dir: str, ports: list[int] |
     seq = ports or [1111, 2222, 3333]
     if len(set(seq)) != len(seq):
         raise ValueError("knock ports must be distinct")
-    k = knocks(syslog(spark, data_dir))
+    k = knocks(events)
     w = Window.partitionBy("host", "src").orderBy("ts", "port")
     n = len(seq)
     cond = F.lit(True)

@@ -252,3 +252,33 @@ def test_stream_rate_limit_passes_earliest_events(spark, tmp_path):
         spark.read.parquet(f"{root}/passed_tail").select("program", "message"))
     passed = stored.filter("program = 'sshd'").select("message").collect()
     assert sorted(r[0] for r in passed) == ["late early", "m3"]
+
+
+def _knock(ts, src, port):
+    return (ts, "gw", "kernel", "kern", 4, f"IN=eth0 SRC={src} DST=10.0.0.1 PROTO=TCP DPT={port}")
+
+
+def test_stream_sequence_match_late_and_repeated_knocks(spark, tmp_path):
+    from keelson.streaming import sequences
+
+    data = str(tmp_path / "data")
+    t0 = t(6, 9, 0, 0)
+    t1 = t(6, 11, 0, 0)
+    sec = dt.timedelta(seconds=1)
+    first = [_knock(t0, "10.0.0.9", 1111), _knock(t0 + 2 * sec, "10.0.0.9", 2222),
+             _knock(t0 + 2 * sec, "10.0.0.9", 2222),
+             _knock(t0, "10.0.0.7", 1111), _knock(t0 + 3 * sec, "10.0.0.7", 2222),
+             _knock(t0 + 12 * sec, "10.0.0.7", 3333),
+             _knock(t0, "10.0.0.8", 1111), _knock(t0 + sec, "10.0.0.8", 3333),
+             _knock(t0 + 2 * sec, "10.0.0.8", 2222), _knock(t0 + 3 * sec, "10.0.0.8", 3333)]
+    second = [_knock(t0 + 4 * sec, "10.0.0.9", 3333),
+              (t0 + dt.timedelta(hours=1), "gw", "sshd", "auth", 6, "Accepted key")]
+    third = [_knock(t1, "10.0.0.9", 1111), _knock(t1 + 2 * sec, "10.0.0.9", 2222),
+             _knock(t1 + 5 * sec, "10.0.0.9", 3333)]
+    land(spark, f"{data}/syslog.parquet", [first, second, third], SYSLOG_SCHEMA)
+    root = str(tmp_path / "knocks")
+    got = {tuple(r) for r in sequences.stream_sequence_match(spark, data, delay="1 minute", root=root).collect()}
+    assert got == {("gw", "10.0.0.9", t0, t0 + 4 * sec), ("gw", "10.0.0.9", t1, t1 + 5 * sec)}
+    assert got == {tuple(r) for r in syslog.knock_sequence_match(spark, data).collect()}
+    streamed = spark.read.parquet(f"{root}/matches").count()
+    assert streamed == 1
