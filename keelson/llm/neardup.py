@@ -19,11 +19,12 @@ smallest set digest); rows without an id are left out. Columns other than
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.components import connected_components
@@ -33,12 +34,13 @@ from keelson.sources.store import write_parquet
 from keelson.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 32, 6
-SKETCH_BITS = 128
+BANDS, BAND_ROWS = 20, 5
+FUNCTIONS = 256
+PLANES, CHUNKS = 4, 4
 
-SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, sketch_a long, sketch_b long, bands array<long>"
-SIGNATURES_ARROW = pa.schema([(c, pa.int64()) for c in ("doc_id", "n_shingles", "set_a", "set_b", "sketch_a", "sketch_b")]
-                             + [("bands", pa.list_(pa.int64()))])
+SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, bands array<long>"
+SIGNATURES_ARROW = pa.schema([(c, pa.int64()) for c in ("doc_id", "n_shingles", "set_a", "set_b")]
+                             + [("sketch", pa.list_(pa.int64())), ("bands", pa.list_(pa.int64()))])
 SETS_ARROW = pa.schema([("doc_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
 
@@ -50,7 +52,7 @@ def hash_functions(count: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
 
 def minima(hashes: np.ndarray, counts: np.ndarray, functions=None) -> np.ndarray:
     """(functions, texts) minima of 32-bit hashes over each text's shingles; every text must have one."""
-    factors, offsets = functions or hash_functions(BANDS * BAND_ROWS)
+    factors, offsets = functions or hash_functions(FUNCTIONS)
     first = np.concatenate([[0], np.cumsum(counts)[:-1]])
     out = np.empty((len(factors), len(counts)), np.uint32)
     with np.errstate(over="ignore"):
@@ -59,9 +61,15 @@ def minima(hashes: np.ndarray, counts: np.ndarray, functions=None) -> np.ndarray
     return out
 
 
+def _lists(columns: np.ndarray) -> pa.ListArray:
+    """One list per column of a matrix."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(columns.shape[1] + 1) * len(columns), pa.int32()),
+                                    pa.array(np.ascontiguousarray(columns.T).reshape(-1).view(np.int64)))
+
+
 def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    functions = hash_functions(BANDS * BAND_ROWS)
-    weights = np.uint64(1) << np.arange(64, dtype=np.uint64)
+    functions = hash_functions(FUNCTIONS)
+    weights = np.uint64(1) << np.arange(FUNCTIONS // CHUNKS, dtype=np.uint64)[:, None]
     for part in slices(batches):
         found, counts = shingles(split_words(part.column("text")), SHINGLE_WORDS)
         ids = part.column("doc_id")
@@ -72,20 +80,18 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             with np.errstate(over="ignore"):
                 digest = [np.add.reduceat(mix(found ^ np.uint64(seed)), np.concatenate([[0], np.cumsum(counts[some])[:-1]]))
                           for seed in (0x5851F42D4C957F2D, 0x14057B7EF767814F)]
-                keys = np.zeros((BANDS, n), np.uint64)
+                keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], n, axis=1)
                 for k in range(BAND_ROWS):
-                    keys = mix(keys * np.uint64(31) + least[k::BAND_ROWS])
-            bits = least[:SKETCH_BITS] & np.uint64(1)
-            sketch = [(bits[at:at + 64] * weights[:, None]).sum(axis=0, dtype=np.uint64) for at in (0, 64)]
-            yield batch(SIGNATURES_ARROW, ids.take(pa.array(some)), counts[some],
-                        *(x.view(np.int64) for x in (*digest, *sketch)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * BANDS, pa.int32()),
-                                                 pa.array(np.ascontiguousarray(keys.T).reshape(-1).view(np.int64))))
+                    keys = mix(keys * np.uint64(31) + least[k:BANDS * BAND_ROWS:BAND_ROWS])
+            sketch = [((part_ >> np.uint64(plane) & np.uint64(1)) * weights).sum(axis=0, dtype=np.uint64)
+                      for part_ in np.split(least, CHUNKS) for plane in range(PLANES)]
+            yield batch(SIGNATURES_ARROW, ids.take(pa.array(some)), counts[some], *(x.view(np.int64) for x in digest),
+                        _lists(np.array(sketch)), _lists(keys))
         none = np.flatnonzero(counts == 0)
         if len(none):
             zero = np.zeros(len(none), np.int64)
-            yield batch(SIGNATURES_ARROW, ids.take(pa.array(none)), zero, zero, zero, zero, zero,
-                        pa.array([[]] * len(none), pa.list_(pa.int64())))
+            empty = pa.array([[]] * len(none), pa.list_(pa.int64()))
+            yield batch(SIGNATURES_ARROW, ids.take(pa.array(none)), zero, zero, zero, empty, empty)
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,10 +101,18 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(found.view(np.int64))))
 
 
-def max_sketch_distance(percent: int) -> int:
-    """Differing sketch bits that a pair at the threshold stays below, six deviations above the mean."""
-    p = (100 - percent) / 200
-    return ceil(SKETCH_BITS * p + 6 * sqrt(SKETCH_BITS * p * (1 - p)))
+def max_distance(percent: int) -> int:
+    """Minima that may differ at the threshold: the expected number and four deviations more."""
+    p = (100 - percent) / 100 * (1 - 0.5 ** PLANES)
+    return ceil(FUNCTIONS * p + 4 * sqrt(FUNCTIONS * p * (1 - p)))
+
+
+def distance(a: str, b: str) -> Column:
+    """How many minima differ, judged by their last ``PLANES`` bits."""
+    def differ(chunk: int) -> Column:
+        bits = [F.col(a)[chunk * PLANES + k].bitwiseXOR(F.col(b)[chunk * PLANES + k]) for k in range(PLANES)]
+        return F.bit_count(reduce(Column.bitwiseOR, bits))
+    return reduce(Column.__add__, map(differ, range(CHUNKS)))
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -129,33 +143,42 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = (documents.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
                .agg(F.min("doc_id").alias("class_id")))
     members = classes.select(F.col("class_id").alias("doc_id"), "set_a", "set_b")
-    banded = spark.read.parquet(write_parquet(
-        signatures.join(members, ["doc_id", "set_a", "set_b"], "left_semi").dropDuplicates(["doc_id"])
-        .select("doc_id", "sketch_a", "sketch_b", F.posexplode("bands").alias("band", "bucket")), f"{folder}/bands"))
-
-    def close(a: str, b: str):
-        distance = sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in ("sketch_a", "sketch_b"))
-        return distance <= max_sketch_distance(percent)
-
-    # Every class against the smallest id of each of its buckets.
-    heads = (banded.groupBy("band", "bucket").agg(F.min(F.struct("doc_id", "sketch_a", "sketch_b")).alias("h"),
-                                                  F.count("*").alias("n")).where("n > 1").select("band", "bucket", "h.*"))
-    first = (banded.alias("x").join(heads.alias("h"), ["band", "bucket"])
-             .where((F.col("x.doc_id") > F.col("h.doc_id")) & close("x", "h"))
-             .select(F.col("x.doc_id").alias("u"), F.col("h.doc_id").alias("v")).distinct())
+    buckets = (signatures.select("doc_id", "set_a", "set_b", F.explode("bands").alias("bucket"))
+               .join(members, ["doc_id", "set_a", "set_b"], "left_semi").select("doc_id", "bucket"))
+    # Most buckets hold one class; only the others go on.
+    heads = buckets.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last")
+    shared = spark.read.parquet(write_parquet(
+        buckets.join(heads.select("bucket", "head"), "bucket").distinct(), f"{folder}/buckets"))
+    sketches = (signatures.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
+                .groupBy("doc_id").agg(F.min(F.struct("set_a", "set_b", "sketch")).alias("s")).select("doc_id", "s.sketch"))
+    sketches = spark.read.parquet(write_parquet(sketches, f"{folder}/sketches"))
+
+    # Every class against the head of one of its buckets, the one with the closest sketch.
+    near = distance("sketch", "head_sketch")
+    first = (shared.where("doc_id > head").select("doc_id", "head").distinct().join(sketches, "doc_id")
+             .join(sketches.select(F.col("doc_id").alias("head"), F.col("sketch").alias("head_sketch")), "head")
+             .where(near <= max_distance(percent))
+             .groupBy(F.col("doc_id").alias("u")).agg(F.min(F.struct(near.alias("distance"), F.col("head").alias("v"))).alias("best"))
+             .select("u", "best.v"))
     first = spark.read.parquet(write_parquet(first, f"{folder}/first"))
     links = spark.read.parquet(write_parquet(confirm(first, docs, percent), f"{folder}/links"))
     groups = connected_components(links)
 
     # Bucket mates that are still in different components; buckets of one component drop out first.
-    placed = (banded.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = (shared.select("doc_id", "bucket").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
-    mixed = (placed.groupBy("band", "bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("band", "bucket"))
-    open_rows = placed.join(mixed, ["band", "bucket"], "left_semi")
-    rest = (open_rows.alias("x").join(open_rows.alias("y"), ["band", "bucket"])
-            .where((F.col("x.doc_id") > F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component")) & close("x", "y"))
-            .select(F.col("x.doc_id").alias("u"), F.col("y.doc_id").alias("v")).distinct()
+    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("bucket"))
+    open_rows = (placed.join(mixed, "bucket", "left_semi").groupBy("doc_id", "component")
+                 .agg(F.collect_set("bucket").alias("buckets")).join(sketches, "doc_id")
+                 .select("*", F.explode("buckets").alias("bucket")))
+    open_rows = spark.read.parquet(write_parquet(open_rows, f"{folder}/open"))
+    rest = (open_rows.alias("x").join(open_rows.alias("y"), "bucket")
+            .where((F.col("x.doc_id") > F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
+                   & (distance("x.sketch", "y.sketch") <= max_distance(percent))
+                   # A pair that shares several buckets is listed in the first of them.
+                   & (F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("bucket")))
+            .select(F.col("x.doc_id").alias("u"), F.col("y.doc_id").alias("v"))
             .join(first, ["u", "v"], "left_anti"))
     rest = spark.read.parquet(write_parquet(rest, f"{folder}/rest"))
     more = confirm(rest, docs, percent)
