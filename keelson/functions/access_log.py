@@ -73,7 +73,7 @@ def access_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
         F.when(ok, _null_dash(req[1])).alias("url"),
         F.when(ok, _null_dash(req[2])).alias("protocol"),
         F.when(ok, g["status"].cast("int")).alias("status"),
-        F.when(ok, _null_dash(g["bytes"]).cast("bigint")).alias("bytes"),
+        F.when(ok, _null_dash(g["bytes"]).try_cast("bigint")).alias("bytes"),
         F.when(ok, _null_dash(_unquote(g["referrer"]))).alias("referrer"),
         F.when(ok, _null_dash(_unquote(g["agent"]))).alias("agent"),
         F.when(ok, _null_dash(_unquote(fwd))).alias("forwarded_for"),

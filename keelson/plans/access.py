@@ -123,18 +123,17 @@ def client_subnets(spark: SparkSession, data_dir: str,
     return labelled.select("ip", "subnet", "prefix", "hits")
 
 
-def approx_distinct_clients(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct clients per UTC hour by HyperLogLog++, exact line counts.
+def approx_distinct_clients(spark: SparkSession, data_dir: str, log2_buckets: int = 14) -> DataFrame:
+    """Distinct clients per UTC hour by a HyperLogLog sketch, exact line counts.
 
-    ``approx_count_distinct`` keeps a fixed-size sketch per hour, so memory
-    does not grow with the number of clients; with ``rsd=0.01`` the estimate
-    stays well inside 5 percent, and HLL++ counts small sets exactly through
-    its sparse representation.
+    Each hour keeps one sketch of a fixed size, so memory does not grow with
+    the number of clients. A small set is held as it is and counted exactly;
+    with 2^14 buckets larger estimates are off by about one percent.
     """
     lines = well_formed(parsed_access_log(spark, data_dir))
     return (lines.groupBy(F.date_trunc("hour", "ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("lines"),
-                 F.approx_count_distinct("ip", rsd).alias("clients")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("ip", F.lit(log2_buckets))).alias("clients")))
 
 
 # DuckDB twin of the parser: a CTE named ``parsed`` over the table ``access_log``.

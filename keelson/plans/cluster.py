@@ -62,10 +62,12 @@ def replica_lag(spark: SparkSession, data_dir: str, max_bytes: int = 1048576) ->
         F.max_by("behind", F.struct("ts", "behind")).alias("last_behind_bytes"),
         F.count_if(over).alias("over_limit"),
         F.max_by(over, F.struct("ts", "behind")).alias("_last_over"),
-        F.max("ts").alias("_last_ts"), F.max(F.when(~F.coalesce(over, F.lit(False)), F.col("ts"))).alias("_last_ok"))
+        F.max("ts").alias("_last_ts"),
+        F.max(F.when(~F.coalesce(over, F.lit(False)), F.struct("ts", "behind"))).alias("_last_ok"))
     # First sample of the latest run of over-limit samples: the earliest after the last sample within the limit.
+    # Samples of one time are ordered by how far behind they are.
     run_start = (s.join(per.select("scope", "name", "_last_ok"), ["scope", "name"])
-                 .filter(F.col("_last_ok").isNull() | (F.col("ts") > F.col("_last_ok")))
+                 .filter(F.col("_last_ok").isNull() | (F.struct("ts", "behind") > F.col("_last_ok")))
                  .groupBy("scope", "name").agg(F.min("ts").alias("_run_start")))
     out = per.join(run_start, ["scope", "name"], "left")
     behind_s = F.when(F.coalesce(F.col("_last_over"), F.lit(False)),
@@ -93,7 +95,7 @@ def thin_history(spark: SparkSession, data_dir: str, days: int = 7, weeks: int =
     rows = read_table(spark, data_dir, "cluster_status").distinct()
     newest = [F.col("ts").desc(), F.col("doc").desc()]
     day = F.to_date("ts")
-    week = F.concat_ws("-", F.expr("extract(YEAROFWEEK FROM ts)"), F.weekofyear("ts"))
+    week = F.date_trunc("week", "ts")
     r = rows.select("ts", "node", "doc", day.alias("_day"), week.alias("_week"))
     r = r.select("*",
                  F.row_number().over(Window.partitionBy("node", "_day").orderBy(*newest)).alias("_in_day"),

@@ -20,7 +20,7 @@ from keelson.operators.layout import (RangeCopy, append_partitioned, create_part
 from keelson.operators.quality import key_problems, profile, split_by_rules
 from keelson.operators.ranking import global_positions
 from keelson.session import run_dir
-from keelson.sources.store import write_parquet
+from keelson.sources.store import list_children, write_parquet
 from keelson.sources.tables import read_table
 
 COLUMNS = ["ticket_no", "flight_id", "fare_conditions", "amount", "created_at", "updated_at"]
@@ -128,6 +128,12 @@ def segments_clustered_write(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(path).select(*COLUMNS)
 
 
+def name_stored_table(spark: SparkSession, name: str, path: str) -> None:
+    """Point a catalog name, which every session sees, at a stored table."""
+    spark.catalog.dropTempView(name)  # a session's own view would hide it
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+
+
 class Migration:
     """Move the segment table to a class-partitioned copy and switch its name.
 
@@ -148,7 +154,7 @@ class Migration:
         copy = self.spark.read.parquet(self.table).select(*COLUMNS)
         self.verify(source.filter(F.col("fare_conditions").isin(CLASSES)), copy)
         source.createOrReplaceTempView(f"{self.name}_old")
-        copy.createOrReplaceTempView(self.name)
+        name_stored_table(self.spark, self.name, self.table)
         return copy
 
     @staticmethod
@@ -208,13 +214,13 @@ class StoredSummary:
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
-        self.version = 0
+        self.version = max((int(v[1:]) for v in list_children(spark, self.root) if v.startswith("v")), default=0)
 
     def refresh(self, source: DataFrame) -> DataFrame:
         self.version += 1
         path = f"{self.root}/v{self.version:08d}"
         write_parquet(class_summary(source), path)
-        self.spark.read.parquet(path).createOrReplaceTempView(self.name)
+        name_stored_table(self.spark, self.name, path)
         return self.spark.table(self.name)
 
 

@@ -9,10 +9,13 @@ against the log.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.session import run_dir
+from keelson.sources.store import write_parquet
 from keelson.sources.tables import read_table
 
 COLUMNS = ["ts", "host", "program", "facility", "severity", "message"]
@@ -46,10 +49,19 @@ def syslog_host_ignore_case(spark: SparkSession, data_dir: str, value: str = "GW
     return syslog(spark, data_dir).filter(F.lower("host") == F.lower(F.lit(value)))
 
 
+def like_pattern(pattern: str) -> str:
+    """A LIKE pattern in which ``\\`` may stand before any character, as Spark's ``like`` takes it.
+
+    Spark allows the escape only before ``%``, ``_`` and itself.
+    """
+    plain = re.sub(r"\\([^%_\\])|\\([%_\\])", lambda m: m[1] or m[0], pattern)
+    return plain + "\\" if (len(plain) - len(plain.rstrip("\\"))) % 2 else plain
+
+
 def syslog_message_pattern(spark: SparkSession, data_dir: str, pattern: str = "%Failed password%",
                            ignore_case: bool = False, negate: bool = False) -> DataFrame:
     """Events whose whole message matches (or, negated, fails) a LIKE pattern."""
-    msg = F.col("message")
+    msg, pattern = F.col("message"), like_pattern(pattern)
     if ignore_case:
         cond = F.lower(msg).like(pattern.lower())
     else:
@@ -81,14 +93,20 @@ def syslog_archive(spark: SparkSession, data_dir: str, root: str | None = None)
     """Store events by host and program, and by event day; events per (host, program, day).
 
     Neither write repartitions by the partition columns (one host carries a
-    tenth of the events): each task writes its own file per folder.
+    tenth of the events): each task writes its own file per folder. A folder
+    name cannot be empty, so names made only of ``=`` (the empty one too) are
+    stored with one ``=`` more.
     """
     base = (root or run_dir(spark, "syslog_archive")).rstrip("/")
     events = syslog(spark, data_dir)
-    events.write.partitionBy("host", "program").parquet(f"{base}/by_source")
+    named = events.withColumns({c: F.when(F.col(c).rlike(r"^=*\z"), F.concat(F.lit("="), c)).otherwise(F.col(c))
+                                for c in ("host", "program")})
+    named.write.partitionBy("host", "program").parquet(f"{base}/by_source")
     events.withColumn("day", F.to_date("ts")).write.partitionBy("day").parquet(f"{base}/by_day")
     stored = (spark.read.schema(SCHEMA).option("basePath", f"{base}/by_source")
               .parquet(f"{base}/by_source"))
+    stored = stored.withColumns({c: F.when(F.col(c).rlike(r"^=+\z"), F.expr(f"substring({c}, 2)")).otherwise(F.col(c))
+                                 for c in ("host", "program")})
     return stored.groupBy("host", "program", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("events"))
 
@@ -208,9 +226,15 @@ def rate_windows(events: DataFrame, burst: int, width: str) -> DataFrame:
         F.count(F.lit(1)).alias("events"))
 
 
-def syslog_rate_limit(spark: SparkSession, data_dir: str, burst: int = 1000, width: str = "30 seconds") -> DataFrame:
-    """Events, passed (at most ``burst``) and suppressed per (host, program) and window."""
-    counted = rate_windows(syslog(spark, data_dir), burst, width)
+def syslog_rate_limit(spark: SparkSession, data_dir: str, burst: int = 1000, width: str = "30 seconds",
+                      out_dir: str | None = None) -> DataFrame:
+    """Events, passed (at most ``burst``) and suppressed per (host, program) and window.
+
+    The passed events are stored in ``out_dir`` for the next job.
+    """
+    events = syslog(spark, data_dir)
+    write_parquet(passed_events(events, burst, width), out_dir or run_dir(spark, "syslog_passed"))
+    counted = rate_windows(events, burst, width)
     return counted.select("host", "program", F.col("w.start").alias("window_start"), "events",
                           F.least("events", F.lit(burst).cast("bigint")).alias("passed"),
                           (F.col("events") - F.least("events", F.lit(burst).cast("bigint"))).alias("suppressed"))
@@ -233,15 +257,20 @@ CSV_OPTIONS = {
 
 def csv_export(df: DataFrame, path: str) -> str:
     """Write CSV with a header. Every field is quoted, so an empty string reads back as
-    empty while a null, written as the marker \\N, reads back as null."""
+    empty while a null, written as the marker \\N, reads back as null; text that looks
+    like the marker gets one backslash more."""
+    texts = [f.name for f in df.schema if f.dataType.simpleString() == "string"]
+    df = df.withColumns({c: F.when(F.col(c).rlike(r"^\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in texts})
     df.write.options(**CSV_OPTIONS).csv(path)
     return path
 
 
 def csv_import(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read CSV written by ``csv_export`` with a given schema (multi-line fields allowed)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option(
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option(
         "mode", "FAILFAST").csv(path)
+    texts = [f.name for f in df.schema if f.dataType.simpleString() == "string"]
+    return df.withColumns({c: F.when(F.col(c).rlike(r"^\\\\+N\z"), F.expr(f"substring(`{c}`, 2)")).otherwise(F.col(c)) for c in texts})
 
 
 def syslog_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

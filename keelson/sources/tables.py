@@ -25,15 +25,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     """Scan one table, optionally only some of its columns."""
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*cols) if cols else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Rows spread over all cores when the scan yields fewer partitions than there are.
-
-    A small table stored as one row group scans as one task; per-row work
-    (tokenising, parsing) on it would then run on one core. Large tables
-    scan into many splits already and are returned unchanged, without a
-    shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

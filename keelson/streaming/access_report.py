@@ -24,6 +24,7 @@ whole in one task. A lock file keeps a second concurrent run out.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,28 +50,52 @@ class RunInProgress(RuntimeError):
 
 
 class RunLock:
-    """An exclusive lock file, created atomically; removed by the run that made it."""
+    """An exclusive lock file, created atomically and removed by the run that made it.
 
-    def __init__(self, spark: SparkSession, path: str):
+    The holder renews the file's time with every batch. A file that has not
+    been renewed for ``stale_s`` seconds was left by a run that was killed;
+    it stays where it is, and the next run makes the file with the next
+    number.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, stale_s: float = 3600):
         self.spark = spark
         self.path = path
-        self.held = False
+        self.stale_s = stale_s
+        self.held: str | None = None
 
     def __enter__(self):
-        fs, p, _ = _fs(self.spark, self.path)
+        folder, _, name = self.path.rpartition("/")
+        numbers = [int(f[len(name) + 1:] or 0) for f in list_children(self.spark, folder)
+                   if f == name or f.startswith(f"{name}.") and f[len(name) + 1:].isdigit()]
+        mine = self.path
+        if numbers:
+            last = self._file(max(numbers))
+            fs, p, _ = _fs(self.spark, last)
+            if time.time() - fs.getFileStatus(p).getModificationTime() / 1000 < self.stale_s:
+                raise RunInProgress(f"a run holds {last}")
+            mine = self._file(max(numbers) + 1)
+        fs, p, _ = _fs(self.spark, mine)
         try:
             out = fs.create(p, False)
         except Exception as err:
-            raise RunInProgress(f"a run holds {self.path}") from err
+            raise RunInProgress(f"a run holds {mine}") from err
         out.close()
-        self.held = True
+        self.held = mine
         return self
 
+    def _file(self, number: int) -> str:
+        return f"{self.path}.{number}" if number else self.path
+
+    def renew(self) -> None:
+        fs, p, _ = _fs(self.spark, self.held)
+        fs.setTimes(p, int(time.time() * 1000), -1)
+
     def __exit__(self, *exc):
         if self.held:
-            fs, p, _ = _fs(self.spark, self.path)
+            fs, p, _ = _fs(self.spark, self.held)
             fs.delete(p, False)
-            self.held = False
+            self.held = None
 
 
 def complete(spark: SparkSession, folder: str) -> bool:
@@ -124,7 +149,7 @@ def access_hourly_report(spark: SparkSession, data_dir: str, root: str | None =
     """Run the report over lines new since the last run; return the report over all lines read."""
     root = root or run_dir(spark, "access_hourly_report")
     run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    with RunLock(spark, f"{root}/run.lock"):
+    with RunLock(spark, f"{root}/run.lock") as lock:
         lines = (table_stream(spark, table_path(data_dir, "access_log"), files_per_batch,
                               ["file", "line_no", "value"])
                  .dropDuplicates(["file", "line_no"]))
@@ -138,6 +163,7 @@ def access_hourly_report(spark: SparkSession, data_dir: str, root: str | None =
                 write_parquet(error_requests_of(parsed), f"{folder}/errors")
                 parsed.unpersist()
             batches.append(batch_id)
+            lock.renew()
 
         run_to_end(lines.writeStream.foreachBatch(each_batch), f"{root}/checkpoint")
         run_folder = f"{root}/runs/{run_id}"
