@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.words import LOWER, SPACES, batch, slices, split_words
+from keelson.session import run_dir
+from keelson.sources.store import write_parquet
 from keelson.sources.tables import read_table
 
 END, OTHER, SPACE = 0, 1, 2
@@ -35,7 +37,7 @@ ORDER = 4
 STEPS = 30
 CODE_POINTS = 0x110000
 
-WORD_ROWS_ARROW = pa.schema([("doc_id", pa.int64()), ("train", pa.bool_()), ("word", pa.int64()), ("n", pa.int32())])
+WORD_ROWS_ARROW = pa.schema([("doc_id", pa.int64()), ("word", pa.int64()), ("n", pa.int32())])
 SCORES_ARROW = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("score", pa.float64())])
 
 
@@ -176,6 +178,17 @@ def model_scores(docs: DataFrame, model: CharacterModel, held_out: Column) -> Da
         apply, "doc_id long, held_out boolean, n_tokens long, score double")
 
 
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(word, c): exact occurrences of every word, by its hash."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            yield batch(pa.schema([("word", pa.int64()), ("n", pa.int64())]),
+                        *np.unique(split_words(part.column("text")).hashes.view(np.int64), return_counts=True))
+
+    return docs.select("text").mapInArrow(rows, "word long, n long").groupBy("word").agg(F.sum("n").alias("c"))
+
+
 def word_scores(docs: DataFrame, train: Column) -> tuple[DataFrame, DataFrame]:
     """Sums over the words of each id by exact training counts, and one row of totals.
 
@@ -183,6 +196,9 @@ def word_scores(docs: DataFrame, train: Column) -> tuple[DataFrame, DataFrame]:
     is (ends, train_tokens, norm). A token's log10 frequency is log10(count +
     0.5) - ``norm``.
     """
+    spark = docs.sparkSession
+    counts = spark.read.parquet(write_parquet(word_counts(docs.where(train)), run_dir(spark, "word_counts")))
+    spark.sparkContext._jvm.System.gc()  # lets Spark drop the shuffle files of the counts
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -191,20 +207,17 @@ def word_scores(docs: DataFrame, train: Column) -> tuple[DataFrame, DataFrame]:
             order = np.lexsort((words.hashes, text))
             word, text = words.hashes[order], text[order]
             new = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (text[1:] != text[:-1]))[:len(word)])
-            at = pa.array(text[new])
-            yield batch(WORD_ROWS_ARROW, part.column("doc_id").take(at), part.column("train").take(at),
-                        word[new].view(np.int64), np.diff(np.append(new, len(word))))
+            yield batch(WORD_ROWS_ARROW, part.column("doc_id").take(pa.array(text[new])), word[new].view(np.int64),
+                        np.diff(np.append(new, len(word))))
 
-    found = (docs.select(F.col("doc_id").cast("long"), train.alias("train"), "text")
-             .mapInArrow(rows, "doc_id long, train boolean, word long, n int").repartition("word"))
-    counts = found.groupBy("word").agg(F.sum(F.when(F.col("train"), F.col("n")).otherwise(0)).alias("c"))
     ends = docs.select(train.alias("train")).agg(F.count_if("train").alias("ends"))
-    total = (counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("c"), F.count_if(F.col("c") > 0).alias("v")).crossJoin(ends)
+    total = (counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("c"), F.count("*").alias("v")).crossJoin(ends)
              .select("ends", (F.col("c") + F.col("ends")).alias("train_tokens"),
                      F.log10(F.col("c") + F.col("ends") + 0.5 * (F.col("v") + (F.col("ends") > 0).cast("int") + 1)).alias("norm")))
-    sums = (found.join(counts, "word").groupBy("doc_id").agg(
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, word long, n int")
+    sums = (found.join(counts, "word", "left").groupBy("doc_id").agg(
         F.sum("n").alias("words"), F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("known"),
-        F.sum(F.col("n") * F.log10(F.col("c") + 0.5)).alias("logs")))
+        F.sum(F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("logs")))
     return sums, total
 
 
