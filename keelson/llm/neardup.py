@@ -117,7 +117,7 @@ def distance(a: str, b: str) -> Column:
 
 def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The (u, v) pairs whose full shingle sets reach the similarity."""
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.col("u").alias("doc_id")).distinct().union(pairs.select("v").distinct()).distinct()
     sets = (docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_rows, "doc_id long, shingles array<long>"))
     shared = F.size(F.array_intersect("a", "b"))
     return (pairs.join(sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a")), "u")
