@@ -1,19 +1,24 @@
 """Language-model scores by deleted interpolation.
 
-The model predicts a text character by character, lower-cased, with one space
-between words and an end mark. The maximum-likelihood estimates after zero to
-three characters of context are mixed; the weights depend on how often the
-longest context was seen and are learned by expectation-maximisation on
-counts held back from the estimates. Counts cover every training document.
+The model predicts a text token by token: its words, lower-cased, and an end
+mark. A token's probability mixes two estimates. One is how often the whole
+word occurs in the training documents, counted exactly, so what the model
+knows grows with the corpus. The other spells the word character by
+character, so that a new word has a probability too: maximum-likelihood
+estimates after zero to three characters are mixed by weights that depend on
+how often the longest context was seen. All weights are learned by
+expectation-maximisation on counts held back from the estimates.
+
 Characters outside the most frequent ones share one symbol, within which
-each is equally likely, so the table has a fixed size.
+each is equally likely, so the spelling table has a fixed size.
 
 Beside the model stands a baseline: smoothed relative frequencies of whole
-words and the end mark, with exact counts over all training documents.
+words and the end mark, with the same counts.
 
 A null or empty text is just the end mark. Rows that repeat an id should
 repeat the text too; each then gets the scores of its text. Other columns
-are not read. Without training documents every symbol is equally likely.
+are not read. Without training documents only the spelling counts, and every
+symbol is equally likely.
 """
 
 from __future__ import annotations
@@ -26,19 +31,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.words import LOWER, SPACES, batch, slices, split_words
+from keelson.llm.words import LOWER, SPACES, Words, batch, slices, split_words
 from keelson.session import run_dir
 from keelson.sources.store import write_parquet
 from keelson.sources.tables import read_table
 
-END, OTHER, SPACE = 0, 1, 2
+START, OTHER, SPACE = 0, 1, 2
 SYMBOLS = 48
 ORDER = 4
 STEPS = 30
 CODE_POINTS = 0x110000
 
 WORD_ROWS_ARROW = pa.schema([("doc_id", pa.int64()), ("word", pa.int64()), ("n", pa.int32())])
-SCORES_ARROW = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("score", pa.float64())])
+WORD_COUNTS_ARROW = pa.schema([("word", pa.int64()), ("n", pa.int64()), ("held", pa.int64()), ("spelling", pa.float32())])
 
 
 class CharacterModel(NamedTuple):
@@ -48,34 +53,24 @@ class CharacterModel(NamedTuple):
     log10: np.ndarray
 
 
-def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of all texts, with 32 between words and -1 at each end, and the number of each text."""
+def characters(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of a column, the code points of all of them with a space after each, and how many each word has."""
     words = split_words(texts)
     inside = ~SPACES[words.data]
     lead = (words.data & 0xC0) != 0x80
     points = np.frombuffer(LOWER[words.data].tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.int64)
-    points = points[inside[lead]]
-    ends = np.concatenate([[0], np.cumsum(inside & lead)])[words.ends]  # a gap follows each word
-    firsts = words.firsts
-    last = np.zeros(len(ends) + 1, bool)
-    last[firsts[1:]] = True  # place k + 1 is set if word k ends its text
-    gaps = np.where(last[1:], -1, 32)
-    none = np.flatnonzero(words.counts == 0)
-    at = np.concatenate([ends, np.concatenate([[0], ends])[firsts[none]]])
-    order = np.lexsort((np.concatenate([np.repeat(np.arange(len(words.counts)), words.counts), none]), at))
-    size = np.add.reduceat(np.append(np.diff(np.concatenate([[0], ends])) + 1, 0), np.minimum(firsts[:-1], len(ends)))
-    return (np.insert(points, at[order], np.concatenate([gaps, np.full(len(none), -1)])[order]),
-            np.where(words.counts > 0, size, 1))
+    ends = np.concatenate([[0], np.cumsum(inside & lead)])[words.ends]
+    return words, np.insert(points[inside[lead]], ends, 32), np.diff(ends, prepend=0) + 1
 
 
 def _codes(symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Table index of each symbol with its context; before a text stand end marks."""
+    """Table index of each symbol with its context; before a word stand start marks."""
     place = np.arange(len(symbols)) - np.repeat(np.cumsum(counts) - counts, counts)
     code = symbols.astype(np.int64)
     for back in range(1, ORDER):
         before = np.zeros(len(symbols), np.int64)
         before[back:] = symbols[:-back] if back < len(symbols) else symbols[:0]
-        before[place < back] = END
+        before[place < back] = START
         code += before * SYMBOLS ** back
     return code
 
@@ -86,16 +81,16 @@ def symbol_table(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CODE_POINTS, np.int64)
         for part in slices(batches):
-            points, _ = characters(part.column("text"))
-            total += np.bincount(points[points >= 0], minlength=CODE_POINTS)
+            _, points, _ = characters(part.column("text"))
+            total += np.bincount(points, minlength=CODE_POINTS)
         at = np.flatnonzero(total)
         yield batch(pa.schema([("point", pa.int32()), ("n", pa.int64())]), at, total[at])
 
     top = (docs.select("text").mapInArrow(count, "point int, n long").where("point <> 32").groupBy("point").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "point").limit(SYMBOLS - 3).collect())
-    table = np.full(CODE_POINTS + 1, OTHER, np.int8)
+    table = np.full(CODE_POINTS, OTHER, np.int8)
     table[[r.point for r in top]] = np.arange(3, 3 + len(top))
-    table[32], table[-1] = SPACE, END
+    table[32] = SPACE
     return table
 
 
@@ -122,7 +117,7 @@ def mixture_weights(parts: list[np.ndarray], bucket: np.ndarray, counts: np.ndar
 
 
 def fit(docs: DataFrame, held_back: Column) -> CharacterModel:
-    """Learn from all rows of ``docs``; those where ``held_back`` holds set the mixture weights first."""
+    """Learn spelling from all rows of ``docs``; those where ``held_back`` holds set the mixture weights first."""
     table = symbol_table(docs)
     shared = docs.sparkSession.sparkContext.broadcast(table)
     size = SYMBOLS ** ORDER
@@ -130,9 +125,9 @@ def fit(docs: DataFrame, held_back: Column) -> CharacterModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, size), np.int32)
         for part in slices(batches):
-            points, counts = characters(part.column("text"))
-            codes = _codes(shared.value[points], counts)
-            held = np.repeat(part.column("held").to_numpy(zero_copy_only=False), counts)
+            words, points, sizes = characters(part.column("text"))
+            codes = _codes(shared.value[points], sizes)
+            held = np.repeat(np.repeat(part.column("held").to_numpy(zero_copy_only=False), words.counts), sizes)
             np.add.at(total[0], codes[~held], 1)
             np.add.at(total[1], codes[held], 1)
         at = np.flatnonzero(total.any(axis=0))
@@ -161,44 +156,47 @@ def fit(docs: DataFrame, held_back: Column) -> CharacterModel:
     return CharacterModel(table, log10.reshape(-1))
 
 
-def model_scores(docs: DataFrame, model: CharacterModel, held_out: Column) -> DataFrame:
-    """(doc_id, held_out, n_tokens, score): words and end mark, and the log10 probability of the text."""
+def word_counts(docs: DataFrame, model: CharacterModel) -> DataFrame:
+    """(word, n, held, spelling) for every word of ``docs``, by its hash.
+
+    ``n`` counts it in all training rows, ``held`` in those held back;
+    ``spelling`` is the log10 probability of its characters.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for part in slices(batches):
-            points, counts = characters(part.column("text"))
-            values = model.log10[_codes(model.symbol[points], counts)].astype(np.float64)
-            text = np.repeat(np.arange(len(counts)), counts)
-            tokens = np.bincount(text[(points == 32) | (points < 0)], minlength=len(counts)) + (counts > 1)  # gaps, end mark
-            yield batch(SCORES_ARROW, part.column("doc_id"), part.column("held_out"), tokens, np.bincount(text, values, len(counts)))
+            words, points, sizes = characters(part.column("text"))
+            word, first, at = np.unique(words.hashes, return_index=True, return_inverse=True)
+            train, held = (np.repeat(part.column(c).to_numpy(zero_copy_only=False), words.counts) for c in ("train", "held"))
+            values = model.log10[_codes(model.symbol[points], sizes)]
+            spelling = np.bincount(np.repeat(np.arange(len(sizes)), sizes), values, len(sizes))[first]
+            yield batch(WORD_COUNTS_ARROW, word.view(np.int64), np.bincount(at[train], minlength=len(word)),
+                        np.bincount(at[held], minlength=len(word)), spelling.astype(np.float32))
 
-    return docs.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out")).mapInArrow(
-        apply, "doc_id long, held_out boolean, n_tokens long, score double")
+    return (docs.select("text", "train", "held").mapInArrow(rows, "word long, n long, held long, spelling float")
+            .groupBy("word").agg(F.sum("n").alias("n"), F.sum("held").alias("held"), F.min("spelling").alias("spelling")))
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, c): exact occurrences of every word, by its hash."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            yield batch(pa.schema([("word", pa.int64()), ("n", pa.int64())]),
-                        *np.unique(split_words(part.column("text")).hashes.view(np.int64), return_counts=True))
-
-    return docs.select("text").mapInArrow(rows, "word long, n long").groupBy("word").agg(F.sum("n").alias("c"))
+def whole_word_weight(counts: DataFrame, tokens: int) -> float:
+    """The share of the whole-word estimate that fits the held-back words best.
 
+    ``tokens`` is the number of training tokens that are not held back. Words
+    are summed by how much likelier their count makes them than their
+    spelling, in steps of an eighth of a power of two, so few rows return.
+    """
+    seen = F.col("n") - F.col("held")
+    gain = F.log2(seen / F.lit(float(max(tokens, 1)))) - F.col("spelling") * float(np.log2(10))
+    rows = (counts.where("held > 0").groupBy(F.when(seen > 0, F.round(F.greatest(F.lit(-900.0), F.least(F.lit(900.0), gain)) * 8)).alias("gain"))
+            .agg(F.sum("held").alias("held")).collect())
+    ratio = np.array([0.0 if r.gain is None else 2.0 ** (r.gain / 8) for r in rows])
+    held = np.array([r.held for r in rows], np.float64)
+    return float(mixture_weights([ratio, np.ones(len(rows))], np.zeros(len(rows), np.int64), held, 1)[0, 0])
 
-def word_scores(docs: DataFrame, train: Column) -> tuple[DataFrame, DataFrame]:
-    """Sums over the words of each id by exact training counts, and one row of totals.
 
-    The sums are (doc_id, words, known, logs), without the end mark; the row
-    is (ends, train_tokens, norm). A token's log10 frequency is log10(count +
-    0.5) - ``norm``.
-    """
-    spark = docs.sparkSession
-    counts = spark.read.parquet(write_parquet(word_counts(docs.where(train)), run_dir(spark, "word_counts")))
-    spark.sparkContext._jvm.System.gc()  # lets Spark drop the shuffle files of the counts
+def words_by_document(docs: DataFrame) -> DataFrame:
+    """(doc_id, word, n): how often each row has each of its words."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -210,31 +208,44 @@ def word_scores(docs: DataFrame, train: Column) -> tuple[DataFrame, DataFrame]:
             yield batch(WORD_ROWS_ARROW, part.column("doc_id").take(pa.array(text[new])), word[new].view(np.int64),
                         np.diff(np.append(new, len(word))))
 
-    ends = docs.select(train.alias("train")).agg(F.count_if("train").alias("ends"))
-    total = (counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("c"), F.count("*").alias("v")).crossJoin(ends)
-             .select("ends", (F.col("c") + F.col("ends")).alias("train_tokens"),
-                     F.log10(F.col("c") + F.col("ends") + 0.5 * (F.col("v") + (F.col("ends") > 0).cast("int") + 1)).alias("norm")))
-    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, word long, n int")
-    sums = (found.join(counts, "word", "left").groupBy("doc_id").agg(
-        F.sum("n").alias("words"), F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("known"),
-        F.sum(F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("logs")))
-    return sums, total
+    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, word long, n int")
 
 
 def document_scores(docs: DataFrame, held_out: Column, held_back: Column) -> DataFrame:
     """Model and baseline scores of every row; rows where ``held_out`` holds are scored but not learned from."""
-    held_out = F.coalesce(held_out, F.lit(False))
-    scores = model_scores(docs, fit(docs.where(~held_out), held_back), held_out)
-    sums, total = word_scores(docs, ~held_out)
-    sums = sums.withColumnRenamed("doc_id", "id")
-    # Rows that repeat an id share its sums.
-    share = F.when(F.col("words") > 0, (F.col("n_tokens") - 1) / F.col("words")).otherwise(0.0)
-    return (scores.join(sums, scores["doc_id"].eqNullSafe(sums["id"]), "left").crossJoin(F.broadcast(total))
-            .select("doc_id", "held_out", "n_tokens",
-                    (F.round(F.coalesce(F.col("known") * share, F.lit(0.0))).cast("long") + (F.col("ends") > 0).cast("long")).alias("n_known"),
-                    "train_tokens",
-                    (F.coalesce(F.col("logs") * share, F.lit(0.0)) + F.log10(F.col("ends") + 0.5)
-                     - F.col("n_tokens") * F.col("norm")).alias("base_score"), "score"))
+    spark = docs.sparkSession
+    held_out, held_back = (F.coalesce(c, F.lit(False)) for c in (held_out, held_back))
+    docs = docs.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out"), (~held_out).alias("train"),
+                       (held_back & ~held_out).alias("held"))
+    model = fit(docs.where("train"), F.col("held"))
+    counts = spark.read.parquet(write_parquet(word_counts(docs, model), run_dir(spark, "word_counts")))
+    spark.sparkContext._jvm.System.gc()  # lets Spark drop the shuffle files of the counts
+
+    ends, held_ends = docs.agg(F.count_if("train"), F.count_if("held")).first()
+    total, held, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("held"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    tokens = total + ends
+    weight = whole_word_weight(counts, tokens - held - held_ends)
+    norm = float(np.log10(tokens + 0.5 * (distinct + (ends > 0) + 1)))
+    end = float(np.log10(weight * ends / max(tokens, 1) + (1 - weight) * 10.0 ** float(model.log10[SPACE])))
+
+    spelled = F.col("spelling").cast("double") + float(np.log10(1 - weight))
+    likely = F.when(F.col("c") > 0, F.log10(F.col("c") * (weight / max(tokens, 1)) + F.pow(F.lit(10.0), spelled))).otherwise(spelled)
+    sums = (words_by_document(docs).join(counts.select("word", F.col("n").alias("c"), "spelling"), "word")
+            .groupBy(F.col("doc_id").alias("id")).agg(
+                F.sum("n").alias("words"), F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("known"),
+                F.sum(F.col("n") * F.log10(F.col("c") + 0.5)).alias("logs"), F.sum(F.col("n") * likely).alias("model")))
+    rows = docs.select("doc_id", "held_out", (F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)) + 1)
+                       .cast("long").alias("n_tokens"))
+
+    def own(column: str) -> Column:
+        """Rows that repeat an id share its sums."""
+        return F.when(F.col("words") > 0, F.col(column) * (F.col("n_tokens") - 1) / F.col("words")).otherwise(0.0)
+
+    return (rows.join(sums, rows["doc_id"].eqNullSafe(sums["id"]), "left")
+            .select("doc_id", "held_out", "n_tokens", (F.round(own("known")).cast("long") + int(ends > 0)).alias("n_known"),
+                    F.lit(tokens).cast("long").alias("train_tokens"),
+                    (own("logs") + float(np.log10(ends + 0.5)) - F.col("n_tokens") * norm).alias("base_score"),
+                    (own("model") + end).alias("score")))
 
 
 def _fold(column: str = "doc_id") -> Column:
