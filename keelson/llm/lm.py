@@ -123,13 +123,13 @@ def fit(docs: DataFrame, held_back: Column) -> CharacterModel:
     size = SYMBOLS ** ORDER
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, size), np.int32)
+        total = np.zeros((2, size), np.int64)
         for part in slices(batches):
             words, points, sizes = characters(part.column("text"))
             codes = _codes(shared.value[points], sizes)
             held = np.repeat(np.repeat(part.column("held").to_numpy(zero_copy_only=False), words.counts), sizes)
-            np.add.at(total[0], codes[~held], 1)
-            np.add.at(total[1], codes[held], 1)
+            total[0] += np.bincount(codes[~held], minlength=size)
+            total[1] += np.bincount(codes[held], minlength=size)
         at = np.flatnonzero(total.any(axis=0))
         for a in range(0, len(at), 100_000):
             part = at[a:a + 100_000]
