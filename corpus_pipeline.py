@@ -24,7 +24,8 @@ from keelson.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return quality.keep_good(docs, quality.trusted_sample(read_table(spark, sf_dir, "labels")))
+    labels = read_table(spark, sf_dir, "labels")
+    return quality.keep_good(docs, quality.trusted_sample(labels), quality.poor_sample(labels))
 
 
 def cut_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,6 +41,17 @@ def test_quality_tells_labelled_documents_apart(spark, sample_dir):
     assert found.where("quality = 0 and kept").count() == 0
 
 
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_good_documents_outside_the_trusted_sample_are_kept(spark, data_root, size):
+    """In every language; one language has no labelled document at all."""
+    docs, labels = (read_table(spark, os.path.join(data_root, size), t) for t in ("documents", "labels"))
+    seen = labels.join(docs.select("doc_id", "lang"), "doc_id").where("(quality = 0 or doc_id % 2 = 0) and lang <> 'de'")
+    found = quality.quality_measures(docs, quality.trusted_sample(seen), quality.poor_sample(seen))
+    unseen = found.join(labels.where("quality = 1"), "doc_id").join(seen, "doc_id", "left_anti").where("not base_failed")
+    assert unseen.count() > 0 and unseen.where("not kept").count() == 0
+    assert found.join(labels.where("quality = 0"), "doc_id").where("kept").count() == 0
+
+
 def test_pieces_equal_the_library_and_decode_exactly(spark, odd_docs, no_docs):
     import sentencepiece
 
