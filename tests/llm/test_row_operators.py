@@ -52,6 +52,12 @@ def test_good_documents_outside_the_trusted_sample_are_kept(spark, data_root, si
     assert found.join(labels.where("quality = 0"), "doc_id").where("kept").count() == 0
 
 
+def test_toxic_documents_are_not_trusted(spark):
+    labels = spark.createDataFrame([(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, 1, None), (None, 1, 0)], "doc_id long, quality int, toxic int")
+    assert {r.doc_id for r in quality.trusted_sample(labels).collect()} == {1, 4}
+    assert {r.doc_id for r in quality.poor_sample(labels).collect()} == {3}
+
+
 def test_pieces_equal_the_library_and_decode_exactly(spark, odd_docs, no_docs):
     import sentencepiece
 
