@@ -30,13 +30,17 @@ from keelson.sources.tables import read_table
 
 ROUNDS = 10
 
-NUMBERS = re.compile(r"""
-    (?P<secret>(?<![0-9A-Za-z])(?=[a-f]*[0-9])[0-9a-f]{24,}(?![0-9A-Za-z]))
-  | (?P<date>(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d]|[.-]\d))
-  | (?P<social>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d]|-\d))
-  | (?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d))
-  | (?P<phone>\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\(\d{3}\)[ ]?\d{3}-\d{4}(?!\d))
-  | (?P<card>(?<![\d.+-])\d(?:[ -]?\d){12,18}(?!\d|[.-]\d))
+# What may follow a phone number after a space and is no part of it.
+ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
+OTHER = rf"(?:{ADDRESS}|(?:\d{{4}}-\d\d-\d\d|\d\d[./]\d\d[./]\d{{4}}|\d{{3}}-\d\d-\d{{4}}|\d(?:[ -]?\d){{12,18}})(?!\d|[.-]\d))"
+NUMBERS = re.compile(rf"""
+    (?P<secret>(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{{24,}}(?![0-9A-Za-z]))
+  | (?P<date>(?<![\d.-])(?:\d{{4}}-\d\d-\d\d|\d\d[./]\d\d[./]\d{{4}})(?![\d]|[.-]\d))
+  | (?P<social>(?<![\d-])\d{{3}}-\d\d-\d{{4}}(?![\d]|-\d))
+  | (?P<address>(?<![\d.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\d|\.\d))
+  | (?P<phone>\+\d{{1,3}}[ .-]?(?:\(\d{{2,4}}\)|\d{{2,4}})(?:(?![ ]{ADDRESS})[ .-]?\d{{2,4}}){{2}}
+      (?:(?![ ]{OTHER})[ .-]?\d{{2,4}}){{0,2}}(?!\d)|(?<!\d)\(\d{{3}}\)[ ]?\d{{3}}-\d{{4}}(?!\d))
+  | (?P<card>(?<![\d.+-])\d(?:[ -]?\d){{12,18}}(?!\d|[.-]\d))
 """, re.VERBOSE)
 EMAIL = re.compile(r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DIGIT = re.compile("[0-9]")
@@ -90,6 +94,18 @@ def _refill(shape: str, digits: str) -> str:
     return "".join(next(rest) if c.isdigit() else c for c in shape)
 
 
+def _replace_secret(text: str, key: bytes, back: bool) -> str:
+    """Another hexadecimal number in the same case; both cases of a number have the same pseudonym but for the case."""
+    if text.isdigit():
+        return permute_characters(text, [DIGITS] * len(text), key, "digits", back)
+    mixed = text not in (text.lower(), text.upper())
+    made, alphabet = text if mixed else text.lower(), HEX + "ABCDEF" if mixed else HEX
+    while True:  # walk on until digits and letters show again what kind of number it is
+        made = permute_characters(made, [alphabet] * len(text), key, "mixed" if mixed else "secret", back)
+        if DIGIT.search(made) and not made.isdigit() and mixed == (made not in (made.lower(), made.upper())):
+            return made.upper() if text.isupper() else made
+
+
 def replace_value(kind: str, text: str, key: bytes, back: bool = False) -> str:
     """The pseudonym of one value, or the value itself where it is not valid."""
     digits = "".join(c for c in text if c in DIGITS)
@@ -134,7 +150,7 @@ def replace_value(kind: str, text: str, key: bytes, back: bool = False) -> str:
         for i, c in zip(at, new):
             out[i] = c
         return "".join(out) + "@" + host
-    return permute_characters(text, [HEX] * len(text), key, kind, back)
+    return _replace_secret(text, key, back)
 
 
 def replacer(key: bytes, back: bool = False) -> Callable[[str], tuple[str, int]]:

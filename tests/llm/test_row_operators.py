@@ -160,10 +160,29 @@ def test_pseudonyms_keep_format_link_and_turn_back(spark, odd_docs):
     assert first.replace(" ", "") == second and pseudonyms.check_digit(second[:-1]) == second[-1]
     wrong = "8007782375593432 and 2026-02-30 and 300.1.1.1"
     assert rewrite(wrong) == (wrong, 0)
+    assert rewrite(PERSONAL.upper())[1] == 8
     out = pseudonyms.pseudonymise(odd_docs, b"key")
     assert out.columns == [*odd_docs.columns, "n_replaced"] and out.where("n_replaced > 0").count() == 0
 
 
+@pytest.mark.parametrize("turn", [str.upper, str.lower, str.title])
+def test_secrets_keep_their_case(turn):
+    rewrite, back = pseudonyms.replacer(b"key"), pseudonyms.replacer(b"key", back=True)
+    for number in range(200):  # made-up secrets, some almost without digits
+        secret = turn(f"{number:03d}abcdefabcdefabcdefabcdef"[number % 3:])
+        made, count = rewrite(f"TOKEN = {secret}")
+        assert count == 1 and secret not in made and back(made) == (f"TOKEN = {secret}", 1)
+        assert turn is str.title or turn(made[8:]) == made[8:]
+
+
+@pytest.mark.parametrize("value", ["192.168.10.20", "10.20.30.5", "1999-12-31", "078-05-1120", "4111 1111 1111 1111"])
+@pytest.mark.parametrize("phone", ["+1 (499) 555-6503", "+49 30 5678 1234"])
+def test_phone_numbers_end_before_the_next_value(phone, value):
+    """Made-up values, each rewritten as it is when it stands alone."""
+    rewrite = pseudonyms.replacer(b"key")
+    assert rewrite(f"{phone} {value}") == (f"{rewrite(phone)[0]} {rewrite(value)[0]}", 2)
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 100, 1009])
 def test_permutation_is_one_to_one(size):
     made = [pseudonyms.permute(v, size, b"k", "t") for v in range(size)]
