@@ -38,6 +38,7 @@ LENGTH = 50
 ANCHOR = 12
 PASSES = 4
 TASK_BYTES = 16 << 20
+BLOCK = 8 << 20
 
 AROUND = "key long, doc_id long, begin int, windows int, around binary"
 AROUND_ARROW = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("begin", pa.int32()), ("windows", pa.int32()),
@@ -48,7 +49,10 @@ KEPT_ARROW = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_rem
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each anchor, the first window that chose it and how many windows in a row did."""
+    """Hash of each anchor, the first window that chose it and how many windows in a row did.
+
+    Positions take 24 bits, so ``data`` is shorter than 16 MB.
+    """
     n = len(data) - LENGTH + 1
     if n <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -86,11 +90,16 @@ def repeated(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 def _around(number: int):
     """Rows of one pass: the bytes around each anchor, or null where the slice itself holds an earlier copy."""
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+        """Every window of the texts in one block: the block, its text offsets and where in each text it begins."""
         for part in slices(batches):
             data, offsets = text_bytes(part.column("text"))
-            if len(data) >= 1 << 24:
-                raise ValueError("a text of 16 MB or more; split it first")
+            for begin in range(0, len(data), BLOCK):
+                block = data[begin:begin + BLOCK + LENGTH - 1]
+                yield part, block, np.clip(offsets - begin, 0, len(block)), np.maximum(begin - offsets[:-1], 0)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, offsets, skipped in blocks(batches):
             key, first, count = anchors(data, offsets)
             own = np.flatnonzero(key % np.uint64(PASSES) == np.uint64(number))
             key, first, count = key[own], first[own], count[own]
@@ -105,7 +114,7 @@ def _around(number: int):
                 pa.py_buffer(np.packbits(~settled, bitorder="little")),
                 pa.py_buffer(np.concatenate([[0], np.cumsum(size)]).astype(np.int32)),
                 pa.py_buffer(data[spread_ranges(first, size)])])
-            yield batch(AROUND_ARROW, key.view(np.int64), docs, first - offsets[text], count, around)
+            yield batch(AROUND_ARROW, key.view(np.int64), docs, first - offsets[text] + skipped[text], count, around)
 
     return rows
 

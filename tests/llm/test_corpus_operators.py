@@ -94,6 +94,16 @@ def test_repeated_passages_match_brute_force(odd_docs, no_docs):
     assert substrings.remove_repeats(no_docs).count() == 0
 
 
+def test_passages_in_a_very_long_text(spark):
+    """Made-up text of 17 MB with known passages at its start, across the ends of blocks and at its end."""
+    letters = np.random.default_rng(4).integers(97, 123, 17 << 20, np.uint8)
+    places = [0, substrings.BLOCK - 100, 2 * substrings.BLOCK - 30, len(letters) - 200]
+    rows = [(i, letters[p:p + 200].tobytes().decode()) for i, p in enumerate(places)] + [(9, letters.tobytes().decode())]
+    found = {r.doc_id: r for r in substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (found[9].n_bytes, found[9].n_removed, found[9].n_spans) == (len(letters), 800, 4)
+    assert all(found[i].n_removed == 0 for i in range(4))
+
+
 def test_benchmark_items_are_found_with_small_changes(spark, odd_docs, no_docs):
     item, other = prose(7, 60), prose(8, 30)
     words = item.split()
