@@ -6,7 +6,9 @@ would move the corpus many times over, so only sampled suffixes are moved and
 the rest follows from them. Every window of ``LENGTH`` bytes is represented by
 the position in it whose ``ANCHOR`` bytes have the smallest hash: equal windows
 choose the same position, and neighbours mostly share one. All text around an
-anchor goes to one task, where the windows that chose it are compared.
+anchor goes to one task, where the windows that chose it are compared. Common
+phrases make anchors with too many surroundings for one task; their windows
+are sent one by one, each to the task of its own hash.
 
 The anchors are handled in ``PASSES`` rounds of disjoint hashes, so the disk
 holds a fraction of them at a time. Passages that repeat within a slice of
@@ -39,6 +41,8 @@ ANCHOR = 12
 PASSES = 4
 TASK_BYTES = 16 << 20
 BLOCK = 8 << 20
+MOST_ROWS = 100_000
+SAMPLE = 64
 
 AROUND = "key long, doc_id long, begin int, windows int, around binary"
 AROUND_ARROW = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("begin", pa.int32()), ("windows", pa.int32()),
@@ -87,28 +91,54 @@ def repeated(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _around(number: int):
-    """Rows of one pass: the bytes around each anchor, or null where the slice itself holds an earlier copy."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Every window of the texts in one block: the block, its text offsets and where in each text it begins."""
+    for part in slices(batches):
+        data, offsets = text_bytes(part.column("text"))
+        for begin in range(0, len(data), BLOCK):
+            block = data[begin:begin + BLOCK + LENGTH - 1]
+            yield part, block, np.clip(offsets - begin, 0, len(block)), np.maximum(begin - offsets[:-1], 0)
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-        """Every window of the texts in one block: the block, its text offsets and where in each text it begins."""
-        for part in slices(batches):
-            data, offsets = text_bytes(part.column("text"))
-            for begin in range(0, len(data), BLOCK):
-                block = data[begin:begin + BLOCK + LENGTH - 1]
-                yield part, block, np.clip(offsets - begin, 0, len(block)), np.maximum(begin - offsets[:-1], 0)
+
+def frequent_anchors(docs: DataFrame, most_rows: int = MOST_ROWS, sample: int = SAMPLE) -> np.ndarray:
+    """Sorted hashes of the anchors with more than about ``most_rows`` rows, judged by one document in ``sample``.
+
+    They only decide how windows travel, so a wrong estimate changes no result.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets, _ in _blocks(batches):
+            key, n = np.unique(anchors(data, offsets)[0], return_counts=True)
+            yield batch(pa.schema([("key", pa.int64()), ("n", pa.int64())]), key.view(np.int64), n)
+
+    rows = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(sample)) == 0).select("text").mapInArrow(count, "key long, n long")
+            .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") * sample > most_rows).select("key").toArrow())
+    return np.sort(rows.column("key").to_numpy().view(np.uint64))
+
+
+def _around(number: int, frequent: np.ndarray):
+    """Rows of one pass: the bytes around each anchor, or null where the slice itself holds an earlier copy.
+
+    Each window of a ``frequent`` anchor has a row of its own, under its own hash.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets, skipped in blocks(batches):
+        for part, data, offsets, skipped in _blocks(batches):
             key, first, count = anchors(data, offsets)
             own = np.flatnonzero(key % np.uint64(PASSES) == np.uint64(number))
             key, first, count = key[own], first[own], count[own]
             if not len(key):
                 continue
+            hashes = Hasher(data)
+            if len(frequent):
+                many = np.isin(key, frequent)
+                at = spread_ranges(first[many], count[many])
+                key = np.concatenate([key[~many], hashes(at, at + LENGTH)])
+                first, count = np.concatenate([first[~many], at]), np.concatenate([count[~many], np.ones(len(at), np.int64)])
             text = np.searchsorted(offsets, first, "right") - 1
             docs = part.column("doc_id").to_numpy()[text]
             size = count + LENGTH - 1
-            settled = repeated(Hasher(data)(first, first + size) ^ key, docs)
+            settled = repeated(hashes(first, first + size) + key * np.uint64(2), docs)
             size[settled] = 0
             around = pa.Array.from_buffers(pa.binary(), len(key), [
                 pa.py_buffer(np.packbits(~settled, bitorder="little")),
@@ -129,7 +159,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept.append(part.filter(part.column("around").is_valid()))
     if not kept or not sum(p.num_rows for p in kept):
         return
-    rows = pa.Table.from_batches(kept).combine_chunks().to_batches()
+    rows = pa.Table.from_batches(kept)
+    at = rows.schema.get_field_index("around")  # 64-bit offsets keep all rows in one piece, whatever their size
+    rows = rows.set_column(at, "around", rows.column(at).cast(pa.large_binary())).combine_chunks().to_batches()
     for part in rows:
         key, docs, begin, count = (part.column(c).to_numpy() for c in ("key", "doc_id", "begin", "windows"))
         # Only anchors that several documents have can hold a repeated window.
@@ -142,7 +174,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(rows_):
             continue
         _, offsets, data = part.column("around").buffers()
-        offsets = np.frombuffer(offsets, np.int32)[part.column("around").offset:]
+        offsets = np.frombuffer(offsets, np.int64)[part.column("around").offset:]
         data = np.frombuffer(data, np.uint8)
         at = spread_ranges(offsets[rows_].astype(np.int64), count[rows_].astype(np.int64))
         row = np.repeat(rows_, count[rows_])
@@ -160,8 +192,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     folder, parts = run_dir(spark, "repeated_spans"), []
+    frequent = frequent_anchors(docs)
     for number in range(PASSES):
-        spans = (docs.mapInArrow(_around(number), AROUND)
+        spans = (docs.mapInArrow(_around(number, frequent), AROUND)
                  .repartition(1 + int(total * 4 / PASSES) // TASK_BYTES, F.coalesce(F.when(F.col("around").isNotNull(), F.col("key")), "doc_id"))
                  .mapInArrow(_compare, "doc_id long, begin int, end int"))
         parts.append(write_parquet(spans, f"{folder}/{number}"))

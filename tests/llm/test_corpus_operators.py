@@ -1,6 +1,7 @@
 """Operators that compare documents, against brute force on small rows."""
 
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -104,6 +105,26 @@ def test_passages_in_a_very_long_text(spark):
     assert all(found[i].n_removed == 0 for i in range(4))
 
 
+def test_common_phrases_are_spread_over_tasks(spark, odd_docs, no_docs, monkeypatch):
+    """Made-up documents that share a phrase in different surroundings; results do not depend on how windows travel."""
+    import pyarrow as pa
+
+    texts = [f"{prose(100 + i, 30)} this phrase stands in every one of the texts {prose(900 + i, 30)}" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    frequent = substrings.frequent_anchors(docs, 200, 1)
+    assert len(frequent) and not len(substrings.frequent_anchors(docs))
+    rows = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "text": texts})
+
+    def most(known):
+        keys = [k for n in range(substrings.PASSES) for b in substrings._around(n, known)(iter([rows])) for k in b.column("key").to_pylist()]
+        return max(Counter(keys).values())
+
+    assert most(frequent[:0]) > 200 and most(frequent) < 200
+    every = substrings.frequent_anchors(odd_docs.where("doc_id is not null and text is not null"), 0, 1)
+    monkeypatch.setattr(substrings, "frequent_anchors", lambda docs: every)
+    test_repeated_passages_match_brute_force(odd_docs, no_docs)
+
+
 def test_benchmark_items_are_found_with_small_changes(spark, odd_docs, no_docs):
     item, other = prose(7, 60), prose(8, 30)
     words = item.split()
