@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.llm import vamana
@@ -41,6 +41,11 @@ def usable(vectors: DataFrame) -> DataFrame:
         finite & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull())
 
 
+def spread(rows: DataFrame, *key: str) -> GroupedData:
+    """Group rows by ``key`` over a fixed number of tasks: by size alone, adaptive execution would put small but slow groups into one."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key).groupBy(*key)
+
+
 def _matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(rows, -1)
 
@@ -73,7 +78,7 @@ def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS, width: int = B
             "edges": pa.array(list(edges.astype(np.int32)), pa.list_(pa.int32()))})
 
     dealt = rows.join(counts, "length").withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
-    index = dealt.select("length", "shard", "id", "vector").groupBy("length", "shard").applyInArrow(graph, INDEX)
+    index = spread(dealt.select("length", "shard", "id", "vector"), "length", "shard").applyInArrow(graph, INDEX)
     return vectors.sparkSession.read.parquet(write_parquet(index, run_dir(vectors.sparkSession, "neighbours")))
 
 
@@ -127,7 +132,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, width: int = SEARCH_WID
     def answer(nodes: pa.Table, asking: pa.Table) -> pa.Table:
         return _answers(nodes, asking, k, max(width, k + 1)) if nodes.num_rows and asking.num_rows else empty
 
-    found = held.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(answer, FOUND)
+    found = spread(held, *key).cogroup(spread(asked, *key)).applyInArrow(answer, FOUND)
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
             .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
