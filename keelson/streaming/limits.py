@@ -25,15 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keelson.functions.shipping import ship_by_value
 from keelson.plans.syslog import COLUMNS, passed_events
 from keelson.session import run_dir
 from keelson.sources.tables import read_table, table_path
 from keelson.streaming.files import join_on_keys, run_to_end, table_stream
 from keelson.streaming.windows import _seconds
 
-ship_by_value(__name__)
-
 KEY = ["host", "program", "window_us"]
 FIELDS = ["ts_us", "facility", "severity", "message"]
 PASSED_SCHEMA = ("host string, program string, window_us long, events long, ts_us long, "

@@ -24,15 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keelson.functions.shipping import ship_by_value
 from keelson.plans.syslog import COLUMNS, KNOCK_DPT, KNOCK_SRC, knock_matches
 from keelson.session import run_dir
 from keelson.sources.tables import read_table, table_path
 from keelson.streaming.files import join_on_keys, run_to_end, table_stream
 from keelson.streaming.windows import _seconds
 
-ship_by_value(__name__)
-
 MATCH_SCHEMA = "host string, src string, first_us long, last_us long"
 STATE_SCHEMA = "ts_us array<long>, port array<int>, row array<string>"
 DEFAULT_PORTS = [1111, 2222, 3333]
