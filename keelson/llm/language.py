@@ -16,7 +16,6 @@ predicted one by one, so repeated rows get equal answers.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -43,14 +42,13 @@ class LanguageModel(NamedTuple):
     moves: list[np.ndarray]
 
 
-@lru_cache(1)
 def _letters() -> np.ndarray:
     return np.array([chr(i).isalpha() for i in range(0x110000)])
 
 
-def _symbol_table(alphabet: str) -> np.ndarray:
+def _symbol_table(alphabet: str, letters: np.ndarray) -> np.ndarray:
     """Symbol of each code point: 0 a gap, 1.. the alphabet in both cases, the last one any other letter."""
-    table = np.where(_letters(), len(alphabet) + 1, 0).astype(np.int64)
+    table = np.where(letters, len(alphabet) + 1, 0).astype(np.int64)
     for k, c in enumerate(alphabet, 1):
         for form in (c, c.upper()):
             if len(form) == 1:
@@ -107,7 +105,7 @@ def fit(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS, sample_docs: int
     texts = ["\n".join(r.text for r in sorted(rows, key=lambda r: r.place) if r.lang == name)[:sample_chars].lower()
              for name in languages]
     alphabet = "".join(sorted({c for text in texts for c in text if c.isalpha()}))
-    table, width = _symbol_table(alphabet), len(alphabet) + 2
+    table, width = _symbol_table(alphabet, _letters()), len(alphabet) + 2
     moves = []
     for text in texts:
         found = suffix_automaton([int(table[ord(c)]) for c in text], width)
@@ -142,11 +140,12 @@ def phrases(model: LanguageModel, symbols: np.ndarray, offsets: np.ndarray) -> n
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) for each row; the score is the winner's lead over the next language."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        table, letters = _symbol_table(model.alphabet), _letters()
+        model = LanguageModel(*shared.value)
+        letters = _letters()
+        table = _symbol_table(model.alphabet, letters)
         names = np.array([*model.languages, "und"], object)
         for part in slices(batches):
             data, offsets = text_bytes(part.column("text"))

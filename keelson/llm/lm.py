@@ -162,10 +162,10 @@ def word_counts(docs: DataFrame, model: CharacterModel) -> DataFrame:
     ``n`` counts it in all training rows, ``held`` in those held back;
     ``spelling`` is the log10 probability of its characters.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = CharacterModel(*shared.value)
         for part in slices(batches):
             words, points, sizes = characters(part.column("text"))
             word, first, at = np.unique(words.hashes, return_index=True, return_inverse=True)

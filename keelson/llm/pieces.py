@@ -313,13 +313,14 @@ def decode(ids: np.ndarray, counts: np.ndarray, table: PieceTable) -> tuple[np.n
 
 def encode_documents(docs: DataFrame, table: PieceTable) -> DataFrame:
     """(doc_id, n_pieces, pieces, exact) per row; ``exact`` says that decoding gives the text back."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(table))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        table = PieceTable(*shared.value)
+        encoder = Encoder(table)
         for part in slices(batches, limit=SLICE):
             ids, counts = encoder.encode(part.column("text"))
-            data, offsets = decode(ids, counts, shared.value)
+            data, offsets = decode(ids, counts, table)
             back = pa.LargeStringArray.from_buffers(len(counts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
             yield batch(ENCODED_ARROW, part.column("doc_id"), counts,
                         pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids)),
@@ -330,14 +331,15 @@ def encode_documents(docs: DataFrame, table: PieceTable) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, table: PieceTable) -> DataFrame:
     """(doc_id, text) from rows with ``doc_id`` and ``pieces``; null pieces give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
+    shared = encoded.sparkSession.sparkContext.broadcast(tuple(table))
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = PieceTable(*shared.value)
         for part in batches:
             pieces = part.column("pieces")
             counts = pc.fill_null(pc.list_value_length(pieces), 0).to_numpy(zero_copy_only=False)
-            data, offsets = decode(pieces.flatten().to_numpy(), counts, shared.value)
+            data, offsets = decode(pieces.flatten().to_numpy(), counts, table)
             yield batch(schema, part.column("doc_id"), pa.StringArray.from_buffers(
                 len(counts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)))
 
