@@ -22,7 +22,7 @@ _TIME = r"(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})"
 # The combined log format plus the optional forwarded-for field.
 ACCESS_LINE_PATTERN = (
     r"^(\S++) (\S++) (\S++) \[" + _TIME + r"\] " + _QUOTED + r" (\d{3}) (\d+|-) "
-    + _QUOTED + " " + _QUOTED + r"(?: " + _QUOTED + r")?\z"
+    + _QUOTED + " " + _QUOTED + r'(?: ("[^"\\]*+(?:\\.[^"\\]*+)*+"))?\z'  # with its quotes, to tell an empty field from none
 )
 ACCESS_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 FIELDS = ("ip", "ident", "user", "time", "request", "status", "bytes",
@@ -63,7 +63,7 @@ def access_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     )
     ok = F.col("_ts").isNotNull()
     req = F.col("_req")
-    fwd = F.when(g["forwarded_for"] != "", g["forwarded_for"])
+    fwd = F.when(g["forwarded_for"] != "", F.substring(g["forwarded_for"], F.lit(2), F.length(g["forwarded_for"]) - 2))
     return stage4.select(
         *keep,
         F.when(ok, _null_dash(g["ip"])).alias("ip"),

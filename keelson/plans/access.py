@@ -1,8 +1,9 @@
 """Web access-log reports: the parsed request table and the hourly report's parts.
 
-All reports start from ``parsed_access_log``: raw lines de-duplicated on
-``(file, line_no)`` (redelivered copies count once) and typed by
-``parse_access_line``. Counting reports aggregate with partial (map-side)
+All reports start from ``parsed_access_log``: raw lines, from a table or a
+folder of text files, are typed where they are read and then de-duplicated on
+``(file, line_no)`` (redelivered copies count once), so only the columns that
+a report needs are shuffled. Counting reports aggregate with partial (map-side)
 aggregation, so the one very busy client address never lands whole in one
 task; top-k reports use Spark's take-ordered plan, which keeps only k rows
 per partition before the final merge.
@@ -17,7 +18,7 @@ from keelson.functions.access_log import access_fields
 from keelson.functions.network import ipv4_to_long, subnet_table
 from keelson.operators.ranking import top_k
 from keelson.operators.ranges import longest_prefix_match
-from keelson.sources.tables import read_table
+from keelson.sources.lines import read_lines
 
 PARSED_COLUMNS = ["file", "line_no", "ip", "user", "ts", "method", "url", "protocol",
                   "status", "bytes", "referrer", "agent", "forwarded_for", "malformed"]
@@ -25,11 +26,11 @@ PARSED_COLUMNS = ["file", "line_no", "ip", "user", "ts", "method", "url", "proto
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:
     """Typed request rows from raw ``(file, line_no, value)`` lines, one per line."""
-    return access_fields(lines.dropDuplicates(["file", "line_no"]).select("file", "line_no", "value"))
+    return access_fields(lines.select("file", "line_no", "value")).dropDuplicates(["file", "line_no"])
 
 
 def parsed_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_access_lines(read_table(spark, data_dir, "access_log"))
+    return parse_access_lines(read_lines(spark, data_dir, "access_log"))
 
 
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +143,7 @@ WITH raw AS (
   SELECT file, line_no, any_value(value) AS value FROM access_log GROUP BY file, line_no
 ), m AS (
   SELECT file, line_no,
-    regexp_extract(value, '^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] "((?:[^"\\]|\\.)*)" (\d{3}) (\d+|-) "((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"(?: "((?:[^"\\]|\\.)*)")?$',
+    regexp_extract(value, '^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] "((?:[^"\\]|\\.)*)" (\d{3}) (\d+|-) "((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"(?: ("(?:[^"\\]|\\.)*"))?$',
       ['ip','ident','usr','tm','request','status','bytes','referrer','agent','fwd']) AS g,
     regexp_full_match(value, '(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] "((?:[^"\\]|\\.)*)" (\d{3}) (\d+|-) "((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"(?: "((?:[^"\\]|\\.)*)")?') AS matched
   FROM raw
@@ -160,7 +161,7 @@ WITH raw AS (
     CASE WHEN ok AND g.bytes <> '-' THEN TRY_CAST(g.bytes AS BIGINT) END AS bytes,
     CASE WHEN ok AND g.referrer <> '-' THEN replace(g.referrer, '\"', '"') END AS referrer,
     CASE WHEN ok AND g.agent <> '-' THEN replace(g.agent, '\"', '"') END AS agent,
-    CASE WHEN ok AND g.fwd <> '-' AND g.fwd <> '' THEN replace(g.fwd, '\"', '"') END AS forwarded_for,
+    CASE WHEN ok AND g.fwd NOT IN ('', '"-"') THEN replace(g.fwd[2:-2], '\"', '"') END AS forwarded_for,
     NOT ok AS malformed
   FROM (SELECT *, coalesce(matched AND ts0 IS NOT NULL, false) AS ok,
                regexp_full_match(g.request, '[^ ]+ [^ ]+ [^ ]+') AS req3 FROM t)

@@ -7,10 +7,15 @@ price in force at sale time uses the as-of lookup. Money stays decimal.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.asof import join_asof
+from keelson.operators.changes import distinct_changes
+from keelson.operators.inserts import create_table, insert_rows
+from keelson.operators.ranking import global_positions
 from keelson.session import run_dir
 from keelson.sources.store import write_parquet
 from keelson.sources.tables import read_table
@@ -19,11 +24,14 @@ MART_TYPE = "decimal(15,2)"
 
 
 def revenue_by_name(sales: DataFrame, goods: DataFrame, out_type: str = MART_TYPE) -> DataFrame:
-    """Sum of current price times quantity per product name, over joined sales."""
-    joined = sales.select("good_id", "sales_qty").join(
-        goods.select(F.col("goods_id").alias("good_id"), "good_name", "good_price"), "good_id")
-    return joined.groupBy("good_name").agg(
-        F.sum(F.col("good_price") * F.col("sales_qty")).cast(out_type).alias("sum_sale"))
+    """Sum of current price times quantity per product name.
+
+    Quantities are summed per product before the join, so prices meet one row per product.
+    """
+    sold = sales.groupBy("good_id").agg(F.sum("sales_qty").alias("sold"))
+    priced = sold.join(goods.select(F.col("goods_id").alias("good_id"), "good_name", "good_price"), "good_id")
+    return priced.groupBy("good_name").agg(
+        F.sum(F.col("good_price") * F.col("sold")).cast(out_type).alias("sum_sale"))
 
 
 def sales_mart_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,6 +117,46 @@ def sales_hot_extract(spark: SparkSession, data_dir: str, good: int = 7,
     return spark.read.parquet(path)
 
 
+def sales_staged_load(spark: SparkSession, data_dir: str, load_ts: str = "2026-03-30 00:00:00",
+                      root: str | None = None) -> DataFrame:
+    """Load staged sales, which carry a product and a quantity only, and return the whole sales table.
+
+    New ids run on from the largest one in order of arrival, and the time of
+    sale takes the table's default, ``load_ts``. A staged sale of an unknown
+    product is stored in ``<root>/rejected`` with the reason instead.
+    """
+    root = root or run_dir(spark, "sales_staged_load")
+    sales, goods = read_table(spark, data_dir, "sales_snapshot"), read_table(spark, data_dir, "goods", ["goods_id"])
+    staged = distinct_changes(read_table(spark, data_dir, "row_changes", ["table_name", "op", "source", "seq", "after"])
+                              .where("table_name = 'tmp.sales_import' and op = 'I'"))
+    staged = staged.select("source", "seq", "after.good_id", "after.sales_qty")
+    unknown = staged.join(goods, staged.good_id == goods.goods_id, "left_anti").where("good_id is not null")
+    write_parquet(unknown.withColumn("reason", F.lit("unknown product")), f"{root}/rejected")
+    known = (staged.join(goods, staged.good_id == goods.goods_id, "left").where("good_id is null or goods_id is not null")
+             .select("source", "seq", "good_id", "sales_qty"))
+
+    table = f"sales_{uuid.uuid4().hex[:12]}"
+    create_table(spark, table, sales.schema, {"sold_at": f"TIMESTAMP '{load_ts}'"}, f"{root}/sales")
+    insert_rows(sales, table)
+    last = sales.agg(F.coalesce(F.max("sales_id"), F.lit(0))).first()[0]
+    numbered = global_positions(known, [F.col("source"), F.col("seq")], "place")
+    insert_rows(numbered.select((F.col("place") + last).alias("sales_id"), "good_id", "sales_qty"), table)
+    return spark.table(table)
+
+
+SALES_STAGED_LOAD_SQL = """
+WITH staged AS (
+  SELECT DISTINCT ON (source, seq) source, seq, after.good_id AS good_id, after.sales_qty AS sales_qty
+  FROM row_changes WHERE table_name = 'tmp.sales_import' AND op = 'I'
+)
+SELECT sales_id, good_id, sales_qty, sold_at FROM sales_snapshot
+UNION ALL
+SELECT row_number() OVER (ORDER BY source, seq) + (SELECT coalesce(max(sales_id), 0) FROM sales_snapshot),
+       good_id, sales_qty, TIMESTAMP '2026-03-30 00:00:00'
+FROM staged WHERE good_id IS NULL OR good_id IN (SELECT goods_id FROM goods)
+"""
+
+
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales whose non-null product reference matches no product, per missing id."""
     goods = read_table(spark, data_dir, "goods", ["goods_id"])
