@@ -1,9 +1,9 @@
 """Replicating the sales table from its row-level change feed, and auditing the feed.
 
 The replica starts from ``sales_snapshot`` and applies the ``public.sales``
-changes (see ``keelson.operators.changes``). ``ReplicaStore`` keeps each
-state in a fresh folder with the last applied ``seq`` per publisher, so a
-stopped run resumes and a replayed batch changes nothing.
+changes (see ``keelson.operators.changes``). ``ReplicaStore`` keeps what each
+batch changes in a fresh folder with the last applied ``seq`` per publisher,
+so a stopped run resumes and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.changes import (apply_changes, distinct_changes, events_with_prior_state,
-                                       key_events, tables_like)
+                                       key_events, last_events, tables_like)
 from keelson.operators.runs import consecutive_runs, gaps_between
 from keelson.session import run_dir
-from keelson.sources.store import exists, list_children, read_json, write_json, write_parquet
+from keelson.sources.store import exists, file_stats, list_children, read_json, write_json, write_parquet
 from keelson.sources.tables import read_table
 
 SALES_COLUMNS = ["sales_id", "good_id", "sales_qty", "sold_at"]
@@ -63,31 +63,33 @@ class VersionedState:
     def _meta(self, version: int):
         return read_json(self.spark, f"{self.root}/v{version:08d}/applied.json")
 
-    def versions(self) -> list[int]:
-        out = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith("v") and name[1:].isdigit() and self._meta(int(name[1:])) is not None:
-                out.append(int(name[1:]))
-        return sorted(out)
+    def latest(self) -> tuple[int, dict]:
+        """The last committed version and its record; 0 and an empty one before the first."""
+        for name in reversed(list_children(self.spark, self.root)):
+            if name.startswith("v") and name[1:].isdigit() and (meta := self._meta(int(name[1:]))) is not None:
+                return int(name[1:]), meta
+        return 0, {"applied": {}}
 
     def is_committed(self, version: int) -> bool:
         return self._meta(version) is not None
 
-    def current(self) -> tuple[int, DataFrame | None, dict[str, int]]:
-        vs = self.versions()
-        if not vs:
-            return 0, None, {}
-        v = vs[-1]
-        meta = self._meta(v)
-        data = self.spark.read.parquet(f"{self.root}/v{v:08d}/{meta['data']}")
-        return v, data, meta["applied"]
+    def current(self) -> DataFrame | None:
+        version, meta = self.latest()
+        return self.spark.read.parquet(f"{self.root}/{meta['data']}") if version else None
 
-    def commit(self, version: int, data: DataFrame, applied: dict[str, int]) -> DataFrame:
-        path = f"{self.root}/v{version:08d}"
-        name = "data" if not exists(self.spark, f"{path}/data") else f"data-{uuid.uuid4().hex[:12]}"
-        write_parquet(data, f"{path}/{name}")
-        write_json(self.spark, f"{path}/applied.json", {"applied": applied, "data": name})
-        return self.spark.read.parquet(f"{path}/{name}")
+    def write(self, version: int, name: str, data: DataFrame) -> str:
+        """Store ``data`` below the version's folder under a new name, which is returned relative to the root."""
+        path = f"v{version:08d}/{name}"
+        if exists(self.spark, f"{self.root}/{path}"):
+            path += f"-{uuid.uuid4().hex[:12]}"
+        write_parquet(data, f"{self.root}/{path}")
+        return path
+
+    def record(self, version: int, **meta) -> None:
+        write_json(self.spark, f"{self.root}/v{version:08d}/applied.json", meta)
+
+    def commit(self, version: int, data: DataFrame, applied: dict[str, int]) -> None:
+        self.record(version, applied=applied, data=self.write(version, "data", data))
 
 
 def new_changes(batch: DataFrame, applied: dict[str, int]) -> tuple[DataFrame | None, dict[str, int]]:
@@ -110,18 +112,51 @@ def new_changes(batch: DataFrame, applied: dict[str, int]) -> tuple[DataFrame |
 
 
 class ReplicaStore(VersionedState):
-    """The sales replica, kept current batch by batch."""
+    """The sales replica, kept current batch by batch and merged when it is read.
+
+    A batch stores only the last state of each row that it changes, so what is
+    written follows the batch, not the replica. When the stored changes have
+    grown to ``compact_share`` of the whole table's bytes, or to
+    ``compact_batches`` folders, the table is written whole again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_share: float = 0.25, compact_batches: int = 100):
+        super().__init__(spark, root)
+        self.compact_share, self.compact_batches = compact_share, compact_batches
 
     def start(self, snapshot: DataFrame) -> None:
-        if not self.versions():
+        if not self.latest()[0]:
             self.commit(1, snapshot.select(*SALES_COLUMNS), {})
 
-    def apply_batch(self, batch: DataFrame) -> DataFrame:
-        version, state, applied = self.current()
-        changes, merged = new_changes(distinct_changes(batch), applied)
-        if changes is None:
-            return state
-        return self.commit(version + 1, replay_sales(state, changes), merged)
+    def _merged(self, data: str, changes: list[str]) -> DataFrame:
+        table = self.spark.read.parquet(f"{self.root}/{data}")
+        if not changes:
+            return table
+        rows = self.spark.read.parquet(*[f"{self.root}/{c}" for c in changes])
+        last = rows.groupBy("sales_id").agg(F.max_by(F.struct("put", *SALES_VALUES), "version").alias("last"))
+        return table.join(last, "sales_id", "left_anti").unionByName(
+            last.where("last.put").select("sales_id", *[f"last.{c}" for c in SALES_VALUES]))
+
+    def current(self) -> DataFrame | None:
+        version, meta = self.latest()
+        return self._merged(meta["data"], meta.get("changes", [])) if version else None
+
+    def apply(self, version: int, changes: DataFrame, applied: dict[str, int]) -> None:
+        _, meta = self.latest()
+        last = last_events(key_events(changes, "sales_id"), ["sales_id"]).select(
+            "sales_id", "put", *[f"row.{c}" for c in SALES_VALUES], F.lit(version).alias("version"))
+        data, stored = meta["data"], [*meta.get("changes", []), self.write(version, "changes", last)]
+        sizes = [sum(size for _, size in file_stats(self.spark, f"{self.root}/{path}")) for path in (data, stored[-1])]
+        written = meta.get("bytes", 0) + sizes[1]
+        if written > self.compact_share * sizes[0] or len(stored) > self.compact_batches:
+            data, stored, written = self.write(version, "data", self._merged(data, stored)), [], 0
+        self.record(version, applied=applied, data=data, changes=stored, bytes=written)
+
+    def apply_batch(self, batch: DataFrame) -> None:
+        version, meta = self.latest()
+        changes, merged = new_changes(distinct_changes(batch), meta["applied"])
+        if changes is not None:
+            self.apply(version + 1, changes, merged)
 
 
 def replica_apply(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -132,7 +167,7 @@ def replica_apply(spark: SparkSession, data_dir: str, root: str | None = None,
     feed = tables_like(read_table(spark, data_dir, "row_changes"), [PUBLISHED])
     for lo, hi in seq_slices(feed, batches):
         store.apply_batch(feed.filter(F.col("seq").between(lo, hi)))
-    return store.current()[1]
+    return store.current()
 
 
 def seq_slices(feed: DataFrame, batches: int) -> list[tuple[int, int]]:

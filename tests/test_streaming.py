@@ -13,12 +13,14 @@ import duckdb
 import pytest
 
 from keelson.plans import access, replication, syslog
+from keelson.sources.store import file_stats
 from keelson.sources.tables import read_table
 from keelson.streaming import access_report, feeds, routing, windows
 from tests.oracle import assert_same
 
 SYSLOG_SCHEMA = "ts timestamp, host string, program string, facility string, severity int, message string"
 TXN_SCHEMA = "run_id long, ts timestamp, worker int, kind string, latency_ms double, failed boolean"
+SALES_SCHEMA = "sales_id long, good_id long, sales_qty int, sold_at timestamp"
 SALE = "struct<sales_id:long,good_id:long,sales_qty:int,sold_at:timestamp>"
 FEED_SCHEMA = (f"source string, table_name string, txn_id long, seq long, commit_ts timestamp, op string, "
                f"before {SALE}, after {SALE}")
@@ -174,6 +176,34 @@ def test_replica_and_mart_streams_equal_batch_jobs(spark, tmp_path):
     assert as_counter(mart) == as_counter(marts.sales_mart_maintain(spark, data, root=str(tmp_path / "mb")))
 
 
+def test_replica_batches_write_what_they_change(spark, tmp_path):
+    rows = [(i, i % 7, i % 11, t(2, 8, 0, 0)) for i in range(50_000)]
+    store = replication.ReplicaStore(spark, str(tmp_path / "replica"))
+    store.start(spark.createDataFrame(rows, SALES_SCHEMA))
+
+    def stored():
+        return sum(size for _, size in file_stats(spark, str(tmp_path / "replica")))
+
+    want, whole, written = {r[0]: r for r in rows}, stored(), []
+    for n in range(1, 9):
+        changed = [_change(3 * n, "U", _sale(n, 1, 1), _sale(n, 1, 100 + n)), _change(3 * n + 1, "D", _sale(n + 20, 1, 1), None),
+                   _change(3 * n + 2, "I", None, _sale(100_000 + n % 3, 5, n))]
+        before = stored()
+        store.apply_batch(spark.createDataFrame(changed, FEED_SCHEMA))
+        written.append(stored() - before)
+        want.pop(n + 20)
+        want[n], want[100_000 + n % 3] = _sale(n, 1, 100 + n), _sale(100_000 + n % 3, 5, n)
+    assert max(written) < whole / 10
+    assert {r.sales_id: tuple(r)[:3] for r in store.current().collect()} == {k: tuple(v)[:3] for k, v in want.items()}
+    # A store that writes the table whole after every second batch holds the same rows.
+    store = replication.ReplicaStore(spark, str(tmp_path / "compacted"), compact_batches=1)
+    store.start(spark.createDataFrame(rows, SALES_SCHEMA))
+    for n in range(3):
+        store.apply_batch(spark.createDataFrame([_change(n, "U", _sale(5, 1, 1), _sale(5, 2, n))], FEED_SCHEMA))
+    assert len(store.latest()[1]["changes"]) < 2 and store.current().where("sales_id = 5").first().sales_qty == 2
+    assert store.current().count() == len(rows)
+
+
 def test_replica_stream_rejects_seq_already_applied(spark, tmp_path):
     data = str(tmp_path / "data")
     _sales_tables(spark, data)
