@@ -1,14 +1,16 @@
 """The hourly access-log report, run incrementally over new log lines.
 
 Each run reads the lines that arrived since the previous run from the
-stream checkpoint, and drops lines already seen (equal ``(file, line_no)``)
-with streaming de-duplication, whose state lives in the checkpoint too.
-Every micro-batch stores, under its batch id:
+stream checkpoint, and leaves out lines already seen (equal ``(file, line_no)``)
+by a ledger of the line ranges read so far. A file that was read from its
+start is one range, so the ledger's size follows the number of files, not
+the number of lines. Every micro-batch stores, under its batch id:
 
 * ``partials``: the batch's part of every report section, as
   (section, item, hits, first_ts, last_ts) rows: line counts, time range,
   error count, and hits per client, URL and status;
-* ``errors``: the batch's 4xx/5xx request lines.
+* ``errors``: the batch's 4xx/5xx request lines;
+* ``ledger``: the ranges (file, first, last) read up to and with this batch.
 
 Each run writes its batches below its own run id, so nothing written by an
 earlier run is replaced; a batch counts once, from its first complete
@@ -24,20 +26,23 @@ whole in one task. A lock file keeps a second concurrent run out.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.access_log import access_fields
 from keelson.operators.ranking import top_k
-from keelson.plans.access import PARSED_ACCESS_LOG_SQL, error_requests_of, well_formed
+from keelson.operators.runs import consecutive_runs, merged_runs
+from keelson.plans.access import PARSED_ACCESS_LOG_SQL, error_requests_of, parse_access_lines, well_formed
 from keelson.session import run_dir
 from keelson.sources.store import _fs, exists, list_children, write_parquet
 from keelson.sources.tables import table_path
 from keelson.streaming.files import run_to_end, table_stream
 
+LEDGER = "file string, first long, last long"
+LINE_BLOCK = 4096
 REPORT_COLUMNS = ["section", "item", "hits", "first_ts", "last_ts"]
 
 
@@ -52,17 +57,18 @@ class RunInProgress(RuntimeError):
 class RunLock:
     """An exclusive lock file, created atomically and removed by the run that made it.
 
-    The holder renews the file's time with every batch. A file that has not
-    been renewed for ``stale_s`` seconds was left by a run that was killed;
-    it stays where it is, and the next run makes the file with the next
-    number.
+    The holder renews the file's time from a thread of its own, however long
+    a batch takes. A file that has not been renewed for ``stale_s`` seconds
+    was left by a run that was killed; it stays where it is, and the next run
+    makes the file with the next number.
     """
 
-    def __init__(self, spark: SparkSession, path: str, stale_s: float = 3600):
+    def __init__(self, spark: SparkSession, path: str, stale_s: float = 120):
         self.spark = spark
         self.path = path
         self.stale_s = stale_s
         self.held: str | None = None
+        self.released = threading.Event()
 
     def __enter__(self):
         folder, _, name = self.path.rpartition("/")
@@ -82,16 +88,19 @@ class RunLock:
             raise RunInProgress(f"a run holds {mine}") from err
         out.close()
         self.held = mine
+        threading.Thread(target=self._renew, daemon=True).start()
         return self
 
     def _file(self, number: int) -> str:
         return f"{self.path}.{number}" if number else self.path
 
-    def renew(self) -> None:
+    def _renew(self) -> None:
         fs, p, _ = _fs(self.spark, self.held)
-        fs.setTimes(p, int(time.time() * 1000), -1)
+        while not self.released.wait(self.stale_s / 4):
+            fs.setTimes(p, int(time.time() * 1000), -1)
 
     def __exit__(self, *exc):
+        self.released.set()
         if self.held:
             fs, p, _ = _fs(self.spark, self.held)
             fs.delete(p, False)
@@ -99,7 +108,7 @@ class RunLock:
 
 
 def complete(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, f"{folder}/partials/_SUCCESS") and exists(spark, f"{folder}/errors/_SUCCESS")
+    return all(exists(spark, f"{folder}/{part}/_SUCCESS") for part in ("partials", "errors", "ledger"))
 
 
 def first_complete(spark: SparkSession, batch_folder: str) -> str | None:
@@ -110,6 +119,29 @@ def first_complete(spark: SparkSession, batch_folder: str) -> str | None:
     return None
 
 
+def last_ledger(spark: SparkSession, batches: str, batch_id: int) -> DataFrame:
+    """The ranges read before batch ``batch_id``."""
+    for earlier in reversed([b for b in list_children(spark, batches) if int(b) < batch_id]):
+        if folder := first_complete(spark, f"{batches}/{earlier}"):
+            return spark.read.parquet(f"{folder}/ledger")
+    return spark.createDataFrame([], LEDGER)
+
+
+def unread_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The rows of ``lines`` (file, line_no, ...) that lie in no range of ``ledger``.
+
+    Ranges are cut to the part that the lines span and then into blocks of
+    ``LINE_BLOCK`` numbers, so the join has equal keys and small groups.
+    """
+    spans = lines.groupBy("file").agg(F.min("line_no").alias("low"), F.max("line_no").alias("high"))
+    near = (ledger.join(spans, "file").where("first <= high and last >= low")
+            .select("file", F.greatest("first", "low").alias("first"), F.least("last", "high").alias("last"))
+            .withColumn("block", F.explode(F.sequence(F.floor(F.col("first") / LINE_BLOCK), F.floor(F.col("last") / LINE_BLOCK)))))
+    a, b = lines.withColumn("block", F.floor(F.col("line_no") / LINE_BLOCK)).alias("a"), near.alias("b")
+    same = F.expr("a.file = b.file and a.block = b.block and a.line_no between b.first and b.last")
+    return a.join(b, same, "left_anti").drop("block")
+
+
 def batch_partials(parsed: DataFrame) -> DataFrame:
     """One batch's share of every report section."""
     ok = well_formed(parsed)
@@ -149,21 +181,21 @@ def access_hourly_report(spark: SparkSession, data_dir: str, root: str | None =
     """Run the report over lines new since the last run; return the report over all lines read."""
     root = root or run_dir(spark, "access_hourly_report")
     run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    with RunLock(spark, f"{root}/run.lock") as lock:
-        lines = (table_stream(spark, table_path(data_dir, "access_log"), files_per_batch,
-                              ["file", "line_no", "value"])
-                 .dropDuplicates(["file", "line_no"]))
+    with RunLock(spark, f"{root}/run.lock"):
+        lines = table_stream(spark, table_path(data_dir, "access_log"), files_per_batch, ["file", "line_no", "value"])
         batches: list[int] = []
 
         def each_batch(batch: DataFrame, batch_id: int) -> None:
             folder = f"{root}/batches/{batch_id:010d}/{run_id}"
             if not complete(spark, folder):
-                parsed = access_fields(batch).persist()
+                ledger = last_ledger(spark, f"{root}/batches", batch_id)
+                parsed = parse_access_lines(unread_lines(batch, ledger)).persist()
                 write_parquet(batch_partials(parsed), f"{folder}/partials")
                 write_parquet(error_requests_of(parsed), f"{folder}/errors")
+                read = ledger.unionByName(consecutive_runs(parsed, ["file"], "line_no"))
+                write_parquet(merged_runs(read, ["file"]), f"{folder}/ledger")
                 parsed.unpersist()
             batches.append(batch_id)
-            lock.renew()
 
         run_to_end(lines.writeStream.foreachBatch(each_batch), f"{root}/checkpoint")
         run_folder = f"{root}/runs/{run_id}"

@@ -7,6 +7,7 @@ in the order they were landed, one file per micro-batch.
 
 import datetime as dt
 import os
+import time
 from collections import Counter, defaultdict
 
 import duckdb
@@ -253,6 +254,38 @@ def test_access_report_runs_incrementally(spark, tmp_path):
     assert errors_all == access.error_requests_of(access.parse_access_lines(read_table(spark, data, "access_log"))).count()
 
 
+def test_access_report_remembers_ranges_not_lines(spark, tmp_path):
+    data, root = str(tmp_path / "data"), str(tmp_path / "report")
+
+    def lines(numbers, file="/var/log/web/a.log"):
+        return [(file, n, _line("10.0.0.1", t(2, 9, 0, 0), "/", 200)) for n in numbers]
+
+    # Made-up deliveries: copies, a gap that is filled later, and lines that arrive backwards.
+    chunks = [lines(range(1, 5001)), lines(range(6000, 5500, -1)) + lines(range(100, 200)),
+              lines(range(4000, 6500)), lines(range(1, 50)) + lines([3, 1, 2], "/var/log/web/b.log")]
+    folder = f"{data}/access_log.parquet"
+    for n, chunk in enumerate(chunks):
+        land(spark, folder, [chunk], "file string, line_no long, value string")
+        report = access_report.access_hourly_report(spark, data, root=root)
+        seen = {(file, line) for c in chunks[:n + 1] for file, line, _ in c}
+        assert report.where("section = 'entries'").first().hits == len(seen)
+    ledger = access_report.last_ledger(spark, f"{root}/batches", 10**9)
+    assert sorted(map(tuple, ledger.collect())) == [("/var/log/web/a.log", 1, 6499), ("/var/log/web/b.log", 1, 3)]
+    assert not os.path.exists(f"{root}/checkpoint/state")
+
+
+def test_a_long_run_keeps_its_lock_and_a_killed_one_loses_it(spark, tmp_path):
+    path = str(tmp_path / "run.lock")
+    with access_report.RunLock(spark, path, stale_s=2) as lock:
+        time.sleep(4)
+        with pytest.raises(access_report.RunInProgress):
+            access_report.RunLock(spark, path, stale_s=2).__enter__()
+        lock.released.set()  # as if the process had been killed
+        time.sleep(3)
+        with access_report.RunLock(spark, path, stale_s=2) as other:
+            assert other.held != lock.held
+
+
 def test_access_report_keeps_second_run_out(spark, tmp_path):
     data = str(tmp_path / "data")
     land(spark, f"{data}/access_log.parquet", access_chunks()[:1], "file string, line_no long, value string")
