@@ -1,10 +1,11 @@
 """Path search over many small directed graphs at once, with joins.
 
 Each graph is identified by ``group`` columns (one lock snapshot), and edges
-are ``(group, src, dst)``. Paths are extended one edge per round by joining
+are ``(group, src, dst)``. Searches go one edge further per round by joining
 the frontier with the edges, as a recursive query would, for all graphs in
-parallel; every path stays simple (no repeated node). The frontier is
-checkpointed every few rounds so lineage stays short.
+parallel. Reachability keeps each pair of start and node once; only the
+search for whole cycles follows separate paths, without repeated nodes. The
+frontier is checkpointed so lineage stays short.
 """
 
 from __future__ import annotations
@@ -32,35 +33,21 @@ def chains(edges: DataFrame, group: list[str]) -> tuple[DataFrame, DataFrame]:
     outgoing edge) is reached from ``start``; ``looping`` has ``group, start``
     for starts from which some path returns to a node already on it.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(*group, "src", "dst").distinct()
+    pair = [*group, "start", "node"]
+    frontier = e.select(*group, F.col("src").alias("start"), F.col("dst").alias("node"), F.lit(1).alias("depth")).checkpoint()
+    seen, depth = frontier, 1
+    while not frontier.isEmpty():
+        depth += 1
+        step = frontier.join(e.withColumnRenamed("src", "node"), [*group, "node"]).select(*group, "start", F.col("dst").alias("node"))
+        frontier = step.distinct().join(seen, pair, "left_anti").withColumn("depth", F.lit(depth)).checkpoint()
+        seen = seen.unionByName(frontier)
     senders = e.select(*group, F.col("src").alias("node")).distinct()
-    frontier = senders.select(*group, F.col("node").alias("start"), F.col("node").alias("cur"),
-                              F.lit(0).alias("depth"), F.array("node").alias("path"))
-    reached, looping = [], []
-    round_no = 0
-    while True:
-        round_no += 1
-        step = frontier.join(e.withColumnRenamed("src", "cur"), [*group, "cur"]).select(
-            *group, "start", "dst", "depth", "path")
-        loops = step.filter(F.array_contains("path", F.col("dst"))).select(*group, "start")
-        nxt = step.filter(~F.array_contains("path", F.col("dst"))).select(
-            *group, "start", F.col("dst").alias("cur"), (F.col("depth") + 1).alias("depth"),
-            F.array_append("path", F.col("dst")).alias("path"))
-        nxt = _cut(nxt, round_no)
-        ends = nxt.join(senders.withColumnRenamed("node", "cur"), [*group, "cur"], "left_anti")
-        reached.append(ends.select(*group, "start", F.col("cur").alias("root"), "depth"))
-        looping.append(loops)
-        frontier = nxt.join(senders.withColumnRenamed("node", "cur"), [*group, "cur"], "left_semi")
-        if frontier.limit(1).count() == 0:
-            break
-    all_reached = reached[0]
-    for r in reached[1:]:
-        all_reached = all_reached.unionByName(r)
-    all_loops = looping[0]
-    for lp in looping[1:]:
-        all_loops = all_loops.unionByName(lp)
-    shortest = all_reached.groupBy(*group, "start", "root").agg(F.min("depth").alias("depth"))
-    return shortest, all_loops.distinct()
+    reached = seen.join(senders, [*group, "node"], "left_anti").select(*group, "start", F.col("node").alias("root"), "depth")
+    on_cycle = seen.where("start = node").select(*group, "node")
+    looping = seen.join(on_cycle, [*group, "node"], "left_semi").select(*group, "start").distinct()
+    return reached, looping
 
 
 def simple_cycles(edges: DataFrame, group: list[str]) -> DataFrame:

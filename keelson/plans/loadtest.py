@@ -1,14 +1,15 @@
 """Load-test reports over the per-transaction log ``txn_log``.
 
 Latency statistics use non-null latencies of transactions that did not
-fail. Exact percentiles use ``percentile_disc``; the approximate report
-uses ``percentile_approx``, whose sketch has a fixed size per group however
-many transactions a run holds.
+fail. Exact percentiles are narrowed down by a histogram, so that no task
+holds all latencies of a run; the approximate report uses
+``percentile_approx``, whose sketch has a fixed size per group however many
+transactions a run holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.sources.tables import read_table
@@ -23,6 +24,27 @@ def ok_latency():
     return F.when(~F.col("failed"), F.col("latency_ms"))
 
 
+def exact_percentile(values: DataFrame, group_cols: list[str], col: str, percent: int, steps: int = 4096) -> DataFrame:
+    """(``group_cols``, ``percentile``): the smallest value with at least ``percent`` percent of the values up to it.
+
+    Values are counted, then summed in buckets of which ``steps`` cover a
+    factor of two, so a group has a bounded number of buckets however many
+    values it holds. The bucket where the percentile falls is searched value
+    by value; all others are done with. Nulls do not count.
+    """
+    size = F.floor(F.log2(F.abs(col)) * steps) + 2**40  # positive for every double
+    bucket = F.when(F.col(col) > 0, size).when(F.col(col) < 0, -size).otherwise(0)
+    counts = values.where(F.col(col).isNotNull()).groupBy(*group_cols, col).agg(F.count("*").alias("n")).withColumn("bucket", bucket)
+    group, up_to = Window.partitionBy(*group_cols), Window.partitionBy(*group_cols).orderBy("bucket")
+    sums = (counts.groupBy(*group_cols, "bucket").agg(F.sum("n").alias("held"))
+            .withColumns({"below": F.sum("held").over(up_to) - F.col("held"), "every": F.sum("held").over(group)}))
+    hit = sums.where((F.col("below") * 100 < F.col("every") * percent) & ((F.col("below") + F.col("held")) * 100 >= F.col("every") * percent))
+    inside = counts.join(hit.drop("held"), [*group_cols, "bucket"])
+    reached = F.col("below") + F.sum("n").over(group.orderBy(col))
+    return (inside.withColumn("reached", reached).where(F.col("reached") * 100 >= F.col("every") * percent)
+            .groupBy(*group_cols).agg(F.min(col).alias("percentile")))
+
+
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and script: transactions, failures, duration, rate and latency statistics."""
     t = transactions(spark, data_dir)
@@ -31,9 +53,9 @@ def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("transactions"), F.count_if("failed").alias("failed"),
         ((F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / 1e6).alias("duration_s"),
         F.min(lat).alias("lat_min"), F.avg(lat).alias("lat_avg"), F.stddev_pop(lat).alias("lat_stddev"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY CASE WHEN NOT failed THEN latency_ms END)")
-        .alias("lat_p95"),
         F.max(lat).alias("lat_max"), F.sum(lat).alias("lat_total"))
+    p95 = exact_percentile(t.select("run_id", "kind", lat.alias("latency")), ["run_id", "kind"], "latency", 95)
+    agg = agg.join(p95.withColumnRenamed("percentile", "lat_p95"), ["run_id", "kind"], "left")
     tps = F.when(F.col("duration_s") != 0, (F.col("transactions") - F.col("failed")) / F.col("duration_s"))
     return agg.select("run_id", "kind", "transactions", "failed", "duration_s", tps.alias("tps"),
                       "lat_min", "lat_avg", "lat_stddev", "lat_p95", "lat_max", "lat_total")

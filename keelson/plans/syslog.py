@@ -9,8 +9,11 @@ against the log.
 
 from __future__ import annotations
 
+import functools
 import re
+from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -182,6 +185,7 @@ def off_day_logins(spark: SparkSession, data_dir: str, holidays: list[str] | Non
 
 KNOCK_SRC = r"(?:^| )SRC=(\S+)"
 KNOCK_DPT = r"(?:^| )DPT=([0-9]+)"
+DEFAULT_PORTS = [1111, 2222, 3333]
 
 
 def knocks(events: DataFrame) -> DataFrame:
@@ -198,25 +202,45 @@ def knock_sequence_match(spark: SparkSession, data_dir: str, ports: list[int] |
 
 
 def knock_matches(events: DataFrame, ports: list[int] | None = None, within: int = 10) -> DataFrame:
-    """Knock sequences in ``events``: one row per match (host, src, first_ts, last_ts).
+    """Knock sequences in ``events``: one row per match (host, src, first_ts, last_ts)."""
+    return match_knocks(knocks(events), ports or DEFAULT_PORTS, within)
 
-    With distinct ports in the sequence two matches can never share a
-    knock, so the greedy earliest-first rule reduces to ``lead`` over each
-    (host, src) stream ordered by time and port.
+
+def separate_starts(starts: Iterable[int], length: int, free: int = 0) -> list[int]:
+    """Of ascending match positions, the earliest ones that share no place, from position ``free`` on."""
+    kept = []
+    for start in starts:
+        if start >= free:
+            kept.append(start)
+            free = start + length
+    return kept
+
+
+def match_knocks(knocks: DataFrame, ports: list[int], within: int) -> DataFrame:
+    """Matches of ``ports`` among the knocks of each (host, src), ordered by time and port.
+
+    A knock belongs to one match at most, the earliest. Only a sequence that
+    begins as it ends (1111, 2222, 1111) can overlap itself; its candidates
+    are cut into groups that do not touch each other, and each group is
+    scanned from its earliest candidate.
     """
-    seq = ports or [1111, 2222, 3333]
-    if len(set(seq)) != len(seq):
-        raise ValueError("knock ports must be distinct")
-    k = knocks(events)
+    n = len(ports)
     w = Window.partitionBy("host", "src").orderBy("ts", "port")
-    n = len(seq)
-    cond = F.lit(True)
-    for i, p in enumerate(seq):
-        cond = cond & ((F.lead("port", i).over(w) if i else F.col("port")) == p)
-    last_ts = F.lead("ts", n - 1).over(w)
-    m = k.select("host", "src", F.col("ts").alias("first_ts"), last_ts.alias("last_ts"), cond.alias("_ok"))
-    within_s = F.unix_micros("last_ts") - F.unix_micros("first_ts") <= within * 1_000_000
-    return m.filter(F.col("_ok") & within_s).drop("_ok")
+    fits = [(F.lead("port", i).over(w) if i else F.col("port")) == p for i, p in enumerate(ports)]
+    found = knocks.select("host", "src", F.col("ts").alias("first_ts"), F.lead("ts", n - 1).over(w).alias("last_ts"),
+                          F.row_number().over(w).alias("place"), functools.reduce(Column.__and__, fits).alias("fits"))
+    found = found.filter(F.col("fits") & (F.unix_micros("last_ts") - F.unix_micros("first_ts") <= within * 1_000_000))
+    columns = ["host", "src", "first_ts", "last_ts"]
+    if not any(ports[i:] == ports[:-i] for i in range(1, n)):
+        return found.select(*columns)
+    order = Window.partitionBy("host", "src").orderBy("place")
+    apart = F.coalesce(F.col("place") - F.lag("place").over(order) >= n, F.lit(True)).cast("long")
+    groups = found.withColumn("apart", apart).withColumn("part", F.sum("apart").over(order)).select(*columns, "place", "part")
+
+    def earliest(group: pd.DataFrame) -> pd.DataFrame:
+        return group[group["place"].isin(separate_starts(sorted(group["place"]), n))][columns]
+
+    return groups.groupBy("host", "src", "part").applyInPandas(earliest, groups.select(*columns).schema)
 
 
 # --- rate limiting ---------------------------------------------------------------

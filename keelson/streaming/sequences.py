@@ -24,26 +24,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keelson.plans.syslog import COLUMNS, KNOCK_DPT, KNOCK_SRC, knock_matches
+from keelson.plans.syslog import (COLUMNS, DEFAULT_PORTS, KNOCK_DPT, KNOCK_SRC, knocks, match_knocks,
+                                  separate_starts)
 from keelson.session import run_dir
 from keelson.sources.tables import read_table, table_path
 from keelson.streaming.files import join_on_keys, run_to_end, table_stream
 from keelson.streaming.windows import _seconds
 
 MATCH_SCHEMA = "host string, src string, first_us long, last_us long"
-STATE_SCHEMA = "ts_us array<long>, port array<int>, row array<string>"
-DEFAULT_PORTS = [1111, 2222, 3333]
+STATE_SCHEMA = "ts_us array<long>, port array<int>, row array<string>, used int"
 
 
 def matcher(ports: list[int], within_us: int):
-    """The per-(host, src) state function for ``applyInPandasWithState``."""
+    """The per-(host, src) state function for ``applyInPandasWithState``.
+
+    The state holds the knocks that may still begin a match. The first
+    ``used`` of them belong to a match already found.
+    """
     n = len(ports)
 
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         host, src = key
-        parts = []
+        parts, used = [], 0
         if state.exists:
-            ts_us, port, row = state.get
+            ts_us, port, row, used = state.get
             parts.append(pd.DataFrame({"ts_us": list(ts_us), "port": list(port), "row": list(row)}))
         if not state.hasTimedOut:
             parts.extend(f[["ts_us", "port", "row"]] for f in frames)
@@ -56,14 +60,13 @@ def matcher(ports: list[int], within_us: int):
         decided = 0
         while decided < len(ts) and ts[decided] + within_us < watermark_us:
             decided += 1
-        found = []
-        for i in range(decided):
-            if (i + n - 1 < len(ts) and all(pt[i + j] == ports[j] for j in range(n))
-                    and ts[i + n - 1] - ts[i] <= within_us):
-                found.append((host, src, ts[i], ts[i + n - 1]))
+        starts = [i for i in range(decided) if pt[i:i + n] == ports and ts[i + n - 1] - ts[i] <= within_us]
+        starts = separate_starts(starts, n, used)
+        found = [(host, src, ts[i], ts[i + n - 1]) for i in starts]
+        used = max(0, (starts[-1] + n if starts else used) - decided)
         rest = buf.iloc[decided:]
         if len(rest):
-            state.update(([int(v) for v in rest["ts_us"]], [int(v) for v in rest["port"]], list(rest["row"])))
+            state.update(([int(v) for v in rest["ts_us"]], [int(v) for v in rest["port"]], list(rest["row"]), used))
             state.setTimeoutTimestamp((int(rest["ts_us"].iloc[0]) + within_us) // 1000 + 1)
         elif state.exists:
             state.remove()
@@ -89,8 +92,6 @@ def stream_sequence_match(spark: SparkSession, data_dir: str, ports: list[int] |
                           files_per_batch: int = 1) -> DataFrame:
     """Detect knock sequences on the system log read as a stream; return all matches once read."""
     seq = ports or DEFAULT_PORTS
-    if len(set(seq)) != len(seq):
-        raise ValueError("knock ports must be distinct")
     root = root or run_dir(spark, "stream_sequence_match")
     within_us = within * 1_000_000
     events = (table_stream(spark, table_path(data_dir, "syslog"), files_per_batch, COLUMNS)
@@ -107,5 +108,11 @@ def stream_sequence_match(spark: SparkSession, data_dir: str, ports: list[int] |
     if last is None:
         return emitted
     start = F.lit(last) - F.expr(f"INTERVAL {_seconds(delay) + within + 1} SECONDS")
-    pending = knock_matches(table.filter(F.col("ts") >= start), seq, within)
+    # Where a match reaches into the tail, the tail begins with it, so that its knocks are not used again.
+    reaching = (emitted.filter(F.col("last_ts") >= start).groupBy(F.col("host").alias("h"), F.col("src").alias("s"))
+                .agg(F.max("first_ts").alias("begin")))
+    tail = knocks(table.filter(F.col("ts") >= F.lit(last) - F.expr(f"INTERVAL {_seconds(delay) + 2 * within + 1} SECONDS")))
+    tail = tail.join(reaching, F.col("host").eqNullSafe(F.col("h")) & (F.col("src") == F.col("s")), "left").filter(
+        F.col("ts") >= F.coalesce("begin", start)).select("ts", "host", "src", "port")
+    pending = match_knocks(tail, seq, within)
     return emitted.unionByName(join_on_keys(pending, emitted, ["host", "src", "first_ts"], "left_anti"))

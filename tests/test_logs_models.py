@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from keelson.operators.graph import chains
 from keelson.plans import locks, serverlog
 from keelson.sources.tables import read_table
 from tests.oracle import normalise
@@ -139,3 +140,11 @@ def test_cycles_of_three_and_shared_nodes(spark):
     reached, looping = chains(e, ["sample_id"])
     assert reached.count() == 0
     assert {r["start"] for r in looping.collect()} == {1, 2, 3, 4, 5}
+
+
+def test_chains_do_not_follow_every_path(spark):
+    # Forty stages of two nodes, each linked to both of the next stage: 2 ** 39 paths, but only 80 nodes.
+    edges = [(1, a, b) for n in range(0, 78, 2) for a in (n, n + 1) for b in (n + 2, n + 3)]
+    reached, looping = chains(spark.createDataFrame(edges, "sample_id long, src int, dst int"), ["sample_id"])
+    assert looping.count() == 0
+    assert {tuple(r)[1:] for r in reached.collect()} == {(n, root, 39 - n // 2) for n in range(78) for root in (78, 79)}

@@ -7,6 +7,7 @@ in the order they were landed, one file per micro-batch.
 
 import datetime as dt
 import os
+import random
 import time
 from collections import Counter, defaultdict
 
@@ -345,3 +346,34 @@ def test_stream_sequence_match_late_and_repeated_knocks(spark, tmp_path):
     assert got == {tuple(r) for r in syslog.knock_sequence_match(spark, data).collect()}
     streamed = spark.read.parquet(f"{root}/matches").count()
     assert streamed == 1
+
+
+@pytest.mark.parametrize("ports", [[7, 7, 8], [7, 7, 7], [7, 8, 7], [7, 7], [7, 8, 9]])
+def test_repeated_ports_use_each_knock_once(spark, tmp_path, ports):
+    from keelson.streaming import sequences
+
+    rng = random.Random(sum(ports))
+    # Made-up knocks over a week; some arrive in the next file, a little late.
+    knocks, now = [], t(6, 0, 0, 0)
+    for _ in range(1500):
+        now += dt.timedelta(seconds=4000 if rng.random() < 0.1 else rng.choice([1, 2]))
+        knocks.append((now, rng.choice(["10.0.0.1", "10.0.0.2"]), rng.choice([7, 7, 8, 9])))
+    want = set()
+    for src in ("10.0.0.1", "10.0.0.2"):
+        own, i = [(ts, port) for ts, s, port in knocks if s == src], 0
+        while i + len(ports) <= len(own):
+            last = own[i + len(ports) - 1][0]
+            hit = [port for _, port in own[i:i + len(ports)]] == ports and last - own[i][0] <= dt.timedelta(seconds=10)
+            if hit:
+                want.add(("gw", src, own[i][0], last))
+            i += len(ports) if hit else 1
+    chunks = [[] for _ in range(5)]
+    for n, (ts, src, port) in enumerate(knocks):
+        chunks[min(4, n // 300 + (rng.random() < 0.02))].append(_knock(ts, src, port))
+    data = str(tmp_path / "data")
+    land(spark, f"{data}/syslog.parquet", chunks, SYSLOG_SCHEMA)
+    assert len(want) > 10
+    assert {tuple(r) for r in syslog.knock_sequence_match(spark, data, ports).collect()} == want
+    # The stream allows for the lateness between two files here.
+    got = sequences.stream_sequence_match(spark, data, ports, delay="48 hours", root=str(tmp_path / "match")).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
