@@ -21,7 +21,7 @@ from keelson.operators.quality import key_problems, profile, split_by_rules
 from keelson.operators.ranking import global_positions
 from keelson.session import run_dir
 from keelson.sources.store import list_children, write_parquet
-from keelson.sources.tables import read_table
+from keelson.sources.tables import read_table, table_path
 
 COLUMNS = ["ticket_no", "flight_id", "fare_conditions", "amount", "created_at", "updated_at"]
 KEY = ["ticket_no", "flight_id", "fare_conditions"]
@@ -122,9 +122,12 @@ def segments_page(spark: SparkSession, data_dir: str, lim: int = 100, skip: int
 
 
 def segments_clustered_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The segment table rewritten clustered by flight and ticket, read back."""
+    """The segment table rewritten clustered by flight and ticket, read back.
+
+    Bloom filters serve lookups of a ticket alone.
+    """
     path = out_dir or run_dir(spark, "segments_clustered")
-    write_clustered(segments(spark, data_dir), path, ["flight_id", "ticket_no"])
+    write_clustered(segments(spark, data_dir), path, ["flight_id", "ticket_no"], lookups=["ticket_no"])
     return spark.read.parquet(path).select(*COLUMNS)
 
 
@@ -137,9 +140,9 @@ def name_stored_table(spark: SparkSession, name: str, path: str) -> None:
 class Migration:
     """Move the segment table to a class-partitioned copy and switch its name.
 
-    The old table stays readable as ``<name>_old``; the catalog name points
-    at the new copy only after row counts per class and a content checksum
-    per class agree with the source.
+    The catalog name points at the new copy only after row counts and a
+    content checksum per class agree with the source, rejects included. The
+    old table stays readable in the catalog as ``<name>_old``.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str = "segments"):
@@ -149,11 +152,12 @@ class Migration:
         self.table = f"{self.root}/partitioned"
         self.rejects = f"{self.root}/rejects"
 
-    def run(self, source: DataFrame) -> DataFrame:
+    def run(self, source_path: str) -> DataFrame:
+        source = self.spark.read.parquet(source_path).select(*COLUMNS)
         write_partitioned(source, self.table, "fare_conditions", CLASSES, self.rejects)
         copy = self.spark.read.parquet(self.table).select(*COLUMNS)
-        self.verify(source.filter(F.col("fare_conditions").isin(CLASSES)), copy)
-        source.createOrReplaceTempView(f"{self.name}_old")
+        self.verify(source, copy.unionByName(self.spark.read.parquet(self.rejects).select(*COLUMNS)))
+        name_stored_table(self.spark, f"{self.name}_old", source_path)
         name_stored_table(self.spark, self.name, self.table)
         return copy
 
@@ -174,21 +178,25 @@ class Migration:
 def segments_partition_migration(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Migrate to a class-partitioned layout; per source class value, its target and row count."""
     source = segments(spark, data_dir)
-    Migration(spark, root or run_dir(spark, "segments_migration")).run(source)
+    Migration(spark, root or run_dir(spark, "segments_migration")).run(table_path(data_dir, "segments"))
     target = F.when(F.col("fare_conditions").isin(CLASSES), F.col("fare_conditions")).otherwise(F.lit("rejected"))
     return count_by_class(source).select("fare_conditions", target.alias("target"),
                                          F.col("segments").alias("rows"))
 
 
-def storage_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def storage_report(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Rows, files and bytes per partition of the class-partitioned table, largest first.
 
-    File names and sizes come from the scan's ``_metadata`` columns, so the
-    report is one distributed aggregation over the stored files.
+    ``table`` is the folder that a migration wrote; without it the report is
+    on a copy of its own, and no name is switched. File names and sizes come
+    from the scan's ``_metadata`` columns, so the report is one distributed
+    aggregation over the stored files.
     """
-    m = Migration(spark, root or run_dir(spark, "segments_migration"))
-    m.run(segments(spark, data_dir))
-    stored = spark.read.parquet(m.table).select(
+    if table is None:
+        root = run_dir(spark, "storage_report")
+        table = f"{root}/partitioned"
+        write_partitioned(segments(spark, data_dir), table, "fare_conditions", CLASSES, f"{root}/rejects")
+    stored = spark.read.parquet(table).select(
         "fare_conditions", F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("size"))
     per_file = stored.groupBy("fare_conditions", "f").agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("size"))
     per_part = per_file.groupBy("fare_conditions").agg(
@@ -250,13 +258,12 @@ def segments_append_new_classes(spark: SparkSession, data_dir: str, root: str |
 
 
 def segments_backfill_ranges(spark: SparkSession, data_dir: str, size: int = 10000,
-                             root: str | None = None, stop_after: int | None = None) -> DataFrame:
+                             root: str | None = None) -> DataFrame:
     """Restartable copy of the segments in flight_id ranges; rows copied per range."""
     copy = RangeCopy(spark, root or run_dir(spark, "segments_backfill"), size)
-    copy.run(segments(spark, data_dir), "flight_id", stop_after=stop_after)
-    counted = copy.read().groupBy("range_id").agg(F.count(F.lit(1)).alias("rows"))
+    copy.run(segments(spark, data_dir), "flight_id")
     start = F.col("range_id") * size
-    return counted.select(start.alias("range_start"), (start + size - 1).alias("range_end"), "rows")
+    return copy.progress().select(start.alias("range_start"), (start + size - 1).alias("range_end"), "rows")
 
 
 def column_rules() -> list[tuple[str, F.Column]]:

@@ -1,11 +1,15 @@
-"""Schema widening, compaction, export and restore over small tables built here (made up for the test)."""
+"""Stored layouts: schema widening, compaction, export and restore, range copies, lookups, migration."""
 
 import datetime as dt
+import os
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelson.operators.layout import RangeCopy, write_clustered
 from keelson.operators.quality import same_multiset
-from keelson.plans import storage
+from keelson.plans import segments, storage
 
 
 def test_widened_read_gives_null_for_old_files(spark, tmp_path):
@@ -65,22 +69,57 @@ def test_export_and_restore_round_trip(spark, tmp_path):
 
 
 def test_range_backfill_resumes_without_loss_or_repeats(spark, data_root, tmp_path):
-    import os
-
-    import pytest
-
-    from keelson.operators.layout import RangeCopy
-    from keelson.plans import segments
-
     data = os.path.join(data_root, "odd")
     source = segments.segments(spark, data)
     root = str(tmp_path / "backfill")
-    copy = RangeCopy(spark, root, size=500, group=2)
-    with pytest.raises(InterruptedError):
-        copy.run(source, "flight_id", stop_after=1)
-    partial = copy.read().count()
-    assert 0 < partial < source.count()
-    copy.run(source, "flight_id")
-    assert same_multiset(copy.read().drop("range_id"), source)
+    copy = RangeCopy(spark, root, size=500)
+    copy.run(source.where("flight_id < 1000"), "flight_id")
+    first = copy.read(source).count()
+    assert 0 < first < source.count()
+    # The next run stops while it copies, so none of its ranges counts.
+    broken = source.withColumn("amount", F.when(F.col("flight_id") < 1500, F.col("amount")).otherwise(
+        F.raise_error(F.lit("stopped on request")).cast("decimal(10,2)")))
+    with pytest.raises(Exception, match="stopped on request"):
+        copy.run(broken, "flight_id")
+    assert copy.read(source).count() == first
     report = segments.segments_backfill_ranges(spark, data, size=500, root=root)
+    assert same_multiset(copy.read(source).drop("range_id"), source)
     assert report.agg({"rows": "sum"}).first()[0] == source.count()
+    copy.run(source, "flight_id")
+    assert copy.read(source).count() == source.count()
+
+
+def test_ticket_lookups_skip_row_groups(spark, data_root, tmp_path):
+    rows = segments.segments(spark, os.path.join(data_root, "sf0.01")).dropDuplicates(["ticket_no"])
+    rows = rows.withColumn("ticket_no", F.md5("ticket_no"))  # no order left that statistics could use
+    ticket = rows.orderBy("ticket_no").offset(rows.count() // 2).first().ticket_no
+    read = {}
+    for name, lookups in (("plain", []), ("bloom", ["ticket_no"])):
+        path = str(tmp_path / name)
+        spark.conf.set("parquet.enable.dictionary", "false")  # a dictionary would skip small row groups as well
+        write_clustered(rows, path, ["flight_id"], partitions=16, max_rows_per_file=5000, lookups=lookups)
+        found = spark.read.parquet(path).where(F.col("ticket_no") == ticket)
+        assert found.count() == 1
+        scanned = spark.read.parquet(path).where(F.col("ticket_no") == ticket).select("ticket_no")
+        scanned.collect()
+        plan = scanned._jdf.queryExecution().executedPlan()
+        while plan.children().size():
+            plan = plan.children().head()
+        read[name] = plan.metrics().get("numOutputRows").get().value()
+    spark.conf.unset("parquet.enable.dictionary")
+    assert read["plain"] == rows.count() and read["bloom"] < read["plain"] / 4
+
+
+def test_migration_keeps_the_old_table_and_checks_rejects(spark, data_root, tmp_path):
+    data = os.path.join(data_root, "odd")
+    segments.segments_partition_migration(spark, data, str(tmp_path / "migration"))
+    other = spark.newSession()
+    assert same_multiset(other.table("segments_old").select(*segments.COLUMNS), segments.segments(other, data))
+    assert other.table("segments").where("fare_conditions = 'Economy'").count() > 0
+    before = other.sql("SHOW CREATE TABLE segments").first()[0]
+    report = segments.storage_report(spark, data)
+    assert report.count() == 3 and other.sql("SHOW CREATE TABLE segments").first()[0] == before
+    migration = segments.Migration(spark, str(tmp_path / "other"))
+    source = segments.segments(spark, data)
+    with pytest.raises(ValueError, match="differs"):
+        migration.verify(source, source.where("fare_conditions = 'Economy'"))
