@@ -8,7 +8,7 @@ position) come from array functions on the parsed members, not from joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.sources.tables import read_table
@@ -92,22 +92,21 @@ def leader_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thin_history(spark: SparkSession, data_dir: str, days: int = 7, weeks: int = 4, last: int = 10) -> DataFrame:
     """Snapshots kept by a keep-daily, keep-weekly, keep-last-N policy, with the rules keeping each."""
-    rows = read_table(spark, data_dir, "cluster_status").distinct()
-    newest = [F.col("ts").desc(), F.col("doc").desc()]
-    day = F.to_date("ts")
-    week = F.date_trunc("week", "ts")
-    r = rows.select("ts", "node", "doc", day.alias("_day"), week.alias("_week"))
-    r = r.select("*",
-                 F.row_number().over(Window.partitionBy("node", "_day").orderBy(*newest)).alias("_in_day"),
-                 F.row_number().over(Window.partitionBy("node", "_week").orderBy(*newest)).alias("_in_week"),
-                 F.row_number().over(Window.partitionBy("node").orderBy(*newest)).alias("_n"))
-    r = r.select("*", F.dense_rank().over(Window.partitionBy("node").orderBy(F.col("_day").desc())).alias("_day_rank"),
-                 F.dense_rank().over(Window.partitionBy("node").orderBy(F.col("_week").desc())).alias("_week_rank"))
-    rules = F.filter(F.array(
-        F.when((F.col("_in_day") == 1) & (F.col("_day_rank") <= days), F.lit("day")),
-        F.when((F.col("_in_week") == 1) & (F.col("_week_rank") <= weeks), F.lit("week")),
-        F.when(F.col("_n") <= last, F.lit("last"))), lambda x: x.isNotNull())
-    return r.select("ts", "node", rules.alias("kept_by")).filter(F.size("kept_by") > 0)
+    rows = read_table(spark, data_dir, "cluster_status", ["ts", "node", "doc"])
+
+    def newest_of(rule: str, period: Column, keep: int) -> DataFrame:
+        """The newest snapshot of each of a node's newest periods; periods are summed up before they are ranked."""
+        best = rows.groupBy("node", period.alias("period")).agg(F.max(F.struct("ts", "doc")).alias("best"))
+        place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("period")))
+        return best.withColumn("place", place).where(F.col("place") <= keep).select("best.ts", "node", "best.doc", F.lit(rule).alias("rule"))
+
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("ts"), F.desc("doc")))
+    latest = (rows.distinct().withColumn("place", place).where(F.col("place") <= last)
+              .select("ts", "node", "doc", F.lit("last").alias("rule")))
+    kept = newest_of("day", F.to_date("ts"), days).union(newest_of("week", F.date_trunc("week", "ts"), weeks)).union(latest)
+    rules = kept.groupBy("ts", "node", "doc").agg(F.collect_set("rule").alias("rules"))
+    order = F.array(F.lit("day"), F.lit("week"), F.lit("last"))
+    return rules.select("ts", "node", F.array_intersect(order, "rules").alias("kept_by"))
 
 
 def retain_window(spark: SparkSession, data_dir: str, as_of: str = "2026-03-30 00:00:00", span_days: int = 7,

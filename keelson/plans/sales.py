@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.asof import join_asof
@@ -194,8 +194,6 @@ def synthetic_sales_rows(spark: SparkSession, data_dir: str, n: int = 1_000_000,
     the rows do not depend on partitioning or cluster size. Goods are given
     dense indexes by their rank in ``goods_id`` order and picked by index.
     """
-    from keelson.operators.ranking import global_positions
-
     goods = read_table(spark, data_dir, "goods", ["goods_id"]).distinct()
     indexed = global_positions(goods, [F.col("goods_id")], "idx")
     count = indexed.agg(F.max("idx")).first()[0] or 0
@@ -216,15 +214,14 @@ def goods_names_collated(spark: SparkSession, data_dir: str, locale: str = "ru")
 
     Names equal under the collation share the smaller position (SQL
     ``rank``). The ordering is distributed: a range-partitioned sort on the
-    collated name, then positions from per-partition ranks plus offsets.
+    collated name, then the smallest position of each group of equal names.
     """
-    from keelson.operators.ranking import global_positions
-
     names = read_table(spark, data_dir, "goods", ["good_name"]).filter(F.col("good_name").isNotNull())
     counted = names.groupBy("good_name").agg(F.count(F.lit(1)).alias("n_goods"))
-    ranked = global_positions(counted, [F.collate(F.col("good_name"), locale)],
-                              "position", kind="rank")
-    return ranked.select("good_name", F.col("position").cast("int"), "n_goods")
+    collated = F.collate(F.col("good_name"), locale)
+    placed = global_positions(counted, [collated], "position")
+    first = F.min("position").over(Window.partitionBy(collated))
+    return placed.select("good_name", first.cast("int").alias("position"), "n_goods")
 
 
 SALES_MART_LOAD_SQL = """

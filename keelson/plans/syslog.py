@@ -95,17 +95,17 @@ def syslog_time_parts(spark: SparkSession, data_dir: str, as_of: str = "2026-03-
 def syslog_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store events by host and program, and by event day; events per (host, program, day).
 
-    Neither write repartitions by the partition columns (one host carries a
-    tenth of the events): each task writes its own file per folder. A folder
-    name cannot be empty, so names made only of ``=`` (the empty one too) are
+    Rows are rebalanced by folder first, so that a small folder gets one file
+    and a large one (one host carries a tenth of the events) several of even
+    size. A folder name cannot be empty, so names made only of ``=`` (the empty one too) are
     stored with one ``=`` more.
     """
     base = (root or run_dir(spark, "syslog_archive")).rstrip("/")
     events = syslog(spark, data_dir)
     named = events.withColumns({c: F.when(F.col(c).rlike(r"^=*\z"), F.concat(F.lit("="), c)).otherwise(F.col(c))
                                 for c in ("host", "program")})
-    named.write.partitionBy("host", "program").parquet(f"{base}/by_source")
-    events.withColumn("day", F.to_date("ts")).write.partitionBy("day").parquet(f"{base}/by_day")
+    named.hint("rebalance", "host", "program").write.partitionBy("host", "program").parquet(f"{base}/by_source")
+    events.withColumn("day", F.to_date("ts")).hint("rebalance", "day").write.partitionBy("day").parquet(f"{base}/by_day")
     stored = (spark.read.schema(SCHEMA).option("basePath", f"{base}/by_source")
               .parquet(f"{base}/by_source"))
     stored = stored.withColumns({c: F.when(F.col(c).rlike(r"^=+\z"), F.expr(f"substring({c}, 2)")).otherwise(F.col(c))
