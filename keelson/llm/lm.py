@@ -1,29 +1,31 @@
-"""Language-model scores by deleted interpolation.
+"""Language-model scores by deleted interpolation over words and characters.
 
 The model predicts a text token by token: its words, lower-cased, and an end
-mark. A token's probability mixes two estimates. One is how often the whole
-word occurs in the training documents, counted exactly, so what the model
-knows grows with the corpus. The other spells the word character by
-character, so that a new word has a probability too: maximum-likelihood
-estimates after zero to three characters are mixed by weights that depend on
-how often the longest context was seen. All weights are learned by
-expectation-maximisation on counts held back from the estimates.
-
-Characters outside the most frequent ones share one symbol, within which
-each is equally likely, so the spelling table has a fixed size.
-
-Beside the model stands a baseline: smoothed relative frequencies of whole
-words and the end mark, with the same counts.
-
-A null or empty text is just the end mark. Rows that repeat an id should
-repeat the text too; each then gets the scores of its text. Other columns
-are not read. Without training documents only the spelling counts, and every
-symbol is equally likely.
+mark. Four estimates of a token's probability are mixed: how often it follows
+the word before it, how often it occurs at all, how often the text itself has
+had it so far, and how it is spelled. Spelling is a model of the same kind
+over characters, each of which is a symbol of its own, after up to three
+others. All estimates are maximum-likelihood estimates; an unseen context
+counts as the next shorter one. The weights of a mixture depend on how
+frequent the context is, and expectation-maximisation learns them from texts
+that are held back from the counts they are applied to.
+
+Documents are dealt to groups of a few megabytes. Each group asks for the
+totals of its distinct n-grams, packed by ranges of their hashes, and gets
+them back in the same order, so counts cover the whole corpus and no n-gram
+is shuffled once per occurrence. What a group or a range holds is bounded.
+
+Beside the model stands a baseline: smoothed relative frequencies of tokens,
+which gives every unseen word the same share.
+
+A null or empty text is just the end mark. Each row gets the scores of its
+own text, also where ids repeat. Other columns are not read. Without training
+documents only the spelling counts, and every character is equally likely.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -31,227 +33,299 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.words import LOWER, SPACES, Words, batch, slices, split_words
+from keelson.llm.words import LOWER, Words, mix, split_words
 from keelson.session import run_dir
 from keelson.sources.store import write_parquet
 from keelson.sources.tables import read_table
 
-START, OTHER, SPACE = 0, 1, 2
-SYMBOLS = 48
-ORDER = 4
-STEPS = 30
-CODE_POINTS = 0x110000
+GROUP_BYTES = 4 << 20
+LEAST_GROUPS = 20
+HELD_BACK = 10  # one group in ten sets the mixture weights
+WORD_ORDER, CHARACTER_ORDER = 2, 4
+START, END = np.uint64(1), np.uint64(2)
+CHARACTERS = 0x110000
+BUCKETS = 12
+LEVELS = 12  # of each estimate, where texts are summed up for learning weights
+STEPS = 40
 
-WORD_ROWS_ARROW = pa.schema([("doc_id", pa.int64()), ("word", pa.int64()), ("n", pa.int32())])
-WORD_COUNTS_ARROW = pa.schema([("word", pa.int64()), ("n", pa.int64()), ("held", pa.int64()), ("spelling", pa.float32())])
+GRAMS = "part long, dealt long, grams binary, n binary, held binary"
+TOTALS = "part long, dealt long, n binary, held binary, words long"
+CELLS = "bucket int, levels array<int>, n long"
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, words long, logs double, score double"
 
 
-class CharacterModel(NamedTuple):
-    """``symbol`` of each code point and ``log10`` probability by three symbols of context and the next one."""
+class Sequences(NamedTuple):
+    """Symbols of many sequences, each from a start mark to an end mark."""
 
-    symbol: np.ndarray
-    log10: np.ndarray
+    symbols: np.ndarray
+    first: np.ndarray  # where each sequence starts
+    sizes: np.ndarray
 
+    @property
+    def owner(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
-def characters(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words of a column, the code points of all of them with a space after each, and how many each word has."""
-    words = split_words(texts)
-    inside = ~SPACES[words.data]
-    lead = (words.data & 0xC0) != 0x80
-    points = np.frombuffer(LOWER[words.data].tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.int64)
-    ends = np.concatenate([[0], np.cumsum(inside & lead)])[words.ends]
-    return words, np.insert(points[inside[lead]], ends, 32), np.diff(ends, prepend=0) + 1
-
-
-def _codes(symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Table index of each symbol with its context; before a word stand start marks."""
-    place = np.arange(len(symbols)) - np.repeat(np.cumsum(counts) - counts, counts)
-    code = symbols.astype(np.int64)
-    for back in range(1, ORDER):
-        before = np.zeros(len(symbols), np.int64)
-        before[back:] = symbols[:-back] if back < len(symbols) else symbols[:0]
-        before[place < back] = START
-        code += before * SYMBOLS ** back
-    return code
-
-
-def symbol_table(docs: DataFrame) -> np.ndarray:
-    """The symbol of every code point: the most frequent ones of the corpus have their own."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CODE_POINTS, np.int64)
-        for part in slices(batches):
-            _, points, _ = characters(part.column("text"))
-            total += np.bincount(points, minlength=CODE_POINTS)
-        at = np.flatnonzero(total)
-        yield batch(pa.schema([("point", pa.int32()), ("n", pa.int64())]), at, total[at])
-
-    top = (docs.select("text").mapInArrow(count, "point int, n long").where("point <> 32").groupBy("point").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "point").limit(SYMBOLS - 3).collect())
-    table = np.full(CODE_POINTS, OTHER, np.int8)
-    table[[r.point for r in top]] = np.arange(3, 3 + len(top))
-    table[32] = SPACE
-    return table
-
-
-def estimates(counts: np.ndarray) -> list[np.ndarray]:
-    """Probability of each symbol after no context, one, two and three symbols; unseen contexts use the shorter one."""
-    found = [np.full(SYMBOLS, 1 / SYMBOLS)]
-    for length in range(ORDER):
-        own = counts.sum(axis=tuple(range(ORDER - 1 - length)), dtype=np.float64)
-        total = own.sum(axis=-1, keepdims=True)
-        shorter = np.broadcast_to(found[-1], own.shape)
-        found.append(np.where(total > 0, own / np.maximum(total, 1), shorter).astype(np.float32))
-    return found
-
-
-def mixture_weights(parts: list[np.ndarray], bucket: np.ndarray, counts: np.ndarray, buckets: int) -> np.ndarray:
-    """(buckets, parts) weights that fit the held-back ``counts`` best, by expectation-maximisation."""
-    weights = np.full((buckets, len(parts)), 1 / len(parts))
-    for _ in range(STEPS):
-        share = weights[bucket] * np.stack(parts, axis=1)
-        share *= (counts / share.sum(axis=1))[:, None]
-        total = np.stack([np.bincount(bucket, share[:, k], buckets) for k in range(len(parts))], axis=1) + 1e-3
-        weights = total / total.sum(axis=1, keepdims=True)
-    return weights
-
-
-def fit(docs: DataFrame, held_back: Column) -> CharacterModel:
-    """Learn spelling from all rows of ``docs``; those where ``held_back`` holds set the mixture weights first."""
-    table = symbol_table(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-    size = SYMBOLS ** ORDER
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, size), np.int64)
-        for part in slices(batches):
-            words, points, sizes = characters(part.column("text"))
-            codes = _codes(shared.value[points], sizes)
-            held = np.repeat(np.repeat(part.column("held").to_numpy(zero_copy_only=False), words.counts), sizes)
-            total[0] += np.bincount(codes[~held], minlength=size)
-            total[1] += np.bincount(codes[held], minlength=size)
-        at = np.flatnonzero(total.any(axis=0))
-        for a in range(0, len(at), 100_000):
-            part = at[a:a + 100_000]
-            yield batch(pa.schema([("code", pa.int32()), ("n", pa.int64()), ("held", pa.int64())]), part, *total[:, part])
-
-    rows = (docs.select("text", F.coalesce(held_back, F.lit(False)).alias("held")).mapInArrow(count, "code int, n long, held long")
-            .groupBy("code").agg(F.sum("n").alias("n"), F.sum("held").alias("held")).toArrow())
-    code, seen, held = (rows.column(c).to_numpy() for c in ("code", "n", "held"))
-    counts = np.zeros(size, np.int64)
-    counts[code] = seen
-    counts = counts.reshape((SYMBOLS,) * ORDER)
-
-    def bucket_of(counts: np.ndarray) -> np.ndarray:
-        return np.ceil(np.log2(counts.sum(axis=-1) + 1)).astype(np.int64)
-
-    parts = [np.broadcast_to(p, counts.shape).reshape(-1)[code[held > 0]] for p in estimates(counts)]
-    bucket = np.repeat(bucket_of(counts).reshape(-1), SYMBOLS)[code[held > 0]]
-    weights = mixture_weights(parts, bucket, held[held > 0], 64)
-    counts.reshape(-1)[code] += held
-    use = weights[bucket_of(counts)].astype(np.float32)
-    mixed = sum(use[..., k, None] * p for k, p in enumerate(estimates(counts)))
-    log10 = np.log10(mixed).astype(np.float32)
-    log10[..., OTHER] -= np.log10(CODE_POINTS)
-    return CharacterModel(table, log10.reshape(-1))
-
-
-def word_counts(docs: DataFrame, model: CharacterModel) -> DataFrame:
-    """(word, n, held, spelling) for every word of ``docs``, by its hash.
-
-    ``n`` counts it in all training rows, ``held`` in those held back;
-    ``spelling`` is the log10 probability of its characters.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = CharacterModel(*shared.value)
-        for part in slices(batches):
-            words, points, sizes = characters(part.column("text"))
-            word, first, at = np.unique(words.hashes, return_index=True, return_inverse=True)
-            train, held = (np.repeat(part.column(c).to_numpy(zero_copy_only=False), words.counts) for c in ("train", "held"))
-            values = model.log10[_codes(model.symbol[points], sizes)]
-            spelling = np.bincount(np.repeat(np.arange(len(sizes)), sizes), values, len(sizes))[first]
-            yield batch(WORD_COUNTS_ARROW, word.view(np.int64), np.bincount(at[train], minlength=len(word)),
-                        np.bincount(at[held], minlength=len(word)), spelling.astype(np.float32))
 
-    return (docs.select("text", "train", "held").mapInArrow(rows, "word long, n long, held long, spelling float")
-            .groupBy("word").agg(F.sum("n").alias("n"), F.sum("held").alias("held"), F.min("spelling").alias("spelling")))
+def sequences(symbols: np.ndarray, counts: np.ndarray) -> Sequences:
+    sizes = counts + 2
+    first = np.cumsum(sizes) - sizes
+    out = np.empty(int(sizes.sum()), np.uint64)
+    inner = np.ones(len(out), bool)
+    inner[first] = inner[first + sizes - 1] = False
+    out[first], out[first + sizes - 1], out[inner] = START, END, symbols
+    return Sequences(out, first, sizes)
 
 
-def whole_word_weight(counts: DataFrame, tokens: int) -> float:
-    """The share of the whole-word estimate that fits the held-back words best.
+def codes(found: Sequences, order: int, seed: int, mark: bool) -> np.ndarray:
+    """Row k: a hash of the k symbols up to each place, or of all symbols since the start if there are fewer.
 
-    ``tokens`` is the number of training tokens that are not held back. Words
-    are summed by how much likelier their count makes them than their
-    spelling, in steps of an eighth of a power of two, so few rows return.
+    Hashes are even, but with ``mark`` those of one symbol are odd.
     """
-    seen = F.col("n") - F.col("held")
-    gain = F.log2(seen / F.lit(float(max(tokens, 1)))) - F.col("spelling") * float(np.log2(10))
-    rows = (counts.where("held > 0").groupBy(F.when(seen > 0, F.round(F.greatest(F.lit(-900.0), F.least(F.lit(900.0), gain)) * 8)).alias("gain"))
-            .agg(F.sum("held").alias("held")).collect())
-    ratio = np.array([0.0 if r.gain is None else 2.0 ** (r.gain / 8) for r in rows])
-    held = np.array([r.held for r in rows], np.float64)
-    return float(mixture_weights([ratio, np.ones(len(rows))], np.zeros(len(rows), np.int64), held, 1)[0, 0])
-
-
-def words_by_document(docs: DataFrame) -> DataFrame:
-    """(doc_id, word, n): how often each row has each of its words."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            words = split_words(part.column("text"))
-            text = np.repeat(np.arange(len(words.counts)), words.counts)
-            order = np.lexsort((words.hashes, text))
-            word, text = words.hashes[order], text[order]
-            new = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (text[1:] != text[:-1]))[:len(word)])
-            yield batch(WORD_ROWS_ARROW, part.column("doc_id").take(pa.array(text[new])), word[new].view(np.int64),
-                        np.diff(np.append(new, len(word))))
-
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, word long, n int")
+    one, k = np.uint64(1), np.uint64(0x9E3779B97F4A7C15)
+    rows = np.full((order + 1, len(found.symbols)), np.uint64(seed) << one, np.uint64)
+    with np.errstate(over="ignore"):
+        for length in range(1, order + 1):
+            before = np.roll(rows[length - 1], 1)
+            before[found.first] = np.uint64(seed)
+            rows[length] = mix((found.symbols + np.uint64(seed)) * k ^ mix(before + np.uint64(length > 1)))
+            rows[length] = rows[length] | one if mark and length == 1 else rows[length] & ~one
+            rows[length][found.first] = rows[1][found.first] & ~one  # start marks are contexts only
+    return rows
+
+
+def counted(found: Sequences, order: int) -> np.ndarray:
+    """Which places of ``codes`` count: each string once, and no symbols at all wherever another symbol follows."""
+    place = np.arange(len(found.symbols)) - np.repeat(found.first, found.sizes)
+    use = place + 1 >= np.arange(order + 1)[:, None]
+    use[0] = found.symbols != END
+    return use
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and for each value its place among them."""
+    encoded = pa.array(values).dictionary_encode()
+    names = encoded.dictionary.to_numpy()
+    order = np.argsort(names)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return names[order], rank[encoded.indices.to_numpy()]
+
+
+class Group(NamedTuple):
+    """The n-grams of a group's texts; ``grams`` are sorted, ``tokens`` and ``letters`` point to them."""
+
+    grams: np.ndarray
+    texts: Sequences
+    tokens: np.ndarray
+    names: Sequences  # the distinct words, letter by letter, the empty word of the end mark last
+    letters: np.ndarray
+    word: np.ndarray  # the distinct word of each token
+    earlier: np.ndarray  # how often the text has had the token before
+
+
+def _spelled(words: Words, at: np.ndarray) -> Sequences:
+    """The characters of the words at the given indexes and of an empty one."""
+    sizes = (words.ends - words.starts)[at]
+    data = LOWER[words.data[np.arange(int(sizes.sum())) + np.repeat(words.starts[at] - (np.cumsum(sizes) - sizes), sizes)]]
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    leads = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    ends = np.cumsum(sizes)
+    return sequences(points.astype(np.uint64) + np.uint64(3), np.append(leads[ends] - leads[ends - sizes], 0))
+
+
+def read_group(texts: pa.Array) -> Group:
+    words = split_words(texts)
+    found = sequences(words.hashes | np.uint64(4), words.counts)
+    names, word = distinct(words.hashes)
+    at = np.empty(len(names), np.int64)
+    at[word] = np.arange(len(word))
+    spelled = _spelled(words, at)
+    own = np.full(len(found.symbols), len(names))
+    own[(found.symbols != START) & (found.symbols != END)] = word
+
+    key = found.owner * (len(names) + 1) + own
+    order = np.argsort(key, kind="stable")
+    new = np.append(True, key[order][1:] != key[order][:-1])[:len(key)]
+    earlier = np.empty(len(key), np.int64)
+    earlier[order] = np.arange(len(key)) - np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
+    earlier[(found.symbols == START) | (found.symbols == END)] = 0
+
+    tokens, letters = codes(found, WORD_ORDER, 11, True), codes(spelled, CHARACTER_ORDER, 12, False)
+    grams, place = distinct(np.concatenate([tokens.ravel(), letters.ravel()]))
+    return Group(grams, found, place[:tokens.size].reshape(tokens.shape), spelled, place[tokens.size:].reshape(letters.shape), own, earlier)
+
+
+def gram_counts(group: Group, train: np.ndarray) -> np.ndarray:
+    """How often the texts marked in ``train`` have each n-gram; characters count once per text and word."""
+    use = counted(group.texts, WORD_ORDER) & train[group.texts.owner]
+    total = np.bincount(group.tokens[use], minlength=len(group.grams))
+    inner = (group.texts.symbols != START) & (group.texts.symbols != END)
+    new = inner & (group.earlier == 0) & train[group.texts.owner]
+    weight = np.bincount(group.word[new], minlength=len(group.names.sizes))[group.names.owner]
+    use = counted(group.names, CHARACTER_ORDER)
+    weights = np.broadcast_to(weight, use.shape)[use]
+    return total + np.bincount(group.letters[use], weights, len(group.grams)).astype(np.int64)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+
+
+def unpacked(data: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // count}").astype(np.int64)
+
+
+def parts_of(grams: np.ndarray, parts: int) -> np.ndarray:
+    """Where each of ``parts`` equal ranges of hashes begins among the sorted ``grams``, and the end."""
+    borders = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+    return np.concatenate([[0], np.searchsorted(grams, borders), [len(grams)]])
+
+
+def estimates(places: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per place the estimate after no symbol, one, two, ..., and the frequency bucket of the longest context."""
+    count = totals[places]
+    before = np.roll(count, 1, axis=1)
+    out = np.zeros((len(places) - 1, places.shape[1]))
+    for k in range(len(out)):
+        shorter = out[k - 1] if k else 0.0
+        out[k] = np.where(before[k] > 0, count[k + 1] / np.maximum(before[k], 1), shorter)
+    return out, np.minimum(np.ceil(np.log2(before[len(out) - 1] + 1)), BUCKETS - 1).astype(np.int64)
+
+
+def spelling(group: Group, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found, bucket = estimates(group.letters, totals)
+    return np.vstack([found, np.full(found.shape[1], 1 / CHARACTERS)]), bucket
+
+
+def token_parts(group: Group, totals: np.ndarray, letter_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found, bucket = spelling(group, totals)
+    log = np.log(np.einsum("ij,ji->i", letter_weights[bucket], found))
+    log[group.names.first] = 0
+    spelled = np.exp(np.maximum(np.add.reduceat(log, group.names.first), -600))
+    found, bucket = estimates(group.tokens, totals)
+    place = np.arange(len(group.word)) - np.repeat(group.texts.first, group.texts.sizes)
+    return np.vstack([found, group.earlier / np.maximum(place - 1, 1), spelled[group.word]]), bucket
+
+
+def cells(parts: np.ndarray, bucket: np.ndarray, weight: np.ndarray, steps: list[float]) -> pa.Table:
+    """Places summed up by bucket and by the level of each part, of which there are ``LEVELS`` at most."""
+    level = np.zeros(len(bucket), np.int64)
+    for part, step in zip(parts, steps):
+        with np.errstate(divide="ignore"):
+            own = np.where(part > 0, np.minimum(np.round(-np.log2(part) / step), LEVELS - 2), LEVELS - 1)
+        level = level * LEVELS + own.astype(np.int64)
+    key, at = distinct(bucket * LEVELS ** len(parts) + level)
+    n = np.bincount(at, weight, len(key)).astype(np.int64)
+    levels = [key // LEVELS ** k % LEVELS for k in reversed(range(len(parts)))]
+    return pa.table({"bucket": pa.array(key // LEVELS ** len(parts), pa.int32()),
+                     "levels": pa.array(list(np.stack(levels, 1).astype(np.int32)), pa.list_(pa.int32())), "n": n})
+
+
+def learn_weights(rows: DataFrame, steps: list[float]) -> np.ndarray:
+    """(buckets, parts) mixture weights by expectation-maximisation, from at most BUCKETS * LEVELS ** parts sums."""
+    sums = rows.groupBy("bucket", "levels").agg(F.sum("n").alias("n")).orderBy("bucket", "levels").toArrow()
+    bucket, n = sums.column("bucket").to_numpy(), sums.column("n").to_numpy().astype(float)
+    level = np.array(sums.column("levels").to_pylist(), float).reshape(len(n), len(steps))
+    part = np.where(level < LEVELS - 1, 2.0 ** (-level * steps), 0)
+    weights = np.full((BUCKETS, len(steps)), 1 / len(steps))
+    for _ in range(STEPS):
+        share = weights[bucket] * part
+        share *= (n / np.maximum(share.sum(axis=1), 1e-300))[:, None]
+        # A little of the mixture over all buckets keeps rare buckets sensible and every weight above zero.
+        every = (share.sum(axis=0) + 1e-3) / (share.sum() + 1e-3 * len(steps))
+        total = np.stack([np.bincount(bucket, share[:, k], BUCKETS) for k in range(len(steps))], axis=1) + 5 * every
+        weights = total / total.sum(axis=1, keepdims=True)
+    return weights
 
 
-def document_scores(docs: DataFrame, held_out: Column, held_back: Column) -> DataFrame:
+def document_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     """Model and baseline scores of every row; rows where ``held_out`` holds are scored but not learned from."""
     spark = docs.sparkSession
-    held_out, held_back = (F.coalesce(c, F.lit(False)) for c in (held_out, held_back))
-    docs = docs.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out"), (~held_out).alias("train"),
-                       (held_back & ~held_out).alias("held"))
-    model = fit(docs.where("train"), F.col("held"))
-    counts = spark.read.parquet(write_parquet(word_counts(docs, model), run_dir(spark, "word_counts")))
-    spark.sparkContext._jvm.System.gc()  # lets Spark drop the shuffle files of the counts
-
-    ends, held_ends = docs.agg(F.count_if("train"), F.count_if("held")).first()
-    total, held, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("held"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    tokens = total + ends
-    weight = whole_word_weight(counts, tokens - held - held_ends)
-    norm = float(np.log10(tokens + 0.5 * (distinct + (ends > 0) + 1)))
-    end = float(np.log10(weight * ends / max(tokens, 1) + (1 - weight) * 10.0 ** float(model.log10[SPACE])))
-
-    spelled = F.col("spelling").cast("double") + float(np.log10(1 - weight))
-    likely = F.when(F.col("c") > 0, F.log10(F.col("c") * (weight / max(tokens, 1)) + F.pow(F.lit(10.0), spelled))).otherwise(spelled)
-    sums = (words_by_document(docs).join(counts.select("word", F.col("n").alias("c"), "spelling"), "word")
-            .groupBy(F.col("doc_id").alias("id")).agg(
-                F.sum("n").alias("words"), F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("known"),
-                F.sum(F.col("n") * F.log10(F.col("c") + 0.5)).alias("logs"), F.sum(F.col("n") * likely).alias("model")))
-    rows = docs.select("doc_id", "held_out", (F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)) + 1)
-                       .cast("long").alias("n_tokens"))
-
-    def own(column: str) -> Column:
-        """Rows that repeat an id share its sums."""
-        return F.when(F.col("words") > 0, F.col(column) * (F.col("n_tokens") - 1) / F.col("words")).otherwise(0.0)
-
-    return (rows.join(sums, rows["doc_id"].eqNullSafe(sums["id"]), "left")
-            .select("doc_id", "held_out", "n_tokens", (F.round(own("known")).cast("long") + int(ends > 0)).alias("n_known"),
-                    F.lit(tokens).cast("long").alias("train_tokens"),
-                    (own("logs") + float(np.log10(ends + 0.5)) - F.col("n_tokens") * norm).alias("base_score"),
-                    (own("model") + end).alias("score")))
-
-
-def _fold(column: str = "doc_id") -> Column:
-    return F.crc32(F.col(column).cast("string").cast("binary")) % 5
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
+                       F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = max(LEAST_GROUPS, -(-size // GROUP_BYTES))
+    dealt = docs.withColumn("dealt", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
+
+    def ask(table: pa.Table) -> pa.Table:
+        group = read_group(table.column("text").combine_chunks())
+        number = table.column("dealt")[0].as_py()
+        n = gram_counts(group, ~table.column("held_out").to_numpy())
+        border = parts_of(group.grams, groups)
+        some = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(border.tolist(), border[1:].tolist())) if a < b]
+        return pa.table({"part": [i for i, _ in some], "dealt": [number] * len(some),
+                         "grams": [group.grams[s].tobytes() for _, s in some], "n": [packed(n[s]) for _, s in some],
+                         "held": [packed(n[s] * (number % HELD_BACK == 0)) for _, s in some]})
+
+    def answer(table: pa.Table) -> pa.Table:
+        grams = [np.frombuffer(g, np.uint64) for g in table.column("grams").to_pylist()]
+        sizes = [len(g) for g in grams]
+        names, at = distinct(np.concatenate(grams))
+        out = {"part": table.column("part"), "dealt": table.column("dealt")}
+        for column in ("n", "held"):
+            own = np.concatenate([unpacked(v, k) for v, k in zip(table.column(column).to_pylist(), sizes)])
+            total = np.bincount(at, own, len(names)).astype(np.int64)
+            out[column] = [packed(v) for v in np.split(total[at], np.cumsum(sizes)[:-1])]
+            if column == "n":
+                words = int(((names & np.uint64(1) == 1) & (total > 0)).sum())
+        return pa.table(out | {"words": [words] + [0] * (len(sizes) - 1)})
+
+    asked = dealt.groupBy("dealt").applyInArrow(ask, GRAMS)
+    totals = spark.read.parquet(write_parquet(asked.groupBy("part").applyInArrow(answer, TOTALS), run_dir(spark, "ngram_totals")))
+
+    def with_totals(rows: Column, read: Callable[[pa.Table, Group, np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
+        """Apply ``read`` to each group with the totals of its n-grams, all and held back."""
+
+        def apply(table: pa.Table, answers: pa.Table) -> pa.Table:
+            group = read_group(table.column("text").combine_chunks())
+            answers = answers.sort_by("part")
+            border = parts_of(group.grams, groups)
+            sizes = [k for k in np.diff(border).tolist() if k]
+            n, held = (np.concatenate([unpacked(v, k) for v, k in zip(answers.column(c).to_pylist(), sizes, strict=True)])
+                       for c in ("n", "held"))
+            return read(table, group, n, held)
+
+        return dealt.where(rows).groupBy("dealt").cogroup(totals.where(rows).groupBy("dealt")).applyInArrow(apply, schema)
+
+    letter_steps, token_steps = [1.5, 1.0, 1.0, 1.0, 20.0], [2.0, 1.0, 1.0, 6.0]
+    held_groups = F.col("dealt") % HELD_BACK == 0
+
+    def letter_cells(table: pa.Table, group: Group, n: np.ndarray, held: np.ndarray) -> pa.Table:
+        train = ~table.column("held_out").to_numpy()
+        new = (group.earlier == 0) & (group.texts.symbols > END) & train[group.texts.owner]
+        weight = np.bincount(group.word[new], minlength=len(group.names.sizes))[group.names.owner]
+        return cells(*spelling(group, n - held), weight * (group.names.symbols != START), letter_steps)
+
+    letter_weights = learn_weights(with_totals(held_groups, letter_cells, CELLS), letter_steps)
+
+    def token_cells(table: pa.Table, group: Group, n: np.ndarray, held: np.ndarray) -> pa.Table:
+        train = ~table.column("held_out").to_numpy()
+        use = (group.texts.symbols != START) & train[group.texts.owner]
+        return cells(*token_parts(group, n - held, letter_weights), use, token_steps)
+
+    token_weights = learn_weights(with_totals(held_groups, token_cells, CELLS), token_steps)
+
+    def score(table: pa.Table, group: Group, n: np.ndarray, held: np.ndarray) -> pa.Table:
+        parts, bucket = token_parts(group, n, letter_weights)
+        log = np.log10(np.einsum("ij,ji->i", token_weights[bucket], parts))
+        own, first = n[group.tokens[1]], group.texts.first
+        real = group.texts.symbols != START
+        tokens = int(n[group.tokens[0, 0]])
+        return pa.table({
+            "doc_id": table.column("doc_id"), "held_out": table.column("held_out"), "n_tokens": group.texts.sizes - 1,
+            "n_known": np.add.reduceat((real & (own > 0)).astype(np.int64), first), "train_tokens": [tokens] * table.num_rows,
+            "words": [0] * table.num_rows, "logs": np.add.reduceat(np.where(real, np.log10(own + 0.5), 0), first),
+            "score": np.add.reduceat(np.where(real, log, 0), first)})
+
+    kinds = totals.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
+    norm = F.log10(F.col("train_tokens") + 0.5 * (kinds + 1))
+    return with_totals(F.lit(True), score, SCORES).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens",
+        (F.col("logs") - F.col("n_tokens") * norm).alias("base_score"), "score")
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every document; one in five, by the checksum of its id, is not learned from."""
-    return document_scores(read_table(spark, data_dir, "documents", ["doc_id", "text"]), _fold() == 1, _fold() == 2)
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    return document_scores(read_table(spark, data_dir, "documents", ["doc_id", "text"]), fold == 1)

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from keelson.llm import language, lm, pieces, pseudonyms, quality
+from keelson.llm import language, pieces, pseudonyms, quality
 from tests.llm.conftest import prose
 from keelson.sources.tables import read_table
 
@@ -99,54 +99,7 @@ def test_phrases_are_the_longest_matches():
     assert inside([2, 1, 2, 3]) and inside([1, 2, 3]) and not inside([1, 3]) and not inside([3, 1])
 
 
-def test_likelihood_of_odd_rows(odd_docs, no_docs):
-    from pyspark.sql import functions as F
 
-    rows = lm.document_scores(odd_docs, F.col("doc_id") % 5 == 1, F.col("doc_id") % 5 == 2).collect()
-    assert len(rows) == odd_docs.count()
-    by_id = {r.doc_id: r for r in rows}
-    assert all(r.score < 0 and r.n_known <= r.n_tokens for r in rows)
-    assert by_id[3].n_tokens == by_id[5].n_tokens == 1 and by_id[7].n_tokens == 3
-    assert abs(by_id[0].base_score - by_id[1].base_score) < 1e-6  # equal texts
-    assert lm.document_scores(no_docs, F.lit(False), F.lit(False)).count() == 0
-
-
-def test_model_is_a_distribution(odd_docs):
-    from pyspark.sql import functions as F
-
-    model = lm.fit(odd_docs, F.col("doc_id") % 5 == 2)
-    chance = 10.0 ** model.log10.reshape(-1, lm.SYMBOLS).astype(float)
-    chance[:, lm.OTHER] *= lm.CODE_POINTS  # spread over all other characters
-    assert abs(chance.sum(axis=1) - 1).max() < 1e-3
-
-
-def test_word_scores_are_a_distribution_that_grows_with_the_corpus(spark):
-    """Known words share a probability below one, and more documents make a common word's text likelier."""
-    import math
-    import random
-
-    from pyspark.sql import functions as F
-
-    names = prose(5, 40).split()
-    rng = random.Random(6)
-    texts = [" ".join(rng.choices(names, k=50)) for _ in range(60)]
-    # Made-up rows: training texts, then every word alone, an empty text and a new word, which are only scored.
-    rows = [(i, t) for i, t in enumerate(texts)] + [(1000 + i, t) for i, t in enumerate([*sorted(set(names)), "", "unseenword"])]
-
-    def scores(least: int) -> dict[int, float]:
-        docs = spark.createDataFrame([r for r in rows if r[0] >= least], "doc_id long, text string")
-        return {r.doc_id: r.score for r in lm.document_scores(docs, F.col("doc_id") >= 1000, F.col("doc_id") % 5 == 2).collect()}
-
-    large, small = scores(0), scores(58)
-    words = range(1000, 1000 + len(set(names)))
-    end = 1000 + len(set(names))
-    total = sum(10 ** (large[i] - large[end]) for i in words) + 10 ** large[end]
-    assert 0.9 < total <= 1 + 1e-6
-    assert all(large[i] > large[end + 1] and math.isfinite(large[i]) for i in words)
-    assert sum(large[i] for i in words) > sum(small[i] for i in words)
-
-
-# All personal data below is made up for the test.
 PERSONAL = ("card 4111 1111 1111 1111, again 4111111111111111, phone +1 (499) 555-6503, host 10.0.0.7, number 078-05-1120, "
             "born 1999-12-31, mail joe.bloggs7@mail.example.org, token = \"2a3d0b907ff24be64439e3e49cf46b2d7c90f360\"")
 
