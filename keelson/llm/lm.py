@@ -25,7 +25,8 @@ documents only the spelling counts, and every character is equally likely.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -54,6 +55,18 @@ CELLS = "bucket int, levels array<int>, n long"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, words long, logs double, score double"
 
 
+@contextmanager
+def dropped_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove shuffle files as soon as the query that wrote them has ended."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Sequences(NamedTuple):
     """Symbols of many sequences, each from a start mark to an end mark."""
 
@@ -176,6 +189,16 @@ def unpacked(data: bytes, count: int) -> np.ndarray:
     return np.frombuffer(data, f"u{len(data) // count}").astype(np.int64)
 
 
+def packed_grams(grams: np.ndarray) -> bytes:
+    """Sorted hashes as their gaps, highest bytes first of all, which are mostly zero and so compress well."""
+    return np.diff(grams, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked_grams(data: bytes) -> np.ndarray:
+    gaps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(">u8").ravel()
+    return np.cumsum(gaps.astype(np.uint64), dtype=np.uint64)
+
+
 def parts_of(grams: np.ndarray, parts: int) -> np.ndarray:
     """Where each of ``parts`` equal ranges of hashes begins among the sorted ``grams``, and the end."""
     borders = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
@@ -255,11 +278,11 @@ def document_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         border = parts_of(group.grams, groups)
         some = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(border.tolist(), border[1:].tolist())) if a < b]
         return pa.table({"part": [i for i, _ in some], "dealt": [number] * len(some),
-                         "grams": [group.grams[s].tobytes() for _, s in some], "n": [packed(n[s]) for _, s in some],
+                         "grams": [packed_grams(group.grams[s]) for _, s in some], "n": [packed(n[s]) for _, s in some],
                          "held": [packed(n[s] * (number % HELD_BACK == 0)) for _, s in some]})
 
     def answer(table: pa.Table) -> pa.Table:
-        grams = [np.frombuffer(g, np.uint64) for g in table.column("grams").to_pylist()]
+        grams = [unpacked_grams(g) for g in table.column("grams").to_pylist()]
         sizes = [len(g) for g in grams]
         names, at = distinct(np.concatenate(grams))
         out = {"part": table.column("part"), "dealt": table.column("dealt")}
@@ -272,7 +295,8 @@ def document_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         return pa.table(out | {"words": [words] + [0] * (len(sizes) - 1)})
 
     asked = dealt.groupBy("dealt").applyInArrow(ask, GRAMS)
-    totals = spark.read.parquet(write_parquet(asked.groupBy("part").applyInArrow(answer, TOTALS), run_dir(spark, "ngram_totals")))
+    with dropped_shuffles(spark):
+        totals = spark.read.parquet(write_parquet(asked.groupBy("part").applyInArrow(answer, TOTALS), run_dir(spark, "ngram_totals")))
 
     def with_totals(rows: Column, read: Callable[[pa.Table, Group, np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
         """Apply ``read`` to each group with the totals of its n-grams, all and held back."""
