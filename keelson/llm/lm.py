@@ -44,6 +44,7 @@ LEAST_GROUPS = 20
 HELD_BACK = 10  # one group in ten sets the mixture weights
 WORD_ORDER, CHARACTER_ORDER = 2, 4
 START, END = np.uint64(1), np.uint64(2)
+EVERY = np.array([4, 6], np.uint64)
 CHARACTERS = 0x110000
 BUCKETS = 12
 LEVELS = 12  # of each estimate, where texts are summed up for learning weights
@@ -90,44 +91,52 @@ def sequences(symbols: np.ndarray, counts: np.ndarray) -> Sequences:
 
 
 def codes(found: Sequences, order: int, seed: int, mark: bool) -> np.ndarray:
-    """Row k: a hash of the k symbols up to each place, or of all symbols since the start if there are fewer.
+    """Row k: a hash of the last k + 1 symbols at each place, or of all symbols since the start if there are fewer.
 
     Hashes are even, but with ``mark`` those of one symbol are odd.
     """
-    one, k = np.uint64(1), np.uint64(0x9E3779B97F4A7C15)
-    rows = np.full((order + 1, len(found.symbols)), np.uint64(seed) << one, np.uint64)
+    one = np.uint64(1)
     with np.errstate(over="ignore"):
-        for length in range(1, order + 1):
-            before = np.roll(rows[length - 1], 1)
-            before[found.first] = np.uint64(seed)
-            rows[length] = mix((found.symbols + np.uint64(seed)) * k ^ mix(before + np.uint64(length > 1)))
-            rows[length] = rows[length] | one if mark and length == 1 else rows[length] & ~one
-            rows[length][found.first] = rows[1][found.first] & ~one  # start marks are contexts only
+        own = (found.symbols + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
+        rows = np.empty((order, len(own)), np.uint64)
+        rows[0] = mix(own) & ~one
+        start = rows[0][found.first]  # start marks are contexts only
+        if mark:
+            rows[0] |= one
+            rows[0][found.first] = start
+        for k in range(1, order):
+            rows[k, 1:] = mix(own[1:] ^ (rows[k - 1, :-1] * np.uint64(0xD6E8FEB86659FD93))) & ~one
+            rows[k][found.first] = start
     return rows
 
 
-def counted(found: Sequences, order: int) -> np.ndarray:
-    """Which places of ``codes`` count: each string once, and no symbols at all wherever another symbol follows."""
-    place = np.arange(len(found.symbols)) - np.repeat(found.first, found.sizes)
-    use = place + 1 >= np.arange(order + 1)[:, None]
-    use[0] = found.symbols != END
-    return use
+def places(found: Sequences) -> np.ndarray:
+    """The place of each symbol in its sequence, from 0."""
+    return np.arange(len(found.symbols)) - np.repeat(found.first, found.sizes)
 
 
-def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct values, and for each value its place among them."""
-    encoded = pa.array(values).dictionary_encode()
-    names = encoded.dictionary.to_numpy()
+def distinct(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sorted distinct values of all columns, and for each column its values' places among them.
+
+    Columns must not share values. Each is looked up alone, as a small table of many repeats is far quicker.
+    """
+    encoded = [pa.array(values.ravel()).dictionary_encode() for values in columns]
+    names = np.concatenate([e.dictionary.to_numpy() for e in encoded])
     order = np.argsort(names)
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    return names[order], rank[encoded.indices.to_numpy()]
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
+    ranks = np.split(rank, np.cumsum([len(e.dictionary) for e in encoded])[:-1])
+    return names[order], *[own[e.indices.to_numpy()].reshape(v.shape) for own, e, v in zip(ranks, encoded, columns)]
 
 
 class Group(NamedTuple):
-    """The n-grams of a group's texts; ``grams`` are sorted, ``tokens`` and ``letters`` point to them."""
+    """The n-grams of a group's texts; ``grams`` are sorted, all other fields but the sequences point to them or to words.
+
+    ``every`` holds the places of two numbers that count all tokens and all characters.
+    """
 
     grams: np.ndarray
+    every: np.ndarray
     texts: Sequences
     tokens: np.ndarray
     names: Sequences  # the distinct words, letter by letter, the empty word of the end mark last
@@ -159,25 +168,31 @@ def read_group(texts: pa.Array) -> Group:
     key = found.owner * (len(names) + 1) + own
     order = np.argsort(key, kind="stable")
     new = np.append(True, key[order][1:] != key[order][:-1])[:len(key)]
-    earlier = np.empty(len(key), np.int64)
+    earlier = np.empty(len(key), np.int32)
     earlier[order] = np.arange(len(key)) - np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
     earlier[(found.symbols == START) | (found.symbols == END)] = 0
 
     tokens, letters = codes(found, WORD_ORDER, 11, True), codes(spelled, CHARACTER_ORDER, 12, False)
-    grams, place = distinct(np.concatenate([tokens.ravel(), letters.ravel()]))
-    return Group(grams, found, place[:tokens.size].reshape(tokens.shape), spelled, place[tokens.size:].reshape(letters.shape), own, earlier)
+    grams, every, tokens, letters = distinct(EVERY, tokens, letters)
+    return Group(grams, every, found, tokens, spelled, letters, own, earlier)
+
+
+def word_weights(group: Group, train: np.ndarray) -> np.ndarray:
+    """For each character of the distinct words, how many of the texts marked in ``train`` have its word."""
+    new = (group.earlier == 0) & (group.texts.symbols > END) & train[group.texts.owner]
+    return np.repeat(np.bincount(group.word[new], minlength=len(group.names.sizes)), group.names.sizes)
 
 
 def gram_counts(group: Group, train: np.ndarray) -> np.ndarray:
     """How often the texts marked in ``train`` have each n-gram; characters count once per text and word."""
-    use = counted(group.texts, WORD_ORDER) & train[group.texts.owner]
-    total = np.bincount(group.tokens[use], minlength=len(group.grams))
-    inner = (group.texts.symbols != START) & (group.texts.symbols != END)
-    new = inner & (group.earlier == 0) & train[group.texts.owner]
-    weight = np.bincount(group.word[new], minlength=len(group.names.sizes))[group.names.owner]
-    use = counted(group.names, CHARACTER_ORDER)
-    weights = np.broadcast_to(weight, use.shape)[use]
-    return total + np.bincount(group.letters[use], weights, len(group.grams)).astype(np.int64)
+    total = np.zeros(len(group.grams), np.int64)
+    for every, found, rows, weight in ((group.every[0], group.texts, group.tokens, train[group.texts.owner]),
+                                       (group.every[1], group.names, group.letters, word_weights(group, train))):
+        place = places(found)
+        for k, row in enumerate(rows):  # a string that is shorter than its row counts in an earlier one
+            total += np.bincount(row, weight * (place >= k), len(total)).astype(np.int64)
+        total[every] += int(weight[found.symbols != END].sum())
+    return total
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -205,35 +220,38 @@ def parts_of(grams: np.ndarray, parts: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(grams, borders), [len(grams)]])
 
 
-def estimates(places: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def estimates(rows: np.ndarray, every: int, totals: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Per place the estimate after no symbol, one, two, ..., and the frequency bucket of the longest context."""
-    count = totals[places]
-    before = np.roll(count, 1, axis=1)
-    out = np.zeros((len(places) - 1, places.shape[1]))
-    for k in range(len(out)):
-        shorter = out[k - 1] if k else 0.0
-        out[k] = np.where(before[k] > 0, count[k + 1] / np.maximum(before[k], 1), shorter)
-    return out, np.minimum(np.ceil(np.log2(before[len(out) - 1] + 1)), BUCKETS - 1).astype(np.int64)
+    out, before = [], np.full(rows.shape[1], totals[every], np.float32)
+    for row in rows:
+        count = totals[row].astype(np.float32)
+        shorter = out[-1] if out else np.float32(0)
+        out.append(np.where(before > 0, count / np.maximum(before, 1), shorter))
+        last, before = before, np.roll(count, 1)
+    return out, np.minimum(np.ceil(np.log2(last + 1)), BUCKETS - 1).astype(np.int8)
+
 
+def mixed(parts: list[np.ndarray], bucket: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return sum(weights[:, k][bucket] * part for k, part in enumerate(parts))
 
-def spelling(group: Group, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, bucket = estimates(group.letters, totals)
-    return np.vstack([found, np.full(found.shape[1], 1 / CHARACTERS)]), bucket
 
+def spelling(group: Group, totals: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    found, bucket = estimates(group.letters, group.every[1], totals)
+    return [*found, np.full(len(bucket), 1 / CHARACTERS, np.float32)], bucket
 
-def token_parts(group: Group, totals: np.ndarray, letter_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, bucket = spelling(group, totals)
-    log = np.log(np.einsum("ij,ji->i", letter_weights[bucket], found))
+
+def token_parts(group: Group, totals: np.ndarray, letter_weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    log = np.log(mixed(*spelling(group, totals), letter_weights))
     log[group.names.first] = 0
     spelled = np.exp(np.maximum(np.add.reduceat(log, group.names.first), -600))
-    found, bucket = estimates(group.tokens, totals)
-    place = np.arange(len(group.word)) - np.repeat(group.texts.first, group.texts.sizes)
-    return np.vstack([found, group.earlier / np.maximum(place - 1, 1), spelled[group.word]]), bucket
+    found, bucket = estimates(group.tokens, group.every[0], totals)
+    return [*found, group.earlier / np.maximum(places(group.texts) - 1, 1), spelled[group.word]], bucket
 
 
 def cells(parts: np.ndarray, bucket: np.ndarray, weight: np.ndarray, steps: list[float]) -> pa.Table:
     """Places summed up by bucket and by the level of each part, of which there are ``LEVELS`` at most."""
     level = np.zeros(len(bucket), np.int64)
+    bucket = bucket.astype(np.int64)
     for part, step in zip(parts, steps):
         with np.errstate(divide="ignore"):
             own = np.where(part > 0, np.minimum(np.round(-np.log2(part) / step), LEVELS - 2), LEVELS - 1)
@@ -316,9 +334,7 @@ def document_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     held_groups = F.col("dealt") % HELD_BACK == 0
 
     def letter_cells(table: pa.Table, group: Group, n: np.ndarray, held: np.ndarray) -> pa.Table:
-        train = ~table.column("held_out").to_numpy()
-        new = (group.earlier == 0) & (group.texts.symbols > END) & train[group.texts.owner]
-        weight = np.bincount(group.word[new], minlength=len(group.names.sizes))[group.names.owner]
+        weight = word_weights(group, ~table.column("held_out").to_numpy())
         return cells(*spelling(group, n - held), weight * (group.names.symbols != START), letter_steps)
 
     letter_weights = learn_weights(with_totals(held_groups, letter_cells, CELLS), letter_steps)
@@ -331,11 +347,10 @@ def document_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     token_weights = learn_weights(with_totals(held_groups, token_cells, CELLS), token_steps)
 
     def score(table: pa.Table, group: Group, n: np.ndarray, held: np.ndarray) -> pa.Table:
-        parts, bucket = token_parts(group, n, letter_weights)
-        log = np.log10(np.einsum("ij,ji->i", token_weights[bucket], parts))
-        own, first = n[group.tokens[1]], group.texts.first
+        log = np.log10(mixed(*token_parts(group, n, letter_weights), token_weights))
+        own, first = n[group.tokens[0]], group.texts.first
         real = group.texts.symbols != START
-        tokens = int(n[group.tokens[0, 0]])
+        tokens = int(n[group.every[0]])
         return pa.table({
             "doc_id": table.column("doc_id"), "held_out": table.column("held_out"), "n_tokens": group.texts.sizes - 1,
             "n_known": np.add.reduceat((real & (own > 0)).astype(np.int64), first), "train_tokens": [tokens] * table.num_rows,

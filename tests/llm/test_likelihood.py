@@ -47,10 +47,10 @@ def test_grams_count_each_string_once():
     pairs, single = Counter(p for t in seen for p in zip(t, t[1:])), Counter(w for t in seen for w in t)
     flat = [w for t in seen for w in t]
     for place, w in enumerate(flat):
-        assert count[group.tokens[1, place]] == single[w]
+        assert count[group.tokens[0, place]] == single[w]
         if w != "<":
-            assert count[group.tokens[2, place]] == pairs[flat[place - 1], w]
-            assert count[group.tokens[0, place]] == sum(map(len, seen)) - len(seen)
+            assert count[group.tokens[1, place]] == pairs[flat[place - 1], w]
+    assert count[group.every[0]] == len(flat) - len(seen)
     # Characters: every distinct word of a text counts once.
     spelled = Counter(w[:k] for t in texts for w in set(tokens(t)) - {None} for k in range(1, len(w) + 1))
     names = {w for t in texts for w in tokens(t)} - {None}
@@ -64,7 +64,7 @@ def test_spelling_is_a_distribution_over_single_characters():
     totals = lm.gram_counts(group, np.ones(2, bool))
     weights = np.random.default_rng(1).dirichlet(np.ones(5), lm.BUCKETS)
     parts, bucket = lm.spelling(group, totals)
-    chance = np.einsum("ij,ji->i", weights[bucket], parts)
+    chance = lm.mixed(parts, bucket, weights)
     after = {}
     symbols = group.names.symbols
     for place in np.flatnonzero(symbols != lm.START):
