@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -32,14 +33,17 @@ ROUNDS = 10
 
 # What may follow a phone number after a space and is no part of it.
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
-OTHER = rf"(?:{ADDRESS}|(?:\d{{4}}-\d\d-\d\d|\d\d[./]\d\d[./]\d{{4}}|\d{{3}}-\d\d-\d{{4}}|\d(?:[ -]?\d){{12,18}})(?!\d|[.-]\d))"
+SOCIAL = r"(?:\d{3}-\d\d-\d{4}|\d{3}[ ]\d\d[ ]\d{4})"
+LOCAL_PHONE = r"(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})"
+OTHER = rf"(?:{ADDRESS}|(?:\d{{4}}-\d\d-\d\d|\d\d[./]\d\d[./]\d{{4}}|{SOCIAL}|{LOCAL_PHONE}|\d(?:[ -]?\d){{12,18}})(?!\d|[.-]\d))"
 NUMBERS = re.compile(rf"""
     (?P<secret>(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{{24,}}(?![0-9A-Za-z]))
   | (?P<date>(?<![\d.-])(?:\d{{4}}-\d\d-\d\d|\d\d[./]\d\d[./]\d{{4}})(?![\d]|[.-]\d))
-  | (?P<social>(?<![\d-])\d{{3}}-\d\d-\d{{4}}(?![\d]|-\d))
+  | (?P<social>(?<![\d-]){SOCIAL}(?![\d]|[ -]\d))
   | (?P<address>(?<![\d.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\d|\.\d))
   | (?P<phone>\+\d{{1,3}}[ .-]?(?:\(\d{{2,4}}\)|\d{{2,4}})(?:(?![ ]{ADDRESS})[ .-]?\d{{2,4}}){{2}}
-      (?:(?![ ]{OTHER})[ .-]?\d{{2,4}}){{0,2}}(?!\d)|(?<!\d)\(\d{{3}}\)[ ]?\d{{3}}-\d{{4}}(?!\d))
+      (?:(?![ ]{OTHER})[ .-]?\d{{2,4}}){{0,2}}(?!\d)|(?<!\d)\(\d{{3}}\)[ ]?\d{{3}}-\d{{4}}(?!\d)
+      |(?<![\d.+-]){LOCAL_PHONE}(?!\d|[.-]\d))
   | (?P<card>(?<![\d.+-])\d(?:[ -]?\d){{12,18}}(?!\d|[.-]\d))
 """, re.VERBOSE)
 EMAIL = re.compile(r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -106,6 +110,28 @@ def _replace_secret(text: str, key: bytes, back: bool) -> str:
             return made.upper() if text.isupper() else made
 
 
+def _replace_date(text: str, key: bytes, back: bool) -> str:
+    """Another date written alike. A date with slashes or dots is read as day first, else as month first.
+
+    Month-first dates are those that no one can read as day first, and are
+    permuted among themselves. So are days outside the usual centuries.
+    """
+    forms = ["%Y-%m-%d"] if text[4] == "-" else [f"%d{text[2]}%m{text[5]}%Y", f"%m{text[2]}%d{text[5]}%Y"]
+    for form in forms:
+        try:
+            day = dt.datetime.strptime(text, form).toordinal()
+        except ValueError:
+            continue
+        first, last = (FIRST_DAY, LAST_DAY) if FIRST_DAY <= day <= LAST_DAY else (1, dt.date.max.toordinal())
+        month_first = form.startswith("%m")
+        while True:  # walk on until the new date is of the same kind
+            day = first + permute(day - first, last - first + 1, key, f"date{'m' * month_first}{first}", back)
+            made = dt.date.fromordinal(day)
+            if (first == FIRST_DAY or not FIRST_DAY <= day <= LAST_DAY) and (not month_first or made.day > 12):
+                return form.replace("%Y", f"{made.year:04d}").replace("%m", f"{made.month:02d}").replace("%d", f"{made.day:02d}")
+    return text
+
+
 def replace_value(kind: str, text: str, key: bytes, back: bool = False) -> str:
     """The pseudonym of one value, or the value itself where it is not valid."""
     digits = "".join(c for c in text if c in DIGITS)
@@ -123,24 +149,14 @@ def replace_value(kind: str, text: str, key: bytes, back: bool = False) -> str:
             return text
         return ".".join(map(str, permute(int.from_bytes(bytes(parts), "big"), 1 << 32, key, kind, back).to_bytes(4, "big")))
     if kind == "social":
-        area, group, serial = (int(p) for p in text.split("-"))
+        area, group, serial = int(digits[:3]), int(digits[3:5]), int(digits[5:])
         if area in (0, 666) or area >= 900 or not group or not serial:
             return text
         areas = [a for a in range(1, 900) if a != 666]
         rest, serial = divmod(permute((areas.index(area) * 99 + group - 1) * 9999 + serial - 1, 898 * 99 * 9999, key, kind, back), 9999)
-        return f"{areas[rest // 99]:03d}-{rest % 99 + 1:02d}-{serial + 1:04d}"
+        return _refill(text, f"{areas[rest // 99]:03d}{rest % 99 + 1:02d}{serial + 1:04d}")
     if kind == "date":
-        form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[5]}%Y"
-        try:
-            day = dt.datetime.strptime(text, form).toordinal()
-        except ValueError:
-            return text
-        first, last = (FIRST_DAY, LAST_DAY) if FIRST_DAY <= day <= LAST_DAY else (1, dt.date.max.toordinal())
-        while True:  # days outside the usual centuries are permuted among themselves
-            day = first + permute(day - first, last - first + 1, key, f"{kind}{first}", back)
-            if first == FIRST_DAY or not FIRST_DAY <= day <= LAST_DAY:
-                made = dt.date.fromordinal(day)
-                return (form.replace("%Y", f"{made.year:04d}").replace("%m", f"{made.month:02d}").replace("%d", f"{made.day:02d}"))
+        return _replace_date(text, key, back)
     if kind == "email":
         name, _, host = text.partition("@")
         low = name.lower()
@@ -189,6 +205,10 @@ def pseudonymise(docs: DataFrame, key: bytes, back: bool = False) -> DataFrame:
     return docs.mapInArrow(apply, docs.withColumn("n_replaced", F.lit(0).cast("long")).schema)
 
 
-def document_pseudonyms(spark: SparkSession, data_dir: str, key: bytes = b"change this key") -> DataFrame:
-    """Every document with its personal data replaced; give a key of your own to keep the mapping secret."""
-    return pseudonymise(read_table(spark, data_dir, "documents", ["doc_id", "text"]), key)
+def document_pseudonyms(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with its personal data replaced.
+
+    Whoever has ``key`` can turn the pseudonyms back. Without one, a random
+    key is drawn and forgotten: values stay linked within this result only.
+    """
+    return pseudonymise(read_table(spark, data_dir, "documents", ["doc_id", "text"]), key or secrets.token_bytes(32))

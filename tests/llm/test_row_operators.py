@@ -100,6 +100,7 @@ def test_phrases_are_the_longest_matches():
 
 
 
+# All personal data below is made up for the test.
 PERSONAL = ("card 4111 1111 1111 1111, again 4111111111111111, phone +1 (499) 555-6503, host 10.0.0.7, number 078-05-1120, "
             "born 1999-12-31, mail joe.bloggs7@mail.example.org, token = \"2a3d0b907ff24be64439e3e49cf46b2d7c90f360\"")
 
@@ -118,6 +119,29 @@ def test_pseudonyms_keep_format_link_and_turn_back(spark, odd_docs):
     assert out.columns == [*odd_docs.columns, "n_replaced"] and out.where("n_replaced > 0").count() == 0
 
 
+@pytest.mark.parametrize("value", ["12/31/1999", "31/12/1999", "01/02/2003", "02.28.1899", "555-123-4567", "555.123.4567",
+                                   "(555) 123-4567", "078 05 1120", "078-05-1120"])
+def test_values_in_other_formats_turn_back(value):
+    rewrite, back = pseudonyms.replacer(b"key"), pseudonyms.replacer(b"key", back=True)
+    for text in (value, f"call {value}, or {value}.", f"+1 (499) 555-6503 {value}"):  # made-up values
+        made, count = rewrite(text)
+        assert count and value not in made and back(made)[0] == text
+        assert re.sub(r"\d", "0", made) == re.sub(r"\d", "0", text)
+
+
+def test_numbers_that_are_no_personal_data_stay():
+    text = "about 100 200 3000 rows, 1 078 05 1120 2, version 1.555.123.4567, 13/13/1999, 555-123-45678, 1555-123-4567"
+    assert pseudonyms.replacer(b"key")(text) == (text, 0)
+
+
+def test_without_a_key_pseudonyms_differ_from_run_to_run(spark, tmp_path):
+    spark.createDataFrame([(1, PERSONAL), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    first, second, known = (pseudonyms.document_pseudonyms(spark, str(tmp_path), key).where("doc_id = 1").first().text
+                            for key in (None, None, b"key"))
+    assert len({first, second, known, PERSONAL}) == 4 and known == pseudonyms.replacer(b"key")(PERSONAL)[0]
+    assert pseudonyms.pseudonymise(spark.createDataFrame([], "doc_id long, text string"), b"key").count() == 0
+
+
 @pytest.mark.parametrize("turn", [str.upper, str.lower, str.title])
 def test_secrets_keep_their_case(turn):
     rewrite, back = pseudonyms.replacer(b"key"), pseudonyms.replacer(b"key", back=True)
