@@ -11,7 +11,7 @@ per partition before the final merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.access_log import access_fields
@@ -137,6 +137,34 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str, log2_buckets: in
                  F.hll_sketch_estimate(F.hll_sketch_agg("ip", F.lit(log2_buckets))).alias("clients")))
 
 
+def merged_visits(parts: DataFrame, pause: int, within: list[str]) -> DataFrame:
+    """Join parts of visits of one visitor, and of one value of ``within``, unless more than ``pause`` seconds lie between."""
+    order = Window.partitionBy("ip", "agent", *within).orderBy("entry")
+    apart = F.unix_micros("started") - F.unix_micros(F.lag("ended").over(order)) > pause * 1_000_000
+    numbered = parts.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("_visit", F.sum("_new").over(order))
+    return numbered.groupBy("ip", "agent", *within, "_visit").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("requests").alias("requests"),
+        F.sum("errors").alias("errors"), F.sum("bytes").alias("bytes"), F.min("entry").alias("entry"),
+        F.max("exit").alias("exit")).drop("_visit")
+
+
+def web_sessions(spark: SparkSession, data_dir: str, pause: int = 1800) -> DataFrame:
+    """Each visitor's requests as visits, which end when nothing follows for ``pause`` seconds.
+
+    One visitor can send a third of all requests. Visits are therefore built
+    per hour first, and what reaches over the hour is joined afterwards.
+    """
+    lines = well_formed(parsed_access_log(spark, data_dir))
+    request = F.struct("ts", "file", "line_no", "url")
+    parts = lines.select(
+        "ip", "agent", F.date_trunc("hour", "ts").alias("hour"), F.col("ts").alias("started"), F.col("ts").alias("ended"),
+        F.lit(1).cast("long").alias("requests"), F.col("status").between(400, 599).cast("long").alias("errors"),
+        F.coalesce(F.col("bytes"), F.lit(0)).cast("decimal(28,0)").alias("bytes"), request.alias("entry"), request.alias("exit"))
+    visits = merged_visits(merged_visits(parts, pause, ["hour"]), pause, [])
+    return visits.select("ip", "agent", "started", "ended", "requests", "errors", F.col("bytes").cast("decimal(38,0)").alias("bytes"),
+                         F.col("entry.url").alias("entry_url"), F.col("exit.url").alias("exit_url"))
+
+
 # DuckDB twin of the parser: a CTE named ``parsed`` over the table ``access_log``.
 PARSED_ACCESS_LOG_SQL = r"""
 WITH raw AS (
@@ -182,6 +210,18 @@ FROM (SELECT url, count(*) AS hits FROM parsed WHERE NOT malformed AND url IS NO
 ORDER BY hits DESC, url DESC LIMIT 10
 """
 
+WEB_SESSIONS_SQL = PARSED_ACCESS_LOG_SQL + """
+, marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 30 MINUTE, true) AS starts FROM parsed WHERE NOT malformed
+  WINDOW w AS (PARTITION BY ip, agent ORDER BY ts, file, line_no)
+), numbered AS (
+  SELECT *, sum(CAST(starts AS INT)) OVER (PARTITION BY ip, agent ORDER BY ts, file, line_no) AS visit FROM marked
+)
+SELECT ip, agent, min(ts), max(ts), count(*), count(*) FILTER (WHERE status BETWEEN 400 AND 599),
+  CAST(coalesce(sum(bytes), 0) AS DECIMAL(38,0)), first(url ORDER BY ts, file, line_no), last(url ORDER BY ts, file, line_no)
+FROM numbered GROUP BY ip, agent, visit
+"""
+
 ERROR_REQUESTS_SQL = PARSED_ACCESS_LOG_SQL + """
 SELECT file, line_no, ts, ip, status, url FROM parsed
 WHERE NOT malformed AND status BETWEEN 400 AND 599

@@ -90,6 +90,33 @@ def leader_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.filter(F.col("_first") | ~F.col("leader").eqNullSafe(F.col("previous"))).drop("_first")
 
 
+def failover_report(spark: SparkSession, data_dir: str, max_gap: int = 300) -> DataFrame:
+    """Each recovery of a cluster against its targets: a leader within ``max_gap`` seconds, and no data lost.
+
+    A recovery lies between two documents with one leader each that differ,
+    or that have a document without a leader between them. How far the new
+    leader was behind is read from the first of the two documents.
+    """
+    raw = read_table(spark, data_dir, "cluster_status").distinct()
+    docs = raw.withColumn("d", F.from_json("doc", DOC_SCHEMA, {"mode": "PERMISSIVE"})).where("d.members is not null")
+    docs = docs.withColumn("leaders", leader_count()).where("leaders < 2")
+    leader = F.filter("d.members", lambda m: m["role"] == "leader")[0]
+    w = Window.partitionBy("scope").orderBy("ts", "node", "doc")
+    docs = docs.select(F.col("d.scope").alias("scope"), "ts", "node", "doc", "leaders", F.col("d.members").alias("members"),
+                       F.when(F.col("leaders") == 1, leader).alias("leader"))
+    clear = docs.withColumn("without", F.sum(1 - F.col("leaders")).over(w)).where("leaders = 1")
+    before = F.lag(F.struct("ts", "leader", "members", "without")).over(w)
+    pairs = clear.select("scope", "ts", "node", "doc", "leader", "without", before.alias("last")).where(
+        F.col("last").isNotNull() & (~F.col("leader.name").eqNullSafe(F.col("last.leader.name")) | (F.col("without") > F.col("last.without"))))
+    same = F.filter("last.members", lambda m: m["name"] == F.col("leader.name"))
+    behind = lsn_to_long(F.col("last.leader.lsn")) - lsn_to_long(F.try_element_at(same, F.lit(1))["lsn"])
+    gap = (F.unix_micros("ts") - F.unix_micros("last.ts")) / 1e6
+    return pairs.select(
+        "scope", F.row_number().over(w).cast("long").alias("n"), F.col("last.leader.name").alias("old_leader"),
+        F.col("leader.name").alias("new_leader"), F.col("last.ts").alias("last_seen"), F.col("ts").alias("recovered"),
+        gap.alias("gap_s"), behind.alias("behind_bytes"), (gap <= max_gap).alias("in_time"), (behind <= 0).alias("no_loss"))
+
+
 def thin_history(spark: SparkSession, data_dir: str, days: int = 7, weeks: int = 4, last: int = 10) -> DataFrame:
     """Snapshots kept by a keep-daily, keep-weekly, keep-last-N policy, with the rules keeping each."""
     rows = read_table(spark, data_dir, "cluster_status", ["ts", "node", "doc"])

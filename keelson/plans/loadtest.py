@@ -61,6 +61,42 @@ def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                       "lat_min", "lat_avg", "lat_stddev", "lat_p95", "lat_max", "lat_total")
 
 
+def tuning_effect(spark: SparkSession, data_dir: str, limit: float = 1.96) -> DataFrame:
+    """Each run against the run before it of the same script, by rate and by a t test of the latencies."""
+    lat = F.when(~F.isnan("latency_ms") & (F.abs("latency_ms") != float("inf")), ok_latency())
+    seconds = (F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / 1e6
+    runs = transactions(spark, data_dir).groupBy("run_id", "kind").agg(
+        F.min("ts").alias("first_ts"), (F.count_if(~F.col("failed")) / F.nullif(seconds, F.lit(0.0))).alias("tps"),
+        F.avg(lat).alias("lat_avg"), F.count(lat).alias("n"), (F.var_samp(lat) / F.count(lat)).alias("spread"),
+        (F.min(lat) < F.max(lat)).alias("varies"))
+    w = Window.partitionBy("kind").orderBy("first_ts", "run_id")
+    pairs = runs.withColumn("b", F.lag(F.struct(*runs.columns)).over(w)).where("b is not null")
+    known = (F.col("n") > 1) & (F.col("b.n") > 1) & (F.col("varies") | F.col("b.varies"))
+    t = F.when(known, (F.col("lat_avg") - F.col("b.lat_avg")) / F.sqrt(F.col("spread") + F.col("b.spread")))
+    verdict = F.when(t > limit, "slower").when(t < -limit, "faster").when(t.isNotNull(), "same")
+    return pairs.select("run_id", "kind", F.col("b.run_id").alias("before_run"), "tps", F.col("b.tps").alias("before_tps"),
+                        (100 * (F.col("tps") / F.nullif("b.tps", F.lit(0.0)) - 1)).alias("tps_change_pct"), "lat_avg",
+                        F.col("b.lat_avg").alias("before_lat_avg"), t.alias("t"), verdict.alias("verdict"))
+
+
+TUNING_EFFECT_SQL = """
+WITH r AS (
+  SELECT run_id, kind, min(ts) AS first_ts,
+    count(*) FILTER (WHERE NOT failed) / nullif((epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6, 0) AS tps,
+    avg(latency_ms) FILTER (WHERE ok) AS m, count(latency_ms) FILTER (WHERE ok) AS n, var_samp(latency_ms) FILTER (WHERE ok) AS v,
+    count(DISTINCT latency_ms) FILTER (WHERE ok) AS d
+  FROM (SELECT DISTINCT *, NOT failed AND isfinite(latency_ms) AS ok FROM txn_log) GROUP BY run_id, kind
+), p AS (
+  SELECT *, lag(run_id) OVER w AS b_run, lag(tps) OVER w AS b_tps, lag(m) OVER w AS b_m, lag(n) OVER w AS b_n, lag(v) OVER w AS b_v,
+    lag(d) OVER w AS b_d FROM r WINDOW w AS (PARTITION BY kind ORDER BY first_ts, run_id)
+), q AS (
+  SELECT *, CASE WHEN n > 1 AND b_n > 1 AND (d > 1 OR b_d > 1) THEN (m - b_m) / sqrt(v / n + b_v / b_n) END AS t FROM p WHERE b_run IS NOT NULL
+)
+SELECT run_id, kind, b_run, tps, b_tps, 100 * (tps / nullif(b_tps, 0) - 1), m, b_m, t,
+  CASE WHEN t > 1.96 THEN 'slower' WHEN t < -1.96 THEN 'faster' WHEN t IS NOT NULL THEN 'same' END FROM q
+"""
+
+
 def approx_latency_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per run: exact count and sketch-based p50, p95 and p99 latencies.
 

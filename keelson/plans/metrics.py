@@ -60,14 +60,37 @@ def classify(samples: DataFrame, rules: DataFrame) -> DataFrame:
     warn = F.when(high, v >= F.col("warn")).otherwise(v <= F.col("warn"))
     status = (F.when(v.isNull() | F.isnan(v), "unknown").when(crit, "critical").when(warn, "warning")
               .otherwise("ok"))
-    return j.select("ts", "host", "metric", "value", status.alias("status"))
+    return j.select(*samples.columns, status.alias("status"))
 
 
 def threshold_status(spark: SparkSession, data_dir: str, rules: list | None = None) -> DataFrame:
     """ok, warning, critical or unknown for every sample of a metric with a rule."""
     r = spark.createDataFrame(rules or DEFAULT_RULES,
                               "metric string, direction string, warn double, crit double, strict boolean")
-    return classify(metrics(spark, data_dir), r)
+    return classify(metrics(spark, data_dir).drop("labels"), r)
+
+
+def alert_incidents(spark: SparkSession, data_dir: str, rules: list | None = None) -> DataFrame:
+    """Incidents of each series: from the first sample that is not ok to the last before it is ok again.
+
+    A target that answers (``up`` of 1 or more) is ok. The worst status holds
+    where a series has several at one time.
+    """
+    r = spark.createDataFrame(rules or DEFAULT_RULES,
+                              "metric string, direction string, warn double, crit double, strict boolean")
+    samples = metrics(spark, data_dir).select("ts", "host", "metric", "value", series_labels(F.col("labels")).alias("labels"))
+    level = (F.when((F.col("status") == "ok") | (F.col("metric") == "up") & (F.col("value") >= 1), 0)
+             .when(F.col("status") == "warning", 1).otherwise(2))
+    series = ["host", "metric", "labels"]
+    moments = classify(samples, r).where("status <> 'unknown'").groupBy(*series, "ts").agg(F.max(level).alias("level"))
+    ok = F.col("level") == 0
+    w = Window.partitionBy(*series).orderBy("ts")
+    following = F.first(F.when(ok, F.col("ts")), ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
+    placed = moments.withColumn("before", F.sum(ok.cast("int")).over(w)).withColumn("ended", following).where(~ok)
+    return placed.groupBy(*series, "before").agg(
+        F.min("ts").alias("started"), F.max("ts").alias("last_bad"), F.first("ended").alias("ended"), F.count("*").alias("moments"),
+        F.when(F.max("level") == 2, "critical").otherwise("warning").alias("worst"),
+        F.min(F.when(F.col("level") == 2, F.col("ts"))).alias("critical_at")).drop("before")
 
 
 def metric_rollup(spark: SparkSession, data_dir: str, step: str = "1 hour") -> DataFrame:
@@ -105,6 +128,28 @@ def metrics_label_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("ts", "host", "metric", names.alias("names"))
 
 
+ALERT_INCIDENTS_SQL = """
+WITH s AS (
+  SELECT ts, host, metric, value, coalesce(array_to_string(list_sort(list_transform(
+    list_filter(map_entries(labels), lambda e: e.key <> 'instance'), lambda e: e.key || '=' || e.value)), ','), '') AS labels
+  FROM metrics WHERE value IS NOT NULL AND NOT isnan(value)
+), levels AS (
+  SELECT host, metric, labels, ts, max(CASE metric
+    WHEN 'node_load1' THEN CASE WHEN value >= 8 THEN 2 WHEN value >= 4 THEN 1 ELSE 0 END
+    WHEN 'node_memory_MemAvailable_bytes' THEN CASE WHEN value <= 268435456 THEN 2 WHEN value <= 1073741824 THEN 1 ELSE 0 END
+    WHEN 'node_filesystem_avail_bytes' THEN CASE WHEN value <= 5e10 THEN 2 WHEN value <= 1e11 THEN 1 ELSE 0 END
+    ELSE CASE WHEN value < 1 THEN 2 ELSE 0 END END) AS level
+  FROM s WHERE metric IN ('node_load1', 'node_memory_MemAvailable_bytes', 'node_filesystem_avail_bytes', 'up') GROUP BY ALL
+), placed AS (
+  SELECT *, count(*) FILTER (WHERE level = 0) OVER w AS part,
+    min(CASE WHEN level = 0 THEN ts END) OVER (PARTITION BY host, metric, labels ORDER BY ts ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_ok
+  FROM levels WINDOW w AS (PARTITION BY host, metric, labels ORDER BY ts)
+)
+SELECT host, metric, labels, min(ts), max(ts), any_value(next_ok), count(*),
+  CASE WHEN max(level) = 2 THEN 'critical' ELSE 'warning' END, min(ts) FILTER (WHERE level = 2)
+FROM placed WHERE level > 0 GROUP BY host, metric, labels, part
+"""
+
 THRESHOLD_STATUS_SQL = """
 WITH r(metric, direction, warn, crit, strict) AS (VALUES ('node_load1', 'high', 4.0, 8.0, false),
   ('node_memory_MemAvailable_bytes', 'low', 1073741824.0, 268435456.0, false),

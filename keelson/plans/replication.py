@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.changes import (apply_changes, distinct_changes, events_with_prior_state,
@@ -284,6 +284,34 @@ def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.select("source", "seq", "commit_ts", "op", key.alias("sales_id"), changed.alias("changed"))
 
 
+def sales_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that each sale has had, with the time and the change that began and ended it."""
+    events = key_events(sales_changes(spark, data_dir), "sales_id")
+    events = events.select("sales_id", "source", "seq", "sub", "put", "commit_ts", *[f"row.{c}" for c in SALES_VALUES])
+    first = read_table(spark, data_dir, "sales_snapshot").select(*SALES_COLUMNS).withColumn("put", F.lit(True))
+    w = Window.partitionBy("sales_id").orderBy(F.asc_nulls_first("source"), "seq", "sub")
+    states = events.unionByName(first, allowMissingColumns=True).select(
+        "sales_id", F.sum(F.col("put").cast("long")).over(w).alias("version"), *SALES_VALUES, F.col("commit_ts").alias("valid_from"),
+        F.col("seq").alias("from_seq"), F.lead("commit_ts").over(w).alias("valid_to"), F.lead("seq").over(w).alias("to_seq"), "put")
+    return states.where("put").drop("put")
+
+
+SALES_VERSIONS_SQL = """
+WITH c AS (SELECT DISTINCT ON (source, seq) * FROM row_changes WHERE table_name = 'public.sales'), e AS (
+  SELECT sales_id, NULL AS source, NULL AS seq, 1 AS sub, true AS put, NULL AS changed_at, good_id, sales_qty, sold_at FROM sales_snapshot
+  UNION ALL SELECT before.sales_id, source, seq, 0, false, commit_ts, NULL, NULL, NULL FROM c
+  WHERE before.sales_id IS NOT NULL AND (op = 'D' OR op = 'U' AND before.sales_id IS DISTINCT FROM after.sales_id)
+  UNION ALL SELECT after.sales_id, source, seq, 1, true, commit_ts, after.good_id, after.sales_qty, after.sold_at FROM c
+  WHERE after.sales_id IS NOT NULL AND op IN ('I', 'U')
+), v AS (
+  SELECT sales_id, count(*) FILTER (WHERE put) OVER w AS version, good_id, sales_qty, sold_at, changed_at AS valid_from, seq AS from_seq,
+    lead(changed_at) OVER w AS valid_to, lead(seq) OVER w AS to_seq, put
+  FROM e WINDOW w AS (PARTITION BY sales_id ORDER BY source NULLS FIRST, seq, sub)
+)
+SELECT * EXCLUDE (put) FROM v WHERE put
+"""
+
+
 def churn_report(spark: SparkSession, data_dir: str, base: int = 50, fraction: float = 0.2) -> DataFrame:
     """Live and superseded row versions per replicated table; flags compaction."""
     changes = owned_changes(distinct_changes(read_table(spark, data_dir, "row_changes")))

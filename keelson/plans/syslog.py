@@ -114,6 +114,31 @@ def syslog_archive(spark: SparkSession, data_dir: str, root: str | None = None)
         F.count(F.lit(1)).alias("events"))
 
 
+# --- kinds of messages ---------------------------------------------------------
+
+def message_kinds(spark: SparkSession, data_dir: str, recent: int = 7) -> DataFrame:
+    """The log reduced to its kinds of message; ``is_new`` marks those first seen in the last ``recent`` days.
+
+    Messages of a kind differ only in white space and in words with digits, which are written ``#``.
+    """
+    events = syslog(spark, data_dir).distinct()
+    plain = F.regexp_replace("message", r"(?<!\S)(?=\S*?[0-9])\S+", "#")
+    kinds = events.groupBy("program", F.trim(F.regexp_replace(plain, r"\s+", " ")).alias("kind")).agg(
+        F.count("*").alias("events"), F.count_distinct("host").alias("hosts"),
+        F.min(F.when(F.col("severity").between(0, 7), F.col("severity"))).alias("worst"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    latest = syslog(spark, data_dir).agg(F.max("ts")).first()[0]
+    return kinds.withColumn("is_new", F.col("first_ts") > F.lit(latest).cast("timestamp") - F.make_dt_interval(F.lit(recent)))
+
+
+MESSAGE_KINDS_SQL = r"""
+SELECT program, trim(regexp_replace(regexp_replace(message, '[^ \t\n\x0B\f\r]*[0-9][^ \t\n\x0B\f\r]*', '#', 'g'), '[ \t\n\x0B\f\r]+', ' ', 'g')) AS kind,
+  count(*), count(DISTINCT host), min(severity) FILTER (WHERE severity BETWEEN 0 AND 7), min(ts), max(ts),
+  min(ts) > (SELECT max(ts) FROM syslog) - INTERVAL 7 DAY
+FROM (SELECT DISTINCT * FROM syslog) GROUP BY ALL
+"""
+
+
 # --- audit trail ---------------------------------------------------------------
 
 AUDIT_FIELDS = {

@@ -1,5 +1,7 @@
 """Reports without SQL of their own, against plain Python over the same rows."""
 
+import datetime as dt
+import json
 import math
 import os
 import re
@@ -156,3 +158,46 @@ def test_table_sizes(spark, data):
     for r in report:
         assert r.rows == read_table(spark, data, r.table_name).count() and r.bytes > 0 < r.files
         assert r.size == (f"{r.bytes} bytes" if r.bytes < 10240 else f"{(r.bytes + 512) // 1024} kB")
+
+
+def test_failovers(spark, data):
+    docs = defaultdict(list)
+    for r in set(read_table(spark, data, "cluster_status").collect()):
+        try:
+            doc = json.loads(r.doc)
+        except ValueError:
+            continue
+        docs[doc["scope"]].append((r.ts, r.node, r.doc, doc["members"]))
+    want = []
+    for scope, own in docs.items():
+        last, without, n = None, False, 0
+        for ts, _, _, members in sorted(own, key=lambda d: d[:3]):
+            leaders = [m for m in members if m["role"] == "leader"]
+            without |= not leaders
+            if len(leaders) != 1:
+                continue
+            if last and (without or last[1]["name"] != leaders[0]["name"]):
+                n += 1
+                places = [int(m["lsn"].split("/")[0], 16) * 2**32 + int(m["lsn"].split("/")[1], 16) if m and m.get("lsn") else None
+                          for m in (last[1], next((m for m in last[2] if m["name"] == leaders[0]["name"]), None))]
+                behind = None if None in places else places[0] - places[1]
+                gap = (ts - last[0]).total_seconds()
+                want.append((scope, n, last[1]["name"], leaders[0]["name"], last[0], ts, gap, behind, gap <= 300, None if behind is None else behind <= 0))
+            last, without = (ts, leaders[0], members), False
+    assert want and sorted(map(tuple, cluster.failover_report(spark, data).collect())) == sorted(want)
+
+
+def test_query_slowdowns(spark, data):
+    calls = defaultdict(list)
+    for r in serverlog.server_log_records(spark, data).collect():
+        if m := re.fullmatch(r"duration: ([\d.]+) ms  statement: (.*)", r.message, re.S):
+            text = re.sub("[0-9]+", "?", re.sub("'[^']*'", "?", m[2]))
+            calls[" ".join(text.split()), r.ts.date()].append(float(m[1]))
+    got = {(r.statement, r.day): r for r in serverlog.query_slowdowns(spark, data).collect()}
+    assert got.keys() == calls.keys()
+    for (statement, day), ms in calls.items():
+        r = got[statement, day]
+        before = [v for d in range(1, 8) for v in calls.get((statement, day - dt.timedelta(days=d)), [])]
+        assert r.calls == len(ms) and math.isclose(r.mean_ms, sum(ms) / len(ms)) and math.isclose(r.total_ms, sum(ms))
+        assert r.usual_ms is None if not before else math.isclose(r.usual_ms, sum(before) / len(before))
+        assert r.slowed == (bool(before) and r.mean_ms > 2 * r.usual_ms)
