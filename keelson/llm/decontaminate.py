@@ -2,8 +2,8 @@
 
 A document is read through windows as long as an item. Each window and each
 item has a 64-bit SimHash of its words; fingerprints within ``RADIUS`` bits
-of an item's are found through eight blocks of eight bits, of which one
-differs in at most one bit. A pair counts when the weighted five-word
+of an item's are found through four blocks of 16 bits, of which one differs
+in at most three bits. A pair counts when the weighted five-word
 shingles (a shingle weighs as often as it occurs) of window and item have a
 Jaccard similarity of at least ``similarity``.
 
@@ -12,7 +12,8 @@ item, so fingerprints are taken of the windows that line up with a shared
 shingle, and equal windows are compared once however many documents hold
 them. Everything runs as DataFrame expressions.
 
-Words are compared in lower case. Null texts have no words and match
+An item of fewer than five words has no shingle of its own and is found only
+where it is a whole document. Words are compared in lower case. Null texts have no words and match
 nothing, as do rows without an id. Items with equal words count as one, the
 one with the smallest id. Rows that repeat an id are searched each, and
 equal findings are returned once. Other columns are not read.
@@ -28,8 +29,8 @@ from keelson.sources.store import write_parquet
 from keelson.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-BLOCKS = 8
-RADIUS = 2 * BLOCKS - 1
+BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 3
+RADIUS = (BLOCK_RADIUS + 1) * BLOCKS - 1
 WHITE = " \t\n\x0b\f\r"
 
 
@@ -62,14 +63,15 @@ def simhash(word_array: Column) -> Column:
 
 
 def blocks(print_: Column) -> Column:
-    """Array of (block, value) for the eight bytes of a fingerprint."""
-    return F.array(*(F.struct(F.lit(b).alias("block"), F.shiftrightunsigned(print_, 8 * b).bitwiseAND(255).cast("int")
-                              .alias("value")) for b in range(BLOCKS)))
+    """Array of (block, value) for the blocks of a fingerprint."""
+    return F.array(*(F.struct(F.lit(b).alias("block"), F.shiftrightunsigned(print_, BLOCK_BITS * b).bitwiseAND(2**BLOCK_BITS - 1)
+                              .cast("int").alias("value")) for b in range(BLOCKS)))
 
 
 def near_values(value: Column) -> Column:
-    """A byte and the eight that differ from it in one bit."""
-    return F.array(value, *(value.bitwiseXOR(F.lit(1 << k)) for k in range(8)))
+    """A block's value and all that differ from it in up to ``BLOCK_RADIUS`` bits."""
+    masks = [m for m in range(2**BLOCK_BITS) if m.bit_count() <= BLOCK_RADIUS]
+    return F.transform(F.lit(masks), lambda mask: value.bitwiseXOR(mask))
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
