@@ -37,6 +37,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 20, 5
 FUNCTIONS = 256
 PLANES, CHUNKS = 4, 4
+RANDOM_PAIRS = 4
 
 SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, bands array<long>"
 SIGNATURES_ARROW = pa.schema([(c, pa.int64()) for c in ("doc_id", "n_shingles", "set_a", "set_b")]
@@ -127,6 +128,17 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             .select("u", "v"))
 
 
+def some_pairs(pairs: DataFrame, component: str) -> DataFrame:
+    """For each component its closest pair and ``RANDOM_PAIRS`` others, chosen by hash."""
+    orders = [F.col("apart").cast("long"), *[F.xxhash64("u", "v", F.lit(i)) for i in range(RANDOM_PAIRS)]]
+    first = F.array(*[F.min(F.struct(order.alias("order"), "u", "v")) for order in orders])
+    return pairs.groupBy(component).agg(first.alias("first")).select(F.explode("first").alias("p")).select("p.u", "p.v")
+
+
+def edges(groups: DataFrame) -> DataFrame:
+    return groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) with links from ``percent`` similarity on.
 
@@ -178,11 +190,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
                    & (distance("x.sketch", "y.sketch") <= max_distance(percent))
                    # A pair that shares several buckets is listed in the first of them.
                    & (F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("bucket")))
-            .select(F.col("x.doc_id").alias("u"), F.col("y.doc_id").alias("v"))
+            .select(F.col("x.doc_id").alias("u"), F.col("y.doc_id").alias("v"), F.col("x.component").alias("x"),
+                    F.col("y.component").alias("y"), distance("x.sketch", "y.sketch").alias("apart"))
             .join(first, ["u", "v"], "left_anti"))
     rest = spark.read.parquet(write_parquet(rest, f"{folder}/rest"))
-    more = confirm(rest, docs, percent)
-    groups = connected_components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(more))
+
+    # A few pairs of each component first. They join most of a large group, whose other pairs then need no look at the texts.
+    few = spark.read.parquet(write_parquet(some_pairs(rest, "x").union(some_pairs(rest, "y")).distinct(), f"{folder}/few"))
+    joined = connected_components(edges(groups).union(confirm(few, docs, percent)))
+    apart = (rest.join(joined.toDF("u", "of_u"), "u", "left").join(joined.toDF("v", "of_v"), "v", "left")
+             .where(F.coalesce("of_u", "u") != F.coalesce("of_v", "v")).select("u", "v").join(few, ["u", "v"], "left_anti"))
+    apart = spark.read.parquet(write_parquet(apart, f"{folder}/apart"))
+    groups = connected_components(edges(joined).union(confirm(apart, docs, percent)))
 
     named = (classes.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
              .select("set_a", "set_b", "n_shingles", F.coalesce("component", "class_id").alias("component_id")))
