@@ -37,7 +37,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 20, 5
 FUNCTIONS = 256
 PLANES, CHUNKS = 4, 4
-RANDOM_PAIRS = 4
+RANDOM_PAIRS = 2
 
 SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, bands array<long>"
 SIGNATURES_ARROW = pa.schema([(c, pa.int64()) for c in ("doc_id", "n_shingles", "set_a", "set_b")]
@@ -131,12 +131,9 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 def some_pairs(pairs: DataFrame, component: str) -> DataFrame:
     """For each component its closest pair and ``RANDOM_PAIRS`` others, chosen by hash."""
     orders = [F.col("apart").cast("long"), *[F.xxhash64("u", "v", F.lit(i)) for i in range(RANDOM_PAIRS)]]
-    first = F.array(*[F.min(F.struct(order.alias("order"), "u", "v")) for order in orders])
-    return pairs.groupBy(component).agg(first.alias("first")).select(F.explode("first").alias("p")).select("p.u", "p.v")
-
-
-def edges(groups: DataFrame) -> DataFrame:
-    return groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
+    first = F.array(*[F.min(F.struct(order.alias("order"), "u", "v", "x", "y")) for order in orders])
+    return pairs.groupBy(F.col(component).alias("of")).agg(first.alias("first")).select(F.explode("first").alias("p")).select(
+        "p.u", "p.v", "p.x", "p.y")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -197,11 +194,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # A few pairs of each component first. They join most of a large group, whose other pairs then need no look at the texts.
     few = spark.read.parquet(write_parquet(some_pairs(rest, "x").union(some_pairs(rest, "y")).distinct(), f"{folder}/few"))
-    joined = connected_components(edges(groups).union(confirm(few, docs, percent)))
-    apart = (rest.join(joined.toDF("u", "of_u"), "u", "left").join(joined.toDF("v", "of_v"), "v", "left")
-             .where(F.coalesce("of_u", "u") != F.coalesce("of_v", "v")).select("u", "v").join(few, ["u", "v"], "left_anti"))
+    found = spark.read.parquet(write_parquet(confirm(few.select("u", "v"), docs, percent).join(few, ["u", "v"]), f"{folder}/found"))
+    joined = connected_components(found.select(F.col("x").alias("u"), F.col("y").alias("v")))
+    apart = (rest.join(joined.toDF("x", "of_x"), "x", "left").join(joined.toDF("y", "of_y"), "y", "left")
+             .where(F.coalesce("of_x", "x") != F.coalesce("of_y", "y")).select("u", "v"))
     apart = spark.read.parquet(write_parquet(apart, f"{folder}/apart"))
-    groups = connected_components(edges(joined).union(confirm(apart, docs, percent)))
+    known = groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(found.select("u", "v"))
+    groups = connected_components(known.union(confirm(apart, docs, percent)))
 
     named = (classes.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
              .select("set_a", "set_b", "n_shingles", F.coalesce("component", "class_id").alias("component_id")))
