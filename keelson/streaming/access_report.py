@@ -88,16 +88,19 @@ class RunLock:
             raise RunInProgress(f"a run holds {mine}") from err
         out.close()
         self.held = mine
-        threading.Thread(target=self._renew, daemon=True).start()
+        threading.Thread(target=self._keep, daemon=True).start()
         return self
 
     def _file(self, number: int) -> str:
         return f"{self.path}.{number}" if number else self.path
 
-    def _renew(self) -> None:
+    def renew(self) -> None:
         fs, p, _ = _fs(self.spark, self.held)
+        fs.setTimes(p, int(time.time() * 1000), -1)
+
+    def _keep(self) -> None:
         while not self.released.wait(self.stale_s / 4):
-            fs.setTimes(p, int(time.time() * 1000), -1)
+            self.renew()
 
     def __exit__(self, *exc):
         self.released.set()
