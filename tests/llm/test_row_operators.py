@@ -165,3 +165,9 @@ def test_permutation_is_one_to_one(size):
     made = [pseudonyms.permute(v, size, b"k", "t") for v in range(size)]
     assert sorted(made) == list(range(size))
     assert [pseudonyms.permute(v, size, b"k", "t", back=True) for v in made] == list(range(size))
+
+
+def test_every_labelled_document_is_learned_from(spark):
+    labels = spark.range(30_000).selectExpr("id as doc_id", "cast(id % 2 as int) as quality", "0 as toxic")
+    assert quality.trusted_sample(labels).count() == 15_000
+    assert quality.poor_sample(labels).count() == 15_000
