@@ -39,7 +39,7 @@ from keelson.plans.access import PARSED_ACCESS_LOG_SQL, error_requests_of, parse
 from keelson.session import run_dir
 from keelson.sources.store import _fs, exists, list_children, write_parquet
 from keelson.sources.tables import table_path
-from keelson.streaming.files import run_to_end, table_stream
+from keelson.streaming.files import stream_table
 
 LEDGER = "file string, first long, last long"
 LINE_BLOCK = 4096
@@ -180,12 +180,11 @@ def combine(partials: DataFrame, k: int = 10) -> DataFrame:
 
 
 def access_hourly_report(spark: SparkSession, data_dir: str, root: str | None = None,
-                         files_per_batch: int = 1, k: int = 10) -> DataFrame:
+                         files_per_batch: int | None = None, k: int = 10) -> DataFrame:
     """Run the report over lines new since the last run; return the report over all lines read."""
     root = root or run_dir(spark, "access_hourly_report")
     run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     with RunLock(spark, f"{root}/run.lock"):
-        lines = table_stream(spark, table_path(data_dir, "access_log"), files_per_batch, ["file", "line_no", "value"])
         batches: list[int] = []
 
         def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -200,7 +199,8 @@ def access_hourly_report(spark: SparkSession, data_dir: str, root: str | None =
                 parsed.unpersist()
             batches.append(batch_id)
 
-        run_to_end(lines.writeStream.foreachBatch(each_batch), f"{root}/checkpoint")
+        stream_table(spark, table_path(data_dir, "access_log"), lambda lines: lines.writeStream.foreachBatch(each_batch),
+                     f"{root}/checkpoint", files_per_batch, ["file", "line_no", "value"])
         run_folder = f"{root}/runs/{run_id}"
         mine = [f"{root}/batches/{b:010d}/{run_id}" for b in sorted(set(batches))]
         if mine:

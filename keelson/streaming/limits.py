@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from keelson.plans.syslog import COLUMNS, passed_events
 from keelson.session import run_dir
 from keelson.sources.tables import read_table, table_path
-from keelson.streaming.files import join_on_keys, run_to_end, table_stream
+from keelson.streaming.files import join_on_keys, stream_table
 from keelson.streaming.windows import _seconds
 
 KEY = ["host", "program", "window_us"]
@@ -91,7 +91,7 @@ def _batch_report(events: DataFrame, burst: int, width: str) -> DataFrame:
 
 
 def stream_rate_limit(spark: SparkSession, data_dir: str, burst: int = 1000, width: str = "30 seconds",
-                      delay: str = "3 hours", root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                      delay: str = "3 hours", root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Rate-limit the system log as a stream; return the per-window report once the input is read.
 
     Passed events are stored in ``<root>/passed``; those of windows still
@@ -99,15 +99,18 @@ def stream_rate_limit(spark: SparkSession, data_dir: str, burst: int = 1000, wid
     """
     root = root or run_dir(spark, "stream_rate_limit")
     width_us = _seconds(width) * 1_000_000
-    events = (table_stream(spark, table_path(data_dir, "syslog"), files_per_batch, COLUMNS)
-              .filter(F.col("ts").isNotNull()).withWatermark("ts", delay)
-              .select("host", "program", F.col("ts"),
-                      (F.floor(F.unix_micros("ts") / width_us) * width_us).cast("bigint").alias("window_us"),
-                      F.unix_micros("ts").alias("ts_us"), "facility", "severity", "message"))
-    limited = events.groupBy(*KEY).applyInPandasWithState(
-        limiter(burst, width_us), PASSED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    run_to_end(limited.writeStream.format("parquet").outputMode("append").option("path", f"{root}/passed"),
-               f"{root}/checkpoint")
+
+    def limited(events: DataFrame) -> DataFrame:
+        return (events.filter(F.col("ts").isNotNull()).withWatermark("ts", delay)
+                .select("host", "program", F.col("ts"),
+                        (F.floor(F.unix_micros("ts") / width_us) * width_us).cast("bigint").alias("window_us"),
+                        F.unix_micros("ts").alias("ts_us"), "facility", "severity", "message")
+                .groupBy(*KEY).applyInPandasWithState(
+                    limiter(burst, width_us), PASSED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
+
+    stream_table(spark, table_path(data_dir, "syslog"), lambda events: (
+        limited(events).writeStream.format("parquet").outputMode("append").option("path", f"{root}/passed")),
+        f"{root}/checkpoint", files_per_batch, COLUMNS)
     passed = spark.read.schema(PASSED_SCHEMA).parquet(f"{root}/passed").select(
         "host", "program", F.timestamp_micros("window_us").alias("window_start"), "events",
         F.timestamp_micros("ts_us").alias("ts"), "facility", "severity", "message")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keelson.plans.syslog import COLUMNS, route
 from keelson.session import run_dir
 from keelson.sources.tables import table_path
-from keelson.streaming.files import run_to_end, table_stream
+from keelson.streaming.files import stream_table
 
 ROUTED_COLUMNS = ["destination", "day", *COLUMNS]
 
@@ -32,12 +32,12 @@ def stored_routes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def syslog_stream_routing(spark: SparkSession, data_dir: str, root: str | None = None,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Route the system log as a stream; return everything stored once the input is read."""
     root = root or run_dir(spark, "syslog_stream_routing")
-    events = table_stream(spark, table_path(data_dir, "syslog"), files_per_batch, COLUMNS)
-    run_to_end(routed_with_day(events).writeStream.format("parquet").outputMode("append")
-               .partitionBy("destination", "day").option("path", f"{root}/routes"), f"{root}/checkpoint")
+    stream_table(spark, table_path(data_dir, "syslog"), lambda events: (
+        routed_with_day(events).writeStream.format("parquet").outputMode("append")
+        .partitionBy("destination", "day").option("path", f"{root}/routes")), f"{root}/checkpoint", files_per_batch, COLUMNS)
     return stored_routes(spark, f"{root}/routes")
 
 

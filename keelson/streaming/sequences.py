@@ -28,7 +28,7 @@ from keelson.plans.syslog import (COLUMNS, DEFAULT_PORTS, KNOCK_DPT, KNOCK_SRC,
                                   separate_starts)
 from keelson.session import run_dir
 from keelson.sources.tables import read_table, table_path
-from keelson.streaming.files import join_on_keys, run_to_end, table_stream
+from keelson.streaming.files import join_on_keys, stream_table
 from keelson.streaming.windows import _seconds
 
 MATCH_SCHEMA = "host string, src string, first_us long, last_us long"
@@ -89,17 +89,20 @@ def knock_events(events: DataFrame) -> DataFrame:
 
 def stream_sequence_match(spark: SparkSession, data_dir: str, ports: list[int] | None = None,
                           within: int = 10, delay: str = "3 hours", root: str | None = None,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Detect knock sequences on the system log read as a stream; return all matches once read."""
     seq = ports or DEFAULT_PORTS
     root = root or run_dir(spark, "stream_sequence_match")
     within_us = within * 1_000_000
-    events = (table_stream(spark, table_path(data_dir, "syslog"), files_per_batch, COLUMNS)
-              .filter(F.col("ts").isNotNull()).withWatermark("ts", delay))
-    found = knock_events(events).groupBy("host", "src").applyInPandasWithState(
-        matcher(seq, within_us), MATCH_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    run_to_end(found.writeStream.format("parquet").outputMode("append").option("path", f"{root}/matches"),
-               f"{root}/checkpoint")
+
+    def found(events: DataFrame) -> DataFrame:
+        timed = events.filter(F.col("ts").isNotNull()).withWatermark("ts", delay)
+        return knock_events(timed).groupBy("host", "src").applyInPandasWithState(
+            matcher(seq, within_us), MATCH_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+    stream_table(spark, table_path(data_dir, "syslog"), lambda events: (
+        found(events).writeStream.format("parquet").outputMode("append").option("path", f"{root}/matches")),
+        f"{root}/checkpoint", files_per_batch, COLUMNS)
     emitted = spark.read.schema(MATCH_SCHEMA).parquet(f"{root}/matches").select(
         "host", "src", F.timestamp_micros("first_us").alias("first_ts"),
         F.timestamp_micros("last_us").alias("last_ts"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from keelson.session import run_dir
 from keelson.sources.tables import read_table, table_path
-from keelson.streaming.files import close_open_windows, run_to_end, table_stream
+from keelson.streaming.files import close_open_windows, stream_table
 
 SYSLOG_COLUMNS = ["ts", "host", "program", "facility", "severity", "message"]
 TXN_COLUMNS = ["run_id", "ts", "worker", "kind", "latency_ms", "failed"]
@@ -47,13 +47,12 @@ def alert_windows(hits: DataFrame, width: str = "30 seconds") -> DataFrame:
 
 
 def keyword_alerts(spark: SparkSession, data_dir: str, word: str = "ALERT", delay: str = "3 hours",
-                   root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                   root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Matching events per (host, 30-second window), streamed with a watermark of ``delay``."""
     root = root or run_dir(spark, "keyword_alerts")
-    hits = keyword_hits(table_stream(spark, table_path(data_dir, "syslog"), files_per_batch, SYSLOG_COLUMNS),
-                        word).withWatermark("ts", delay)
-    run_to_end(alert_windows(hits).writeStream.format("parquet").outputMode("append")
-               .option("path", f"{root}/windows"), f"{root}/checkpoint")
+    stream_table(spark, table_path(data_dir, "syslog"), lambda events: (
+        alert_windows(keyword_hits(events, word).withWatermark("ts", delay)).writeStream.format("parquet")
+        .outputMode("append").option("path", f"{root}/windows")), f"{root}/checkpoint", files_per_batch, SYSLOG_COLUMNS)
     table = keyword_hits(read_table(spark, data_dir, "syslog", ["ts", "host", "message"]), word)
     return close_open_windows(spark.read.parquet(f"{root}/windows"), table, alert_windows, "ts",
                               ["host", "window_start"], _seconds(delay) + 30)
@@ -73,17 +72,16 @@ def interval_stats(txns: DataFrame, width: str = "6 seconds") -> DataFrame:
 
 
 def stream_throughput(spark: SparkSession, data_dir: str, width: str = "6 seconds", delay: str = "60 seconds",
-                      root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                      root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Load-test progress per (run, interval), whole-row copies counted once.
 
     Copies are dropped within the watermark: a copy has the same ``ts``, so
     the de-duplication state is evicted together with the windows.
     """
     root = root or run_dir(spark, "stream_throughput")
-    txns = (table_stream(spark, table_path(data_dir, "txn_log"), files_per_batch, TXN_COLUMNS)
-            .withWatermark("ts", delay).dropDuplicates(TXN_COLUMNS))
-    run_to_end(interval_stats(txns, width).writeStream.format("parquet").outputMode("append")
-               .option("path", f"{root}/intervals"), f"{root}/checkpoint")
+    stream_table(spark, table_path(data_dir, "txn_log"), lambda txns: (
+        interval_stats(txns.withWatermark("ts", delay).dropDuplicates(TXN_COLUMNS), width).writeStream.format("parquet")
+        .outputMode("append").option("path", f"{root}/intervals")), f"{root}/checkpoint", files_per_batch, TXN_COLUMNS)
     table = read_table(spark, data_dir, "txn_log", TXN_COLUMNS).distinct()
     out = close_open_windows(spark.read.parquet(f"{root}/intervals"), table,
                              lambda t: interval_stats(t, width), "ts", ["run_id", "window_start"],

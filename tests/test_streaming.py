@@ -8,6 +8,7 @@ in the order they were landed, one file per micro-batch.
 import datetime as dt
 import os
 import random
+import shutil
 import time
 from collections import Counter, defaultdict
 
@@ -377,3 +378,25 @@ def test_repeated_ports_use_each_knock_once(spark, tmp_path, ports):
     # The stream allows for the lateness between two files here.
     got = sequences.stream_sequence_match(spark, data, ports, delay="48 hours", root=str(tmp_path / "match")).collect()
     assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def land_together(spark, folder, chunks, schema):
+    """Store each chunk as one file, named in order and all with the same modification time."""
+    for i, rows in enumerate(chunks):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}-{i}")
+        os.makedirs(folder, exist_ok=True)
+        name = next(n for n in os.listdir(f"{folder}-{i}") if n.endswith(".parquet"))
+        shutil.copy(f"{folder}-{i}/{name}", f"{folder}/part-{i:02d}.parquet")
+        os.utime(f"{folder}/part-{i:02d}.parquet", (1_700_000_000, 1_700_000_000))
+
+
+@pytest.mark.parametrize("files_per_batch", [2, None])
+def test_replica_reads_files_of_the_same_time_by_name(spark, tmp_path, files_per_batch):
+    data, root = str(tmp_path / "data"), str(tmp_path / "replica")
+    _sales_tables(spark, data)
+    chunks = [[_change(n, "U", _sale(1, 10, n - 1), _sale(1, 10, n))] for n in range(1, 9)]
+    land_together(spark, f"{data}/row_changes.parquet", chunks, FEED_SCHEMA)
+    for _ in range(2):
+        got = feeds.replica_stream(spark, data, root=root, files_per_batch=files_per_batch)
+        assert got.where("sales_id = 1").first().sales_qty == 8 and got.count() == 3
+    assert len(os.listdir(f"{root}/checkpoint/offsets")) - 1 <= 2 * (4 if files_per_batch else 1)
