@@ -400,3 +400,14 @@ def test_replica_reads_files_of_the_same_time_by_name(spark, tmp_path, files_per
         got = feeds.replica_stream(spark, data, root=root, files_per_batch=files_per_batch)
         assert got.where("sales_id = 1").first().sales_qty == 8 and got.count() == 3
     assert len(os.listdir(f"{root}/checkpoint/offsets")) - 1 <= 2 * (4 if files_per_batch else 1)
+
+
+def test_mart_reads_files_of_the_same_time_by_name(spark, tmp_path):
+    from keelson.plans import marts
+
+    data = str(tmp_path / "data")
+    _sales_tables(spark, data)
+    chunks = [[_change(n, "U", _sale(1, 10, n - 1), _sale(1, 10, n))] for n in range(1, 9)]
+    land_together(spark, f"{data}/row_changes.parquet", chunks, FEED_SCHEMA)
+    got = feeds.sales_mart_stream(spark, data, root=str(tmp_path / "mart"), files_per_batch=2)
+    assert as_counter(got) == as_counter(marts.sales_mart_maintain(spark, data, root=str(tmp_path / "batch")))
