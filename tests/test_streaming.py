@@ -411,3 +411,12 @@ def test_mart_reads_files_of_the_same_time_by_name(spark, tmp_path):
     land_together(spark, f"{data}/row_changes.parquet", chunks, FEED_SCHEMA)
     got = feeds.sales_mart_stream(spark, data, root=str(tmp_path / "mart"), files_per_batch=2)
     assert as_counter(got) == as_counter(marts.sales_mart_maintain(spark, data, root=str(tmp_path / "batch")))
+
+
+def test_access_report_reads_small_files_together(spark, tmp_path):
+    data, root = str(tmp_path / "data"), str(tmp_path / "report")
+    chunks = [[("/var/log/web/a.log", n, _line("10.0.0.1", t(2, 9, 0, n), "/", 200))] for n in range(6)]
+    land_together(spark, f"{data}/access_log.parquet", chunks, "file string, line_no long, value string")
+    report = access_report.access_hourly_report(spark, data, root=root)
+    assert report.where("section = 'entries'").first().hits == 6
+    assert len(os.listdir(f"{root}/batches")) == 1
