@@ -420,3 +420,15 @@ def test_access_report_reads_small_files_together(spark, tmp_path):
     report = access_report.access_hourly_report(spark, data, root=root)
     assert report.where("section = 'entries'").first().hits == 6
     assert len(os.listdir(f"{root}/batches")) == 1
+
+
+def micro_batches(root):
+    return len([n for n in os.listdir(f"{root}/checkpoint/commits") if n.isdigit()])
+
+
+def test_throughput_reads_small_files_together(spark, tmp_path):
+    data, root = str(tmp_path / "data"), str(tmp_path / "tp")
+    chunks = [[(1, t(4, 8, n, 0), 1, "buy", 10.0, False)] for n in range(6)]
+    land_together(spark, f"{data}/txn_log.parquet", chunks, TXN_SCHEMA)
+    assert windows.stream_throughput(spark, data, root=root).count() == 6
+    assert micro_batches(root) <= 2  # the rows, and the windows that they closed
