@@ -432,3 +432,17 @@ def test_throughput_reads_small_files_together(spark, tmp_path):
     land_together(spark, f"{data}/txn_log.parquet", chunks, TXN_SCHEMA)
     assert windows.stream_throughput(spark, data, root=root).count() == 6
     assert micro_batches(root) <= 2  # the rows, and the windows that they closed
+
+
+@pytest.fixture
+def six_alerts(spark, tmp_path):
+    data = str(tmp_path / "data")
+    chunks = [[(t(2, 4 * n, 0, 0), "gw", "kernel", "kern", 1, "ALERT link down")] for n in range(6)]
+    land_together(spark, f"{data}/syslog.parquet", chunks, SYSLOG_SCHEMA)
+    return data
+
+
+def test_keyword_alerts_read_small_files_together(spark, tmp_path, six_alerts):
+    root = str(tmp_path / "alerts")
+    assert windows.keyword_alerts(spark, six_alerts, root=root).count() == 6
+    assert micro_batches(root) <= 2
