@@ -446,3 +446,13 @@ def test_keyword_alerts_read_small_files_together(spark, tmp_path, six_alerts):
     root = str(tmp_path / "alerts")
     assert windows.keyword_alerts(spark, six_alerts, root=root).count() == 6
     assert micro_batches(root) <= 2
+
+
+def test_sequence_match_reads_small_files_together(spark, tmp_path):
+    from keelson.streaming import sequences
+
+    data, root = str(tmp_path / "data"), str(tmp_path / "knocks")
+    chunks = [[_knock(t(6, 9, 0, n), "10.0.0.9", port)] for n, port in enumerate([1111, 2222, 3333])]
+    land_together(spark, f"{data}/syslog.parquet", chunks, SYSLOG_SCHEMA)
+    assert sequences.stream_sequence_match(spark, data, root=root).count() == 1
+    assert micro_batches(root) <= 2
