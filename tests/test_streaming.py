@@ -456,3 +456,11 @@ def test_sequence_match_reads_small_files_together(spark, tmp_path):
     land_together(spark, f"{data}/syslog.parquet", chunks, SYSLOG_SCHEMA)
     assert sequences.stream_sequence_match(spark, data, root=root).count() == 1
     assert micro_batches(root) <= 2
+
+
+def test_rate_limit_reads_small_files_together(spark, tmp_path, six_alerts):
+    from keelson.streaming import limits
+
+    root = str(tmp_path / "limit")
+    assert limits.stream_rate_limit(spark, six_alerts, root=root).count() == 6
+    assert micro_batches(root) <= 2
