@@ -4,8 +4,8 @@ A line is well-formed when its whole text is
 ``ip ident user [dd/Mon/yyyy:HH:MM:SS +hhmm] "request" status bytes "referrer"
 "agent"`` with an optional trailing ``"forwarded_for"``; inside quotes ``\\"``
 stands for a quote. Parsing stays inside Spark's JVM expressions: one regex
-pass tests the line, a second rewrites the groups into a NUL-separated
-string that ``split`` cuts into fields.
+pass rewrites the groups into a NUL-separated string that ``split`` cuts into
+fields, and leaves a line that doesn't match as it is.
 """
 
 from __future__ import annotations
@@ -42,15 +42,16 @@ def access_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Replace ``value_col`` by the typed access-log columns and ``malformed``.
 
     The work is staged in separate projections so each regex runs once per
-    line: first the match test and the field split, then the typing.
+    line: first the groups, then the field split, then the typing.
     """
     keep = [c for c in df.columns if c != value_col]
     value = F.col(value_col)
     joined = F.regexp_replace(value, F.lit(ACCESS_LINE_PATTERN),
                               F.lit(_SEP.join(f"${i}" for i in range(1, 11))))
-    stage1 = df.select(*keep, value, value.rlike(ACCESS_LINE_PATTERN).alias("_matched"))
-    stage2 = stage1.select(*keep, value, "_matched",
-                           F.when(F.col("_matched"), F.split(joined, _SEP)).alias("_parts"))
+    stage1 = df.select(*keep, value, joined.alias("_joined"))
+    matched = F.col("_joined") != value  # a match loses its brackets
+    stage2 = stage1.select(*keep, value, matched.alias("_matched"),
+                           F.when(matched, F.split("_joined", _SEP)).alias("_parts"))
     # A NUL inside a field would shift the split; then take each group on its own.
     groups = F.when(F.size("_parts") == len(FIELDS), F.col("_parts")).otherwise(
         F.array(*[F.regexp_extract(value, ACCESS_LINE_PATTERN, i) for i in range(1, 11)]))

@@ -43,6 +43,7 @@ from keelson.streaming.files import stream_table
 
 LEDGER = "file string, first long, last long"
 LINE_BLOCK = 4096
+REPORTED = ["file", "line_no", "ip", "ts", "url", "status", "malformed"]
 REPORT_COLUMNS = ["section", "item", "hits", "first_ts", "last_ts"]
 
 
@@ -191,7 +192,8 @@ def access_hourly_report(spark: SparkSession, data_dir: str, root: str | None =
             folder = f"{root}/batches/{batch_id:010d}/{run_id}"
             if not complete(spark, folder):
                 ledger = last_ledger(spark, f"{root}/batches", batch_id)
-                parsed = parse_access_lines(unread_lines(batch, ledger)).persist()
+                # Fields that no section reports are neither parsed nor kept.
+                parsed = parse_access_lines(unread_lines(batch, ledger)).select(*REPORTED).persist()
                 write_parquet(batch_partials(parsed), f"{folder}/partials")
                 write_parquet(error_requests_of(parsed), f"{folder}/errors")
                 read = ledger.unionByName(consecutive_runs(parsed, ["file"], "line_no"))
