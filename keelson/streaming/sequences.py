@@ -1,15 +1,17 @@
 """Streaming port-knock detection: given ports hit in order by one source within a time limit.
 
-Knocks (kernel firewall events with ``SRC=`` and ``DPT=``) are grouped by
-(host, src) with ``applyInPandasWithState``. A group's state holds its
-knocks not yet decided, de-duplicated by whole event (a repeated row counts
-once). A knock at ``ts`` is decided once the watermark passes
-``ts + within``: every knock that could follow it in a match is known by
-then, so whether it starts a match (the next knocks in (ts, port) order hit
-the given ports in order, the last within ``within`` of it) is final.
-Decided knocks leave the state, so a source's state only spans the
-watermark delay plus the time limit. The ports of a sequence are distinct,
-so two matches never share a knock and each decision stands alone.
+Knocks (kernel firewall events with ``SRC=`` and ``DPT=``) belong to their
+source, (host, src). Most sources knock once or twice, so
+``applyInPandasWithState`` handles them by the slot that their hash falls in:
+a batch calls the state function once for each of ``SLOTS`` slots, however
+many sources it holds. A slot's state holds the knocks not yet decided,
+de-duplicated by whole event (a repeated row counts once). A knock at ``ts``
+is decided once the watermark passes ``ts + within``: every knock that could
+follow it in a match is known by then, so whether it starts a match (the next
+knocks of its source in (ts, port) order hit the given ports in order, the
+last within ``within`` of it) is final. Decided knocks leave the state, so it
+only spans the watermark delay plus the time limit. A knock that belongs to a
+match already found is marked and begins no other.
 
 Knocks still undecided when a bounded input ends are decided from the
 table's last delay + limit of events with the batch rule.
@@ -19,59 +21,62 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keelson.plans.syslog import (COLUMNS, DEFAULT_PORTS, KNOCK_DPT, KNOCK_SRC, knocks, match_knocks,
-                                  separate_starts)
+from keelson.plans.syslog import (COLUMNS, DEFAULT_PORTS, KNOCK_DPT, KNOCK_SRC, knocks, match_knocks)
 from keelson.session import run_dir
 from keelson.sources.tables import read_table, table_path
 from keelson.streaming.files import join_on_keys, stream_table
 from keelson.streaming.windows import _seconds
 
 MATCH_SCHEMA = "host string, src string, first_us long, last_us long"
-STATE_SCHEMA = "ts_us array<long>, port array<int>, row array<string>, used int"
+STATE_SCHEMA = "host array<string>, src array<string>, ts_us array<long>, port array<int>, row array<string>, used array<boolean>"
+STATE_COLUMNS = {"host": "object", "src": "object", "ts_us": "int64", "port": "int64", "row": "object", "used": "bool"}
+SLOTS = 256  # part of what a checkpoint means: the state of a source stays in its slot
 
 
 def matcher(ports: list[int], within_us: int):
-    """The per-(host, src) state function for ``applyInPandasWithState``.
+    """The state function of one slot of (host, src) groups for ``applyInPandasWithState``.
 
-    The state holds the knocks that may still begin a match. The first
-    ``used`` of them belong to a match already found.
+    The state holds the knocks that may still begin a match; those ``used``
+    belong to a match already found.
     """
     n = len(ports)
 
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        host, src = key
-        parts, used = [], 0
-        if state.exists:
-            ts_us, port, row, used = state.get
-            parts.append(pd.DataFrame({"ts_us": list(ts_us), "port": list(port), "row": list(row)}))
+        stored = state.get if state.exists else [[]] * len(STATE_COLUMNS)
+        parts = [pd.DataFrame({c: pd.Series(v, dtype=t) for (c, t), v in zip(STATE_COLUMNS.items(), stored)})]
         if not state.hasTimedOut:
-            parts.extend(f[["ts_us", "port", "row"]] for f in frames)
-        buf = (pd.concat(parts, ignore_index=True) if parts
-               else pd.DataFrame({"ts_us": [], "port": [], "row": []}))
-        buf = buf.drop_duplicates(["ts_us", "row"]).sort_values(["ts_us", "port"], kind="mergesort")
-        ts = [int(v) for v in buf["ts_us"]]
-        pt = [int(v) for v in buf["port"]]
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        decided = 0
-        while decided < len(ts) and ts[decided] + within_us < watermark_us:
-            decided += 1
-        starts = [i for i in range(decided) if pt[i:i + n] == ports and ts[i + n - 1] - ts[i] <= within_us]
-        starts = separate_starts(starts, n, used)
-        found = [(host, src, ts[i], ts[i + n - 1]) for i in starts]
-        used = max(0, (starts[-1] + n if starts else used) - decided)
-        rest = buf.iloc[decided:]
+            parts.extend(f.assign(used=False)[list(STATE_COLUMNS)].astype(STATE_COLUMNS) for f in frames)
+        knocks = pd.concat(parts, ignore_index=True).drop_duplicates(["host", "src", "ts_us", "row"])
+        source = knocks.groupby(["host", "src"], dropna=False, sort=False).ngroup()
+        knocks = knocks.assign(source=source).sort_values(["source", "ts_us", "port"], kind="mergesort", ignore_index=True)
+        source, ts, port, used = (knocks[c].to_numpy(copy=True) for c in ("source", "ts_us", "port", "used"))
+        decided = ts + within_us < state.getCurrentWatermarkMs() * 1000
+        places = max(0, len(ts) - n + 1)
+        last = slice(n - 1, n - 1 + places)
+        fits = decided[:places] & (source[last] == source[:places]) & (ts[last] - ts[:places] <= within_us)
+        for i, wanted in enumerate(ports):
+            fits &= port[i:i + places] == wanted
+        starts = []
+        for start in np.flatnonzero(fits):
+            if not used[start]:
+                used[start:start + n] = True
+                starts.append(start)
+        rest = knocks.assign(used=used)[~decided]
         if len(rest):
-            state.update(([int(v) for v in rest["ts_us"]], [int(v) for v in rest["port"]], list(rest["row"]), used))
-            state.setTimeoutTimestamp((int(rest["ts_us"].iloc[0]) + within_us) // 1000 + 1)
+            state.update(tuple(rest[c].tolist() for c in STATE_COLUMNS))
+            state.setTimeoutTimestamp((int(rest["ts_us"].min()) + within_us) // 1000 + 1)
         elif state.exists:
             state.remove()
-        if found:
-            yield pd.DataFrame(found, columns=["host", "src", "first_us", "last_us"])
+        if starts:
+            begin = knocks.iloc[starts]
+            yield pd.DataFrame({"host": begin["host"].array, "src": begin["src"].array, "first_us": begin["ts_us"].array,
+                                "last_us": ts[np.array(starts) + n - 1]})
 
     return step
 
@@ -97,7 +102,8 @@ def stream_sequence_match(spark: SparkSession, data_dir: str, ports: list[int] |
 
     def found(events: DataFrame) -> DataFrame:
         timed = events.filter(F.col("ts").isNotNull()).withWatermark("ts", delay)
-        return knock_events(timed).groupBy("host", "src").applyInPandasWithState(
+        slotted = knock_events(timed).withColumn("slot", F.pmod(F.xxhash64("host", "src"), F.lit(SLOTS)))
+        return slotted.groupBy("slot").applyInPandasWithState(
             matcher(seq, within_us), MATCH_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
     stream_table(spark, table_path(data_dir, "syslog"), lambda events: (
