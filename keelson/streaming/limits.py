@@ -1,14 +1,15 @@
 """Streaming rate limit: pass at most ``burst`` events per source and window, count the rest.
 
 A source is (host, program); windows are aligned intervals of ``width`` on
-``ts``. Events are grouped by (source, window) with
-``applyInPandasWithState``. Each group's state holds the running event
-count and at most ``burst`` events, the earliest by ``ts`` seen so far, so
-state stays bounded however busy one source is. When the watermark passes
-the window's end, the kept events are written downstream as the passed
-events of that window, each carrying the window's total, and the state is
-dropped. A late event (within the watermark delay) still competes for its
-window's places by ``ts``.
+``ts``. Most windows hold an event or two, so ``applyInPandasWithState``
+handles them by the slot that their hash falls in: a batch calls the state
+function once for each of ``SLOTS`` slots, however many windows it touches.
+A slot's state holds the running event count of each open window and at most
+``burst`` of its events, the earliest by ``ts`` seen so far, so state stays
+bounded however busy one source is. When the watermark passes a window's end,
+its kept events are written downstream as the passed events of that window,
+each carrying the window's total, and leave the state. A late event (within
+the watermark delay) still competes for its window's places by ``ts``.
 
 The report per (source, window) (events, passed, suppressed) is an
 aggregation over the passed events. Windows still open when a bounded
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,42 +37,52 @@ KEY = ["host", "program", "window_us"]
 FIELDS = ["ts_us", "facility", "severity", "message"]
 PASSED_SCHEMA = ("host string, program string, window_us long, events long, ts_us long, "
                  "facility string, severity int, message string")
-STATE_SCHEMA = ("events long, ts_us array<long>, facility array<string>, severity array<int>, "
-                "message array<string>")
+STATE_SCHEMA = ("host array<string>, program array<string>, window_us array<long>, events array<long>, ts_us array<long>, "
+                "facility array<string>, severity array<int>, message array<string>")
+COLUMN_TYPES = {"window_us": "int64", "events": "int64", "ts_us": "int64", "severity": "Int32"}
+SLOTS = 256  # part of what a checkpoint means: the state of a window stays in its slot
+PASSED_COLUMNS = ["host", "program", "window_us", "events", *FIELDS]
 REPORT_COLUMNS = ["host", "program", "window_start", "events", "passed", "suppressed"]
 
 
-def _keep_earliest(frame: pd.DataFrame, burst: int) -> pd.DataFrame:
-    order = frame.sort_values(FIELDS, kind="mergesort", na_position="last")
-    return order.head(burst)
+def _typed(columns: dict) -> pd.DataFrame:
+    return pd.DataFrame({c: pd.Series(v, dtype=COLUMN_TYPES.get(c, "object")) for c, v in columns.items()})
+
+
+def _keep_earliest(kept: pd.DataFrame, new: pd.DataFrame, burst: int) -> pd.DataFrame:
+    """The earliest ``burst`` events of each window, each with the events counted so far in its window.
+
+    ``kept`` has the counts up to now; each row of ``new`` is one more event.
+    """
+    rows = pd.concat([kept, new.assign(events=0)[list(kept.columns)].astype(kept.dtypes)], ignore_index=True)
+    added = pd.Series(np.arange(len(rows)) >= len(kept))
+    window = rows.groupby(KEY, dropna=False, sort=False).ngroup()
+    rows["events"] = rows["events"].groupby(window).transform("max") + added.groupby(window).transform("sum")
+    full = window.groupby(window).transform("size") > burst
+    if not full.any():
+        return rows
+    busy = rows[full].sort_values(FIELDS, kind="mergesort", na_position="last")
+    return pd.concat([rows[~full], busy[busy.groupby(window[busy.index]).cumcount() < burst]], ignore_index=True)
 
 
 def limiter(burst: int, width_us: int):
-    """The per-(source, window) state function for ``applyInPandasWithState``."""
+    """The state function of one slot of (source, window) groups for ``applyInPandasWithState``."""
+    names = PASSED_COLUMNS
 
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        host, program, window_us = key
-        if state.hasTimedOut:
-            events, ts_us, facility, severity, message = state.get
+        kept = _typed(dict(zip(names, state.get if state.exists else [[]] * len(names))))
+        if not state.hasTimedOut:
+            for frame in frames:
+                kept = _keep_earliest(kept, frame, burst)
+        ended = kept["window_us"] + width_us <= state.getCurrentWatermarkMs() * 1000
+        still_open = kept[~ended]
+        if len(still_open):
+            state.update(tuple([None if pd.isna(v) else v for v in still_open[c].tolist()] for c in names))
+            state.setTimeoutTimestamp((int(still_open["window_us"].min()) + width_us) // 1000)
+        elif state.exists:
             state.remove()
-            yield pd.DataFrame({"host": host, "program": program, "window_us": window_us, "events": events,
-                                "ts_us": list(ts_us), "facility": list(facility),
-                                "severity": pd.array(list(severity), dtype="Int32"), "message": list(message)})
-            return
-        if state.exists:
-            events, ts_us, facility, severity, message = state.get
-            kept = pd.DataFrame({"ts_us": list(ts_us), "facility": list(facility),
-                                 "severity": pd.array(list(severity), dtype="Int32"), "message": list(message)})
-        else:
-            events, kept = 0, pd.DataFrame({c: [] for c in FIELDS})
-        for frame in frames:
-            events += len(frame)
-            kept = _keep_earliest(pd.concat([kept, frame[FIELDS]], ignore_index=True), burst)
-        severity_values = [None if pd.isna(v) else int(v) for v in kept["severity"]]
-        state.update((int(events), [int(v) for v in kept["ts_us"]], list(kept["facility"]), severity_values,
-                      list(kept["message"])))
-        state.setTimeoutTimestamp((int(window_us) + width_us) // 1000)
-        yield from ()
+        if ended.any():
+            yield kept[ended]
 
     return step
 
@@ -105,7 +117,7 @@ def stream_rate_limit(spark: SparkSession, data_dir: str, burst: int = 1000, wid
                 .select("host", "program", F.col("ts"),
                         (F.floor(F.unix_micros("ts") / width_us) * width_us).cast("bigint").alias("window_us"),
                         F.unix_micros("ts").alias("ts_us"), "facility", "severity", "message")
-                .groupBy(*KEY).applyInPandasWithState(
+                .withColumn("slot", F.pmod(F.xxhash64(*KEY), F.lit(SLOTS))).groupBy("slot").applyInPandasWithState(
                     limiter(burst, width_us), PASSED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
 
     stream_table(spark, table_path(data_dir, "syslog"), lambda events: (

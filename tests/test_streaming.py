@@ -464,3 +464,60 @@ def test_rate_limit_reads_small_files_together(spark, tmp_path, six_alerts):
     root = str(tmp_path / "limit")
     assert limits.stream_rate_limit(spark, six_alerts, root=root).count() == 6
     assert micro_batches(root) <= 2
+
+
+class CountedState:
+    """The state of one key, as the stream hands it to a state function."""
+
+    def __init__(self, watermark_ms=0):
+        self.value, self.hasTimedOut, self.watermark_ms = None, False, watermark_ms
+
+    exists = property(lambda self: self.value is not None)
+    get = property(lambda self: self.value)
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+    def setTimeoutTimestamp(self, at):
+        assert at >= self.watermark_ms
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark_ms
+
+
+def test_rate_limit_keeps_many_windows_in_one_state():
+    import pandas as pd
+
+    from keelson.streaming import limits
+
+    # Made-up events: 3 in each of 50 windows, 2 of them at first.
+    rows = pd.DataFrame([("gw", None if w % 2 else "sshd", w * 30_000_000, w * 30_000_000 + e, "auth", None, f"m{e}")
+                         for w in range(50) for e in (2, 1, 0)], columns=[*limits.KEY, *limits.FIELDS])
+    step, state = limits.limiter(2, 30_000_000), CountedState()
+    early = rows["message"] == "m0"
+    assert not list(step((0,), iter([rows[~early]]), state))
+    assert not list(step((0,), iter([rows[early]]), state))
+    state.watermark_ms, state.hasTimedOut = 20 * 30_000, True
+    out = pd.concat(step((0,), iter([]), state))
+    assert sorted(out["window_us"].unique()) == [w * 30_000_000 for w in range(20)]
+    assert set(out["events"]) == {3} and sorted(out["message"]) == ["m0"] * 20 + ["m1"] * 20
+    assert len(state.value[0]) == 60
+
+
+def test_sequence_match_keeps_many_sources_in_one_state():
+    import pandas as pd
+
+    from keelson.streaming import sequences
+
+    # Made-up knocks: 50 sources hit three ports, one a second; the last port comes later.
+    rows = pd.DataFrame([("gw", f"10.0.0.{s}", s * 1_000_000 + p, p, f"k{p}") for s in range(50) for p in (1, 2, 3)],
+                        columns=["host", "src", "ts_us", "port", "row"])
+    step, state = sequences.matcher([1, 2, 3], 10_000_000), CountedState()
+    assert not list(step((0,), iter([rows[rows["port"] < 3]]), state))
+    state.watermark_ms = 30_000
+    out = pd.concat(step((0,), iter([rows[rows["port"] == 3], rows[rows["port"] == 3]]), state))
+    assert sorted(out["src"]) == sorted(f"10.0.0.{s}" for s in range(20))
+    assert (out["last_us"] - out["first_us"] == 2).all() and len(state.value[0]) == 90
