@@ -171,3 +171,10 @@ def test_every_labelled_document_is_learned_from(spark):
     labels = spark.range(30_000).selectExpr("id as doc_id", "cast(id % 2 as int) as quality", "0 as toxic")
     assert quality.trusted_sample(labels).count() == 15_000
     assert quality.poor_sample(labels).count() == 15_000
+
+
+def test_labelled_texts_are_spread_by_id_whatever_their_number(spark):
+    docs = spark.createDataFrame([(1, "good"), (2, "poor"), (3, "both"), (4, "neither")], "doc_id long, text string")
+    found = quality.labelled_texts(docs, docs.where("doc_id in (1, 3)").select("doc_id"), docs.where("doc_id in (2, 3)").select("doc_id"))
+    assert sorted(map(tuple, found.collect())) == [("both", False), ("good", True), ("poor", False)]
+    assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
