@@ -158,3 +158,11 @@ def test_replies_are_linked_ordered_and_free_of_quotes(spark):
 def test_depth_of_long_reply_chains(spark, length):
     chain = spark.createDataFrame([(1, i, i - 1 if i else None) for i in range(length)], "conv_id long, turn long, parent long")
     assert {(r.turn, r.thread, r.depth) for r in replies.thread_depths(chain).collect()} == {(i, 0, i) for i in range(length)}
+
+
+def test_anchors_do_not_depend_on_the_pieces(monkeypatch):
+    data = np.random.default_rng(1).integers(97, 101, 5000).astype(np.uint8)
+    offsets = np.array([0, 30, 2000, 2000, 5000])
+    whole = substrings.anchors(data, offsets)
+    monkeypatch.setattr(substrings, "CACHED", 64)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, substrings.anchors(data, offsets)))
