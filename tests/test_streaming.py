@@ -380,14 +380,14 @@ def test_repeated_ports_use_each_knock_once(spark, tmp_path, ports):
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
-def land_together(spark, folder, chunks, schema):
+def land_together(spark, folder, chunks, schema, digits=2):
     """Store each chunk as one file, named in order and all with the same modification time."""
     for i, rows in enumerate(chunks):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}-{i}")
         os.makedirs(folder, exist_ok=True)
         name = next(n for n in os.listdir(f"{folder}-{i}") if n.endswith(".parquet"))
-        shutil.copy(f"{folder}-{i}/{name}", f"{folder}/part-{i:02d}.parquet")
-        os.utime(f"{folder}/part-{i:02d}.parquet", (1_700_000_000, 1_700_000_000))
+        shutil.copy(f"{folder}-{i}/{name}", f"{folder}/part-{i:0{digits}d}.parquet")
+        os.utime(f"{folder}/part-{i:0{digits}d}.parquet", (1_700_000_000, 1_700_000_000))
 
 
 @pytest.mark.parametrize("files_per_batch", [2, None])
@@ -413,6 +413,18 @@ def test_mart_reads_files_of_the_same_time_by_name(spark, tmp_path):
     assert as_counter(got) == as_counter(marts.sales_mart_maintain(spark, data, root=str(tmp_path / "batch")))
 
 
+@pytest.mark.parametrize("files_per_batch", [5, None])
+def test_mart_reads_numbered_files_by_number(spark, tmp_path, files_per_batch):
+    from keelson.plans import marts
+
+    data = str(tmp_path / "data")
+    _sales_tables(spark, data)
+    chunks = [[_change(n, "U", _sale(1, 10, n - 1), _sale(1, 10, n))] for n in range(1, 13)]
+    land_together(spark, f"{data}/row_changes.parquet", chunks, FEED_SCHEMA, digits=1)  # part-2 comes before part-10
+    got = feeds.sales_mart_stream(spark, data, root=str(tmp_path / "mart"), files_per_batch=files_per_batch)
+    assert as_counter(got) == as_counter(marts.sales_mart_maintain(spark, data, root=str(tmp_path / "batch")))
+
+
 def test_access_report_reads_small_files_together(spark, tmp_path):
     data, root = str(tmp_path / "data"), str(tmp_path / "report")
     chunks = [[("/var/log/web/a.log", n, _line("10.0.0.1", t(2, 9, 0, n), "/", 200))] for n in range(6)]
