access_hourly_report: read and type new lines once

Symptom: access_hourly_report scanned its input twice, typed some lines twice and read the stored lines in up to seven places.
Evidence: over 0.03 GB it read 2,529,994 rows for 1,154,600 lines and wrote 144 MB of shuffle. One scan only found each file's span of lines; raw lines were shuffled to compare them with an empty list of old ones.
Fix: lines are typed and stored first, and compared with old ranges only where a range is near. Totals, errors and statuses come from one count per status, runs of line numbers from one pass, and a first run's report is not computed again.
Effect: at 1 GB of input CPU 1314 -> 1182 s, shuffle 1.70 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 3.40 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 109 -> 76 MB; at 6 GB of input CPU 4554 -> 4556 s, shuffle 10.37 -> 7.12 GB, spill 0.00 -> 0.00 GB, read 33.69 -> 19.08 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 1330 -> 1162 s, shuffle 1.70 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 3.41 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 109 -> 76 MB.

@@ -36,8 +36,9 @@ def consecutive_runs(df: DataFrame, group_cols: list[str], value_col: str, bucke
              .groupBy(*group_cols, "_b", "_grp")
              .agg(F.min("_v").alias("first"), F.max("_v").alias("last")))
     at_border = (F.col("first") == F.col("_b") * bucket) | (F.col("last") == (F.col("_b") + 1) * bucket - 1)
-    inside, border = (local.where(c).select(*group_cols, "first", "last") for c in (~at_border, at_border))
-    return inside.unionByName(merged_runs(border, group_cols))
+    # Runs inside a bucket stay in a group of their own bucket, so the values are read and grouped once for both kinds.
+    kinds = local.select(*group_cols, "first", "last", F.when(~at_border, F.col("_b")).alias("_inside"))
+    return merged_runs(kinds, [*group_cols, "_inside"]).drop("_inside")
 
 
 def gaps_between(runs: DataFrame, group_cols: list[str], bucket: int = BUCKET) -> DataFrame:

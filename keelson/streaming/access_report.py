@@ -128,44 +128,52 @@ def last_ledger(spark: SparkSession, batches: str, batch_id: int) -> DataFrame:
     for earlier in reversed([b for b in list_children(spark, batches) if int(b) < batch_id]):
         if folder := first_complete(spark, f"{batches}/{earlier}"):
             return spark.read.parquet(f"{folder}/ledger")
-    return spark.createDataFrame([], LEDGER)
+    return spark.createDataFrame([], LEDGER).limit(0)  # known to be empty when a query is planned
 
 
 def unread_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """The rows of ``lines`` (file, line_no, ...) that lie in no range of ``ledger``.
 
     Ranges are cut to the part that the lines span and then into blocks of
-    ``LINE_BLOCK`` numbers, so the join has equal keys and small groups.
+    ``LINE_BLOCK`` numbers, so the join has equal keys and small groups. Mostly
+    no range is near; then ``lines`` are returned as they are, without a shuffle.
     """
     spans = lines.groupBy("file").agg(F.min("line_no").alias("low"), F.max("line_no").alias("high"))
     near = (ledger.join(spans, "file").where("first <= high and last >= low")
             .select("file", F.greatest("first", "low").alias("first"), F.least("last", "high").alias("last"))
             .withColumn("block", F.explode(F.sequence(F.floor(F.col("first") / LINE_BLOCK), F.floor(F.col("last") / LINE_BLOCK)))))
+    if near.isEmpty():
+        return lines
     a, b = lines.withColumn("block", F.floor(F.col("line_no") / LINE_BLOCK)).alias("a"), near.alias("b")
     same = F.expr("a.file = b.file and a.block = b.block and a.line_no between b.first and b.last")
     return a.join(b, same, "left_anti").drop("block")
 
 
 def batch_partials(parsed: DataFrame) -> DataFrame:
-    """One batch's share of every report section."""
-    ok = well_formed(parsed)
-    entries = parsed.agg(
-        F.lit("entries").alias("section"), F.lit(None).cast("string").alias("item"),
-        F.count(F.lit(1)).alias("hits"),
-        F.min(F.when(~F.col("malformed"), F.col("ts"))).alias("first_ts"),
-        F.max(F.when(~F.col("malformed"), F.col("ts"))).alias("last_ts"))
-    errors = ok.agg(F.lit("errors").alias("section"), F.lit(None).cast("string").alias("item"),
-                    F.count_if(F.col("status").between(400, 599)).alias("hits"),
-                    no_ts().alias("first_ts"), no_ts().alias("last_ts"))
-
-    def per(section: str, frame: DataFrame, item) -> DataFrame:
-        return frame.groupBy(item.alias("item")).agg(F.count(F.lit(1)).alias("hits")).select(
+    """One batch's share of every report section; all but clients and URLs come from one count per status."""
+    ok, status, hits = ~F.col("malformed"), F.col("status"), F.col("hits")
+
+    def row(section: str, item, hits, first_ts=no_ts(), last_ts=no_ts()):
+        return F.struct(F.lit(section).alias("section"), item.cast("string").alias("item"), hits.alias("hits"),
+                        first_ts.alias("first_ts"), last_ts.alias("last_ts"))
+
+    def total(hits):
+        return F.coalesce(F.sum(hits), F.lit(0))
+
+    by_status = parsed.groupBy("malformed", "status").agg(
+        F.count(F.lit(1)).alias("hits"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    fixed = by_status.agg(
+        F.array(row("entries", F.lit(None), total(hits), F.min(F.when(ok, F.col("first_ts"))), F.max(F.when(ok, F.col("last_ts")))),
+                row("errors", F.lit(None), total(F.when(ok & status.between(400, 599), hits)))).alias("totals"),
+        F.collect_list(F.when(ok, row("status", status, hits))).alias("statuses"))  # of three digits, so at most 1,000
+
+    def per(section: str, frame: DataFrame) -> DataFrame:
+        return frame.groupBy(F.col(section).alias("item")).agg(F.count(F.lit(1)).alias("hits")).select(
             F.lit(section).alias("section"), "item", "hits", no_ts().alias("first_ts"), no_ts().alias("last_ts"))
 
-    return (entries.unionByName(errors)
-            .unionByName(per("ip", ok, F.col("ip")))
-            .unionByName(per("url", ok.filter(F.col("url").isNotNull()), F.col("url")))
-            .unionByName(per("status", ok, F.col("status").cast("string"))))
+    return (fixed.select(F.inline(F.concat("totals", "statuses")))
+            .unionByName(per("ip", well_formed(parsed)))
+            .unionByName(per("url", well_formed(parsed).filter(F.col("url").isNotNull()))))
 
 
 def combine(partials: DataFrame, k: int = 10) -> DataFrame:
@@ -192,13 +200,20 @@ def access_hourly_report(spark: SparkSession, data_dir: str, root: str | None =
             folder = f"{root}/batches/{batch_id:010d}/{run_id}"
             if not complete(spark, folder):
                 ledger = last_ledger(spark, f"{root}/batches", batch_id)
+                # Files are read once: lines are typed and stored before those already seen are left out.
+                # Shuffled first, copies of a line meet without sorting a whole file in one task.
                 # Fields that no section reports are neither parsed nor kept.
-                parsed = parse_access_lines(unread_lines(batch, ledger)).select(*REPORTED).persist()
-                write_parquet(batch_partials(parsed), f"{folder}/partials")
+                typed = parse_access_lines(batch.repartition("file", "line_no")).select(*REPORTED).persist()
+                parsed = unread_lines(typed, ledger)
+                if parsed is not typed:
+                    parsed.persist()
+                # The error lines come first: one read stores all lines, where the sections' reads side by side type some twice.
                 write_parquet(error_requests_of(parsed), f"{folder}/errors")
+                write_parquet(batch_partials(parsed), f"{folder}/partials")
                 read = ledger.unionByName(consecutive_runs(parsed, ["file"], "line_no"))
                 write_parquet(merged_runs(read, ["file"]), f"{folder}/ledger")
                 parsed.unpersist()
+                typed.unpersist()
             batches.append(batch_id)
 
         stream_table(spark, table_path(data_dir, "access_log"), lambda lines: lines.writeStream.foreachBatch(each_batch),
@@ -213,6 +228,8 @@ def access_hourly_report(spark: SparkSession, data_dir: str, root: str | None =
     if not done:
         return spark.createDataFrame([], "section string, item string, hits bigint, first_ts timestamp, "
                                          "last_ts timestamp")
+    if done == [f"{m}/partials" for m in mine]:  # no earlier run: the report of this one is the whole
+        return spark.read.parquet(f"{run_folder}/report")
     return combine(spark.read.parquet(*done), k)
 
 

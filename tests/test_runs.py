@@ -25,3 +25,9 @@ def test_runs_and_gaps(spark, bucket):
     found = consecutive_runs(spark.createDataFrame(rows, "name string, v long"), ["name"], "v", bucket)
     assert sorted(map(tuple, found.collect())) == sorted(runs)
     assert sorted(map(tuple, gaps_between(found, ["name"], bucket).collect())) == sorted(gaps)
+
+
+def test_values_are_read_once(spark):
+    runs = consecutive_runs(spark.range(5, 40).selectExpr("'a' AS g", "id AS v"), ["g"], "v", 16)
+    assert runs._jdf.queryExecution().executedPlan().toString().count(" Range (") == 1
+    assert [tuple(r) for r in runs.collect()] == [("a", 5, 39)]

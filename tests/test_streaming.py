@@ -533,3 +533,28 @@ def test_sequence_match_keeps_many_sources_in_one_state():
     out = pd.concat(step((0,), iter([rows[rows["port"] == 3], rows[rows["port"] == 3]]), state))
     assert sorted(out["src"]) == sorted(f"10.0.0.{s}" for s in range(20))
     assert (out["last_us"] - out["first_us"] == 2).all() and len(state.value[0]) == 90
+
+
+def test_access_report_reads_new_lines_once(spark, tmp_path):
+    # Made-up lines; one has no file, one no number, one is cut off, one comes twice.
+    good = _line("10.0.0.1", t(2, 9, 0, 0), "/", 404)
+    rows = [("a.log", 1, good), ("a.log", 1, good), ("a.log", 2, "cut off"), (None, 3, good), ("a.log", None, good)]
+    lines = spark.createDataFrame(rows, "file string, line_no long, value string")
+    nothing = access_report.last_ledger(spark, str(tmp_path), 1)
+    assert access_report.unread_lines(lines, nothing) is lines
+    later = spark.createDataFrame([("a.log", 3, 9), ("b.log", 1, 9)], access_report.LEDGER)
+    assert access_report.unread_lines(lines, later) is lines
+    seen = spark.createDataFrame([("a.log", 1, 1)], access_report.LEDGER)
+    assert access_report.unread_lines(lines, seen).count() == 3
+
+    spark.createDataFrame(rows, lines.schema).write.parquet(f"{tmp_path}/lines")
+    parsed = access.parse_access_lines(spark.read.parquet(f"{tmp_path}/lines"))
+    partials = access_report.batch_partials(parsed)
+    assert partials._jdf.queryExecution().executedPlan().toString().count("FileScan") == 3
+    at = t(2, 9, 0, 0)
+    assert sorted(map(tuple, partials.collect()), key=str) == sorted([
+        ("entries", None, 4, at, at), ("errors", None, 3, None, None), ("status", "404", 3, None, None),
+        ("ip", "10.0.0.1", 3, None, None), ("url", "/", 3, None, None)], key=str)
+    for none in (parsed.where("false"), parsed.where("malformed")):
+        assert sorted(map(tuple, access_report.batch_partials(none).collect())) == [
+            ("entries", None, none.count(), None, None), ("errors", None, 0, None, None)]
